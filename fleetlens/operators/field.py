@@ -30,6 +30,12 @@ UNIT_COLUMNS = [
     "serial_number", "model_version", "customer", "industry", "status",
     "deployed_date", "unit_price_usd", "source_file", "received_at",
 ]
+# Precedence of reports of one serial: latest arrival, then greatest file name; the
+# remaining columns only break ties between different reports of one file and time.
+LATEST_ORDER = [
+    "received_at", "source_file", "status", "deployed_date", "model_version", "customer",
+    "industry", "unit_price_usd",
+]
 ORDER_COLUMNS = [
     "serial_number", "item_name", "quantity", "order_date", "unit_price",
     "source_file", "received_at",
@@ -212,12 +218,14 @@ def load_audit(clean_units: DataFrame, clean_orders: DataFrame, orphans: DataFra
 def latest_unit_reports(clean_units: DataFrame) -> DataFrame:
     """The latest report per non-NULL cleaned serial, with the number of reports.
 
-    Latest means greatest ``received_at``, then greatest ``source_file``. A single
+    Latest means greatest ``received_at``, then greatest ``source_file``; reports that
+    still tie are told apart by their remaining columns (see ``LATEST_ORDER``), so reruns
+    pick the same report. A single
     aggregation with ``max_by`` over a struct: partial aggregates combine map-side, so a
     serial reported in a third of all rows still costs one small row per task.
     """
     cols = [c for c in UNIT_COLUMNS + ["is_deployed"] if c != "serial_number"]
-    latest = F.max_by(F.struct(*cols), F.struct("received_at", "source_file"))
+    latest = F.max_by(F.struct(*cols), F.struct(*LATEST_ORDER))
     agg = (
         clean_units.filter(F.col("serial_number").isNotNull())
         .groupBy("serial_number")
