@@ -2,9 +2,12 @@
 
 Each scenario row holds 18 inputs (investment, manual process, automated process). Every
 result of the model depends on one scenario only, so the whole model is a narrow,
-map-only transformation: years are generated with ``sequence``/``explode`` and running
-totals and year sums are computed with the ``aggregate`` higher-order function over the
-scenario's years, in year order. There is no shuffle, whatever the number of scenarios.
+map-only transformation: each scenario's lines are computed for every year as columns of
+its own row (running totals are additions in year order), and the rows are exploded into
+years only at the end. There is no shuffle, whatever the number of scenarios.
+
+The projections are written as SQL expressions: a model of 13 lines over several years
+has hundreds of terms, and one ``selectExpr`` builds them in a single call.
 
 Formulas follow the row labels of the original workbook. The workbook's own formulas
 read two inputs swapped and reference some rows one too high; ``as_written=True``
@@ -13,9 +16,7 @@ reproduces those numbers for comparison.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COST_LINES = ["purchase_price", "installation", "training", "annual_maintenance", "annual_consumables"]
@@ -38,92 +39,95 @@ def _check_horizon(horizon: int) -> int:
     return horizon
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
-def cost_line(name: str, year: Column) -> Column:
+def cost_line_sql(name: str, year: int) -> str:
     """One cost line in ``year``: one-off lines fall in year 1 only, the rest every year."""
-    if name in ONE_OFF_LINES:
-        return F.when(year == 1, _c(name)).otherwise(F.lit(0.0))
-    return _c(name)
+    if name in ONE_OFF_LINES and year != 1:
+        return "0.0D"
+    return name
 
 
-def total_cost(year: Column) -> Column:
-    """Sum of the five cost lines in ``year`` (NULL when a line that applies is NULL)."""
-    total = cost_line(COST_LINES[0], year)
-    for name in COST_LINES[1:]:
-        total = total + cost_line(name, year)
-    return total
+def total_cost_sql(year: int) -> str:
+    """Sum of the five cost lines in ``year``, left to right (NULL if an applying line is)."""
+    return " + ".join(cost_line_sql(name, year) for name in COST_LINES)
 
 
-def savings_lines(as_written: bool = False) -> dict[str, Column]:
-    """Yearly savings lines (equal in every year).
+def savings_sql(as_written: bool = False) -> dict[str, str]:
+    """Yearly savings lines (equal in every year) as SQL expressions.
 
     By label: labour = (workers - operators) x wage x hours x days; rework = (manual rate
     - automated rate) x rework cost x jobs; injury = incidents x injury cost; total = all
     three. As written: labour reads the automated rework rate and rework reads the
     operator count, and the total leaves out injury.
     """
-    labour_offset = _c("automated_rework_rate") if as_written else _c("operators")
-    rework_offset = _c("operators") if as_written else _c("automated_rework_rate")
-    labour = (_c("workers") - labour_offset) * _c("hourly_wage") * _c("hours_per_day") * _c("days_per_year")
-    rework = (_c("manual_rework_rate") - rework_offset) * _c("rework_cost") * _c("jobs_per_year")
-    injury = _c("injuries_per_year") * _c("injury_cost")
-    total = labour + rework if as_written else labour + rework + injury
+    labour_offset = "automated_rework_rate" if as_written else "operators"
+    rework_offset = "operators" if as_written else "automated_rework_rate"
+    labour = f"(workers - {labour_offset}) * hourly_wage * hours_per_day * days_per_year"
+    rework = f"(manual_rework_rate - {rework_offset}) * rework_cost * jobs_per_year"
+    injury = "injuries_per_year * injury_cost"
+    total = f"({labour}) + ({rework})" if as_written else f"({labour}) + ({rework}) + ({injury})"
     return {"labour_savings": labour, "rework_savings": rework, "injury_savings": injury, "total_savings": total}
 
 
-def _guarded_ratio(numerator: Column, denominator: Column) -> Column:
+def _ratio_sql(numerator: str, denominator: str) -> str:
     """``numerator / denominator``; NULL when the denominator is 0 or NULL."""
-    return F.when(denominator != 0, numerator / denominator)
-
-
-def _year_fold(horizon: Column, fn: Callable[[Column], Column], upto: Column | None = None) -> Column:
-    """Sum of ``fn(year)`` for years 1..``upto`` (default ``horizon``), in year order."""
-    end = horizon if upto is None else upto
-    return F.aggregate(F.sequence(F.lit(1), end), F.lit(0.0), lambda acc, y: acc + fn(y))
+    return f"CASE WHEN {denominator} <> 0 THEN {numerator} / {denominator} END"
 
 
-def schedule_lines(year: Column, as_written: bool = False) -> dict[str, Column]:
-    """Every schedule line for ``year`` as expressions over one scenario row."""
-    sav = savings_lines(as_written)
-    lines: dict[str, Column] = {name: cost_line(name, year) for name in COST_LINES}
-    lines["total_cost"] = total_cost(year)
-    lines.update(sav)
-    if as_written:
-        lines["net_benefit"] = sav["injury_savings"] - total_cost(year)
-        lines["cumulative_net_benefit"] = F.lit(0.0)
-        lines["roi"] = _guarded_ratio(sav["injury_savings"], total_cost(year))
-    else:
-        total_savings = sav["total_savings"]
-        lines["net_benefit"] = total_savings - total_cost(year)
-        lines["cumulative_net_benefit"] = _year_fold(
-            F.lit(1), lambda y: total_savings - total_cost(y), upto=year
-        )
-        lines["roi"] = _guarded_ratio(total_savings, total_cost(year))
-    return lines
+def _yearly(scenarios: DataFrame, horizon: int, as_written: bool = False) -> DataFrame:
+    """One row per scenario with every line of every year as its own column.
 
-
-def _years(scenarios: DataFrame, horizon: int) -> DataFrame:
+    Columns are named ``<line>__<year>``. The year-1 and later-year costs and the
+    savings lines are computed once; year ``y``'s running total is the year-order sum
+    of the net benefits of years 1..y.
+    """
     h = _check_horizon(horizon)
-    return scenarios.withColumn("year", F.explode(F.sequence(F.lit(1), F.lit(h))))
+    sav = savings_sql(as_written)
+    base = scenarios.selectExpr(
+        "scenario_id", "workers", "operators", "automated_rework_rate", *COST_LINES,
+        *[f"{expr} AS {name}__s" for name, expr in sav.items()],
+        f"{total_cost_sql(1)} AS _cost_first",
+        f"{total_cost_sql(2)} AS _cost_later",
+    )
+    benefit = "injury_savings__s" if as_written else "total_savings__s"
+    exprs = ["scenario_id", "workers", "operators", "automated_rework_rate"]
+    for y in range(1, h + 1):
+        cost = "_cost_first" if y == 1 else "_cost_later"
+        exprs += [f"CAST({cost_line_sql(name, y)} AS DOUBLE) AS {name}__{y}" for name in COST_LINES]
+        exprs.append(f"{cost} AS total_cost__{y}")
+        exprs += [f"{name}__s AS {name}__{y}" for name in SAVINGS_LINES]
+        exprs.append(f"{benefit} - {cost} AS net_benefit__{y}")
+        exprs.append(f"{_ratio_sql(benefit, cost)} AS roi__{y}")
+    yearly = base.selectExpr(*exprs)
+    running = []
+    for y in range(1, h + 1):
+        if as_written:
+            running.append(f"0.0D AS cumulative_net_benefit__{y}")
+        else:
+            terms = " + ".join(f"net_benefit__{i}" for i in range(1, y + 1))
+            running.append(f"0.0D + {terms} AS cumulative_net_benefit__{y}")
+    return yearly.selectExpr("*", *running)
+
+
+def _explode_years(yearly: DataFrame, horizon: int, lines: list[str]) -> DataFrame:
+    structs = ", ".join(
+        "named_struct('year', {y}, {fields})".format(
+            y=y, fields=", ".join(f"'{c}', CAST({c}__{y} AS DOUBLE)" for c in lines)
+        )
+        for y in range(1, horizon + 1)
+    )
+    return yearly.selectExpr("scenario_id", f"inline(array({structs}))")
 
 
 def cost_schedule(scenarios: DataFrame, horizon: int = 5) -> DataFrame:
     """One row per scenario and year with the five cost lines and their total."""
-    years = _years(scenarios, horizon)
-    lines = schedule_lines(F.col("year"))
-    return years.select(
-        "scenario_id", "year", *[lines[c].cast("double").alias(c) for c in COST_LINES + ["total_cost"]]
-    )
+    h = _check_horizon(horizon)
+    return _explode_years(_yearly(scenarios, h), h, COST_LINES + ["total_cost"])
 
 
 def savings_schedule(scenarios: DataFrame, horizon: int = 5, as_written: bool = False) -> DataFrame:
     """One row per scenario and year with the savings lines (equal every year)."""
-    years = _years(scenarios, horizon)
-    lines = savings_lines(as_written)
-    return years.select("scenario_id", "year", *[lines[c].cast("double").alias(c) for c in SAVINGS_LINES])
+    h = _check_horizon(horizon)
+    return _explode_years(_yearly(scenarios, h, as_written), h, SAVINGS_LINES)
 
 
 def investment_schedule(scenarios: DataFrame, horizon: int = 5, as_written: bool = False) -> DataFrame:
@@ -131,55 +135,50 @@ def investment_schedule(scenarios: DataFrame, horizon: int = 5, as_written: bool
 
     ``as_written=True`` adds the three savings lines and follows the workbook's formulas.
     """
-    years = _years(scenarios, horizon)
-    lines = schedule_lines(F.col("year"), as_written)
+    h = _check_horizon(horizon)
     cols = ["total_cost"]
     if as_written:
         cols += ["labour_savings", "rework_savings", "injury_savings"]
     cols += ["total_savings", "net_benefit", "cumulative_net_benefit", "roi"]
-    return years.select("scenario_id", "year", *[lines[c].cast("double").alias(c) for c in cols])
+    return _explode_years(_yearly(scenarios, h, as_written), h, cols)
 
 
 def investment_kpis(scenarios: DataFrame, horizon: int = 5, as_written: bool = False) -> DataFrame:
-    """Six KPIs per scenario, computed from the scenario row without expanding years.
+    """Six KPIs per scenario, one row each.
 
-    total cost and savings over the horizon; net benefit (final cumulative net, or as
-    written the last year's net); payback = year-1 cost / year-1 savings; mean of the
-    yearly ROIs that are not NULL (as written: the mean of the cumulative column, 0);
-    headcount reduction.
+    Total cost and savings over the horizon (as written, savings are the injury line);
+    net benefit (the final cumulative net, or as written the last year's net); payback =
+    year-1 cost / year-1 savings; the mean of the yearly ROIs that are not NULL (as
+    written, the mean of the cumulative column, 0); headcount reduction.
     """
-    h = F.lit(_check_horizon(horizon))
-    sav = savings_lines(as_written)
-    one = F.lit(1)
-    cost_total = _year_fold(h, total_cost)
+    h = _check_horizon(horizon)
+    years = range(1, h + 1)
+
+    def in_order(line: str) -> str:
+        return "0.0D + " + " + ".join(f"{line}__{y}" for y in years)
+
     if as_written:
-        savings_total = _year_fold(h, lambda y: sav["injury_savings"])
-        net = sav["injury_savings"] - total_cost(h)
-        payback = _guarded_ratio(total_cost(one), sav["injury_savings"])
-        mean_roi = F.lit(0.0)
-        headcount = _c("workers") - _c("automated_rework_rate")
+        savings_total = in_order("injury_savings")
+        net = f"net_benefit__{h}"
+        payback = _ratio_sql("total_cost__1", "injury_savings__1")
+        mean_roi = "0.0D"
+        headcount = "workers - automated_rework_rate"
     else:
-        s = sav["total_savings"]
-        savings_total = _year_fold(h, lambda y: s)
-        net = _year_fold(h, lambda y: s - total_cost(y))
-        payback = _guarded_ratio(total_cost(one), s)
-        rois = F.filter(
-            F.transform(F.sequence(one, h), lambda y: _guarded_ratio(s, total_cost(y))),
-            lambda r: r.isNotNull(),
-        )
-        mean_roi = F.when(
-            F.size(rois) > 0,
-            F.aggregate(rois, F.lit(0.0), lambda acc, r: acc + r) / F.size(rois),
-        )
-        headcount = _c("workers") - _c("operators")
-    return scenarios.select(
+        savings_total = in_order("total_savings")
+        net = f"cumulative_net_benefit__{h}"
+        payback = _ratio_sql("total_cost__1", "total_savings__1")
+        roi_sum = "0.0D + " + " + ".join(f"coalesce(roi__{y}, 0.0D)" for y in years)
+        roi_n = " + ".join(f"CASE WHEN roi__{y} IS NOT NULL THEN 1 ELSE 0 END" for y in years)
+        mean_roi = f"CASE WHEN ({roi_n}) > 0 THEN ({roi_sum}) / ({roi_n}) END"
+        headcount = "workers - operators"
+    return _yearly(scenarios, h, as_written).selectExpr(
         "scenario_id",
-        cost_total.cast("double").alias("total_cost"),
-        savings_total.cast("double").alias("total_savings"),
-        net.cast("double").alias("net_benefit"),
-        payback.cast("double").alias("payback_years"),
-        mean_roi.cast("double").alias("mean_roi"),
-        headcount.cast("double").alias("headcount_reduction"),
+        f"CAST({in_order('total_cost')} AS DOUBLE) AS total_cost",
+        f"CAST({savings_total} AS DOUBLE) AS total_savings",
+        f"CAST({net} AS DOUBLE) AS net_benefit",
+        f"CAST({payback} AS DOUBLE) AS payback_years",
+        f"CAST({mean_roi} AS DOUBLE) AS mean_roi",
+        f"CAST({headcount} AS DOUBLE) AS headcount_reduction",
     )
 
 
@@ -190,18 +189,14 @@ def investment_statement(scenarios: DataFrame, horizon: int = 5) -> DataFrame:
     pivot needs no shuffle.
     """
     h = _check_horizon(horizon)
-    per_year = [schedule_lines(F.lit(y)) for y in range(1, h + 1)]
-    items = [
-        F.struct(
-            F.lit(i + 1).alias("line_no"),
-            F.lit(section).alias("section"),
-            F.lit(name).alias("line_item"),
-            *[per_year[y][name].cast("double").alias(f"year_{y + 1}") for y in range(h)],
+    items = ", ".join(
+        "named_struct('line_no', {n}, 'section', '{section}', 'line_item', '{name}', {years})".format(
+            n=i, section=section, name=name,
+            years=", ".join(f"'year_{y}', CAST({name}__{y} AS DOUBLE)" for y in range(1, h + 1)),
         )
-        for i, (section, name) in enumerate(STATEMENT_LINES)
-    ]
-    exploded = scenarios.select("scenario_id", F.explode(F.array(*items)).alias("_l"))
-    return exploded.select("scenario_id", "_l.*")
+        for i, (section, name) in enumerate(STATEMENT_LINES, start=1)
+    )
+    return _yearly(scenarios, h).selectExpr("scenario_id", f"inline(array({items}))")
 
 
 def best_scenarios(scenarios: DataFrame, k: int = 10) -> DataFrame:

@@ -26,8 +26,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
-    """A local session for development and tests, with the UI off."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleetlens",
+                  checkpoints: str | None = None) -> SparkSession:
+    """A local session for development and tests, with the UI off.
+
+    ``checkpoints`` sets ``spark.checkpoint.dir`` (a static setting, so only at start).
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -38,6 +42,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoints:
+        builder = builder.config(CHECKPOINT_CONF, checkpoints)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -55,17 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    current = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set(CHECKPOINT_CONF, path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp")))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
