@@ -82,3 +82,31 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fleetlens"
     return f"{root.rstrip('/')}/{name}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` (an imported package) importable by Python tasks on the executors.
+
+    Zips the package folder once per Spark context and adds it with ``addPyFile``. Only
+    the operators that run Python on executors (workbook decoding, per-key stream state,
+    forecasting) need it; where the package is installed on the cluster this is harmless.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    root = Path(package.__file__).resolve().parent
+    key = (id(sc), str(root))
+    if key in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="pkg-", dir=os.environ.get("TMPDIR", "/tmp"))
+    archive = os.path.join(folder, f"{root.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts and path.suffix in (".py", ".sql"):
+                z.write(path, os.path.join(root.name, path.relative_to(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

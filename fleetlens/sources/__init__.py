@@ -1,5 +1,6 @@
 """Readers and writers: input Parquet folders, managed output tables, workbooks and CSV."""
 
+from fleetlens.sources.csv import read_csv
 from fleetlens.sources.tables import (
     append_rows,
     current_version,
@@ -9,12 +10,15 @@ from fleetlens.sources.tables import (
     table_exists,
     write_csv,
 )
+from fleetlens.sources.workbooks import read_workbooks
 
 __all__ = [
     "append_rows",
     "current_version",
+    "read_csv",
     "read_input",
     "read_table",
+    "read_workbooks",
     "replace_table",
     "table_exists",
     "write_csv",
