@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import forecast as fc
 from fleetlens.operators import sales as sa
 from fleetlens.plans.common import job_output, load
 from fleetlens.sources.tables import replace_table
@@ -38,3 +39,9 @@ def sales_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     """The weekly sales report, rebuilt from the deal sheet and replacing the previous one."""
     (deals,) = load(spark, root, "deals")
     return replace_table(sa.sales_report(deals), job_output(spark, "sales_report", out))
+
+
+def deal_win_forecast(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Win probability and expected value of every open proposal (logistic regression)."""
+    proposals, customers = load(spark, root, "proposals", "customers")
+    return fc.forecast_open_proposals(proposals, customers, threshold)
