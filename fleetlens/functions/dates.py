@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import _col, is_blank, strip
+from fleetlens.functions.text import _col, strip
 
 # ISO 8601 calendar date, optionally followed by a time of day (T or space separated,
 # minutes required, seconds and up to six fractional digits optional).
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
 
 
+def _parse_stripped(s: Column) -> Column:
+    return F.when(s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
+
+
 def parse_date_lenient(col: Column | str) -> Column:
     """Stripped ISO date (optionally with a time) as ``timestamp_ntz``; anything else NULL.
 
@@ -21,20 +25,22 @@ def parse_date_lenient(col: Column | str) -> Column:
     NULL. The pattern check keeps Spark's permissive cast (``'2024'``, ``'2024-1-5'``) out;
     ``try_cast`` then rejects dates that do not exist.
     """
-    s = strip(col)
-    return F.when(s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
+    return _parse_stripped(strip(col))
 
 
 def malformed_date(col: Column | str) -> Column:
     """True for non-blank text that is not an ISO date (optionally with a time)."""
-    return ~is_blank(col) & parse_date_lenient(col).isNull()
+    s = strip(col)
+    return F.coalesce((s != F.lit("")) & _parse_stripped(s).isNull(), F.lit(False))
 
 
 def parse_date_strict(col: Column | str, what: str = "date") -> Column:
     """As :func:`parse_date_lenient`, but malformed non-blank text fails the job."""
-    parsed = parse_date_lenient(col)
+    s = strip(col)
+    parsed = _parse_stripped(s)
+    bad = (s != F.lit("")) & parsed.isNull()
     return F.when(
-        malformed_date(col),
+        F.coalesce(bad, F.lit(False)),
         F.raise_error(F.concat(F.lit(f"malformed {what}: "), _col(col).cast("string"))),
     ).otherwise(parsed)
 

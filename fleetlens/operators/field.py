@@ -106,6 +106,22 @@ def count_malformed_order_dates(raw: DataFrame) -> int:
     return raw.select("order_date").filter(malformed_date(F.col("order_date").cast("string"))).count()
 
 
+def order_load_checks(raw_orders: DataFrame, clean_units: DataFrame) -> tuple[int, int]:
+    """(malformed order dates, orphan orders) of a raw order feed, in one job."""
+    serials = unit_serials(clean_units).withColumn("_known", F.lit(True))
+    keyed = raw_orders.select(
+        normalize_key("serial_number").alias("_serial"),
+        malformed_date(F.col("order_date").cast("string")).alias("_bad"),
+    )
+    row = (
+        keyed.join(serials, keyed["_serial"].eqNullSafe(serials["_unit_serial"]), "left")
+        .agg(F.count(F.when(F.col("_bad"), 1)).alias("bad"),
+             F.count(F.when(F.col("_known").isNull(), 1)).alias("orphans"))
+        .first()
+    )
+    return int(row["bad"]), int(row["orphans"])
+
+
 def unit_serials(clean_units: DataFrame) -> DataFrame:
     """Distinct cleaned serials of the reported units (NULL included once).
 

@@ -25,8 +25,12 @@ _MONEY = "decimal(22,2)"
 
 
 def _listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    rows = [(i + 1, v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, f"position int, {name} string")
+    """(position, value) rows for the listed values, built as a local relation."""
+    rows = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(v).cast("string").alias(name))
+        for i, v in enumerate(values)
+    ])
+    return spark.range(1).select(F.inline(rows))
 
 
 def _zero_money():

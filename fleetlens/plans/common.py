@@ -22,9 +22,13 @@ REPORT_DATE = dt.date(2025, 6, 30)
 LOAD_TIME = dt.datetime(2025, 6, 30, 0, 0, 0)
 
 
+# Feeds whose rows go through text cleaning and date parsing.
+CLEANED_FEEDS = {"field_units", "field_orders"}
+
+
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Input tables ``names`` from folder ``root``."""
-    return [read_input(spark, root, n) for n in names]
+    """Input tables ``names`` from folder ``root``; field feeds are spread for cleaning."""
+    return [read_input(spark, root, n, spread=n in CLEANED_FEEDS) for n in names]
 
 
 def fleet_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -57,12 +57,12 @@ def field_orders_ingest(spark: SparkSession, root: str, out: str | None = None,
     but loaded.
     """
     raw_orders, raw_units = load(spark, root, "field_orders", "field_units")
-    validate_order_dates(raw_orders)
-    clean = fo.clean_field_orders(raw_orders, loaded_at)
-    orphans = fo.orphan_orders(clean, fo.clean_field_units(raw_units)).count()
+    bad, orphans = fo.order_load_checks(raw_orders, fo.clean_field_units(raw_units))
+    if bad:
+        raise MalformedOrderDates(f"{bad} field orders have a malformed order_date; nothing was loaded")
     if orphans:
         log.warning("%d field orders name a serial that no reported unit has; loading them anyway", orphans)
-    return replace_table(clean, job_output(spark, "field_orders", out))
+    return replace_table(fo.clean_field_orders(raw_orders, loaded_at), job_output(spark, "field_orders", out))
 
 
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:

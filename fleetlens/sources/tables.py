@@ -20,9 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read input table ``name`` from folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+# With ``spread``, inputs smaller than this are read as they are.
+SPREAD_MIN_BYTES = 1024 * 1024
+
+
+def read_input(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read input table ``name`` from folder ``root``.
+
+    ``spread`` is for inputs that feed heavy per-row work (text cleaning, parsing). A
+    table stored as a few unsplittable pieces (one Parquet row group, say) would leave
+    that work on one or two tasks; when the scan yields fewer partitions than the
+    cluster's parallelism and the table is larger than ``SPREAD_MIN_BYTES``, its rows
+    are spread round-robin over that many partitions. Tables already split into enough
+    pieces, as large tables are, are left alone.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if not spread:
+        return df
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    fs, jpath, _ = _fs(spark, path)
+    if fs.getContentSummary(jpath).getLength() < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(parallelism)
 
 
 def _fs(spark: SparkSession, path: str):
