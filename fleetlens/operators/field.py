@@ -107,16 +107,25 @@ def count_malformed_order_dates(raw: DataFrame) -> int:
 
 
 def order_load_checks(raw_orders: DataFrame, clean_units: DataFrame) -> tuple[int, int]:
-    """(malformed order dates, orphan orders) of a raw order feed, in one job."""
-    serials = unit_serials(clean_units).withColumn("_known", F.lit(True))
-    keyed = raw_orders.select(
-        normalize_key("serial_number").alias("_serial"),
-        malformed_date(F.col("order_date").cast("string")).alias("_bad"),
+    """(malformed order dates, orphan orders) of a raw order feed, in one job.
+
+    Orders are first counted per cleaned serial (map-side, so a serial holding a large
+    share of all orders costs one row per task); only those per-serial counts meet the
+    unit serials.
+    """
+    per_serial = (
+        raw_orders.select(
+            normalize_key("serial_number").alias("_serial"),
+            malformed_date(F.col("order_date").cast("string")).alias("_bad"),
+        )
+        .groupBy("_serial")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_bad"), 1)).alias("_n_bad"))
     )
+    serials = unit_serials(clean_units).withColumn("_known", F.lit(True))
     row = (
-        keyed.join(serials, keyed["_serial"].eqNullSafe(serials["_unit_serial"]), "left")
-        .agg(F.count(F.when(F.col("_bad"), 1)).alias("bad"),
-             F.count(F.when(F.col("_known").isNull(), 1)).alias("orphans"))
+        per_serial.join(serials, per_serial["_serial"].eqNullSafe(serials["_unit_serial"]), "left")
+        .agg(F.coalesce(F.sum("_n_bad"), F.lit(0)).alias("bad"),
+             F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"))
         .first()
     )
     return int(row["bad"]), int(row["orphans"])
@@ -223,11 +232,19 @@ def revenue_summary(clean_units: DataFrame) -> DataFrame:
 
 
 def load_audit(clean_units: DataFrame, clean_orders: DataFrame, orphans: DataFrame) -> DataFrame:
-    """One row: rows in the cleaned units and orders, and orphan orders."""
-    return (
-        clean_units.agg(F.count(F.lit(1)).alias("units_loaded"))
-        .crossJoin(clean_orders.agg(F.count(F.lit(1)).alias("orders_loaded")))
-        .crossJoin(orphans.agg(F.count(F.lit(1)).alias("orphan_orders")))
+    """One row: rows in the cleaned units and orders, and orphan orders.
+
+    The three inputs are tagged and unioned, so a single global aggregate counts them.
+    """
+    tagged = (
+        clean_units.select(F.lit(1).alias("_part"))
+        .unionByName(clean_orders.select(F.lit(2).alias("_part")))
+        .unionByName(orphans.select(F.lit(3).alias("_part")))
+    )
+    return tagged.agg(
+        F.count(F.when(F.col("_part") == 1, 1)).alias("units_loaded"),
+        F.count(F.when(F.col("_part") == 2, 1)).alias("orders_loaded"),
+        F.count(F.when(F.col("_part") == 3, 1)).alias("orphan_orders"),
     )
 
 
@@ -281,21 +298,31 @@ def late_orders(clean_orders: DataFrame, days: int = 30) -> DataFrame:
 
 
 def audit_by_file(raw_orders: DataFrame, clean_units: DataFrame) -> DataFrame:
-    """Per order workbook: arrival, rows, orphan rows and rows without an order date."""
-    flagged = flag_orphans(
+    """Per order workbook: arrival, rows, orphan rows and rows without an order date.
+
+    Orders are counted per (workbook, cleaned serial) before the orphan check, so the
+    join sees one row per serial of each workbook rather than every order.
+    """
+    per_file_serial = (
         raw_orders.select(
             normalize_key("serial_number").alias("serial_number"),
             is_blank(F.col("order_date").cast("string")).alias("_undated"),
             "source_file",
             "received_at",
-        ),
-        clean_units,
+        )
+        .groupBy("source_file", "serial_number")
+        .agg(
+            F.max("received_at").alias("_received"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.count(F.when(F.col("_undated"), 1)).alias("_undated_rows"),
+        )
     )
+    flagged = flag_orphans(per_file_serial, clean_units)
     return flagged.groupBy("source_file").agg(
-        F.max("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("is_orphan"), 1)).alias("orphan_rows"),
-        F.count(F.when(F.col("_undated"), 1)).alias("undated_rows"),
+        F.max("_received").alias("received_at"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("is_orphan"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.sum("_undated_rows").cast("bigint").alias("undated_rows"),
     )
 
 

@@ -206,9 +206,14 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     for child, col, parent in FOREIGN_KEYS:
+        # Count child rows per referenced value first; only distinct values meet the parent.
+        refs = (
+            tables[child].filter(F.col(col).isNotNull())
+            .groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+        )
         frames.append(
-            _missing_refs(tables, child, col, parent)
-            .agg(F.count(F.lit(1)).alias("violations"))
+            refs.join(_parent_keys(tables, parent), F.col("_ref") == F.col("_parent_key"), "left_anti")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
             .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
                     F.lit("foreign_key").alias("rule"), "violations")
         )
