@@ -73,3 +73,41 @@ def apply_defaults(batch: DataFrame, table: str, as_of: str | dt.date | None = N
             value = defaults.get(name, F.lit(None))
         cols.append(value.cast(dtype).alias(name))
     return batch.select(*cols)
+
+
+def insert_rows(batch: DataFrame, existing: DataFrame, table: str, as_of: str | dt.date | None = None,
+                now: str | dt.datetime | None = None) -> DataFrame:
+    """Rows ready to append to fleet table ``table`` from a batch that names some columns.
+
+    Omitted columns take their declared default or NULL; when the primary key is omitted,
+    new keys continue after the largest existing key in batch order of the supplied
+    columns (a distributed numbering, see ``number_rows``). The completed rows are then
+    checked against the table's declared rules: NOT NULL, lengths and amounts, and
+    uniqueness of the key and unique columns against the existing rows and the batch.
+    Raises ``ValueError`` naming the broken rules; nothing is appended by this function.
+    """
+    from fleetlens.operators import quality
+    from fleetlens.operators.ordering import number_rows
+
+    key = quality.PRIMARY_KEYS[table]
+    completed = apply_defaults(batch, table, as_of, now)
+    if key not in batch.columns:
+        start = int(existing.agg(F.max(key)).first()[0] or 0) + 1
+        order = [F.col(c).asc_nulls_first() for c in batch.columns]
+        numbered = number_rows(completed.drop(key), order, start=start, id_col=key)
+        completed = numbered.select(*[F.col(n).cast(t).alias(n) for n, t in FLEET_SCHEMAS[table]])
+    broken = []
+    checks = quality.row_rules(table)
+    counts = completed.agg(*[F.count(F.when(r.broken, 1)).alias(f"_r{i}") for i, r in enumerate(checks)]).first()
+    broken += [f"{r.rule} {r.column}" for i, r in enumerate(checks) if counts[f"_r{i}"]]
+    for col in [key] + quality.UNIQUE.get(table, []):
+        clash = (
+            completed.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
+            .unionByName(existing.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()))
+            .groupBy("_v").count().filter(F.col("count") > 1).limit(1).count()
+        )
+        if clash:
+            broken.append(f"unique {col}")
+    if broken:
+        raise ValueError(f"batch breaks the {table} rules: {', '.join(broken)}")
+    return completed

@@ -11,8 +11,9 @@ from fleetlens.operators import consumables as co
 from fleetlens.operators import fleet as fl
 from fleetlens.operators import quality as qa
 from fleetlens.operators.defaults import apply_defaults as _apply_defaults
+from fleetlens.operators.defaults import insert_rows
 from fleetlens.plans.common import REPORT_DATE, fleet_tables, job_output, load
-from fleetlens.sources.tables import replace_table
+from fleetlens.sources.tables import append_rows, read_table, replace_table
 
 
 def deployed_units(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -58,7 +59,7 @@ def units_by_industry_approx(spark: SparkSession, root: str) -> DataFrame:
 def fleet_report(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The whole fleet report as of one date: five sections, each written as a table.
 
-    Returns one row per section with its row count and the folder it was written to.
+    Returns one row per section with its position, name, row count and report date.
     """
     t = fleet_tables(spark, root)
     base = job_output(spark, "fleet_report", out)
@@ -145,3 +146,16 @@ def fleet_constraint_report(spark: SparkSession, root: str) -> DataFrame:
 def apply_defaults(batch: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Complete a batch of new proposals with the declared defaults of omitted columns."""
     return _apply_defaults(batch, "proposals", as_of=as_of)
+
+
+def insert_into_fleet_table(batch: DataFrame, table_path: str, table: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Append a batch naming only some columns to the managed fleet table at ``table_path``.
+
+    Defaults, new keys and the declared rules are applied first (see ``insert_rows``);
+    the checked rows are staged once so the checks and the append see the same rows.
+    Returns the appended rows. Assumes a single writer.
+    """
+    existing = read_table(batch.sparkSession, table_path)
+    staged = replace_table(insert_rows(batch, existing, table, as_of=as_of), f"{table_path}_staged")
+    append_rows(staged, table_path)
+    return staged

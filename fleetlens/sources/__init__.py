@@ -1,6 +1,7 @@
 """Readers and writers: input Parquet folders, managed output tables, workbooks and CSV."""
 
 from fleetlens.sources.csv import read_csv
+from fleetlens.sources.sql import query_tables
 from fleetlens.sources.tables import (
     append_rows,
     current_version,
@@ -15,6 +16,7 @@ from fleetlens.sources.workbooks import read_workbooks
 __all__ = [
     "append_rows",
     "current_version",
+    "query_tables",
     "read_csv",
     "read_input",
     "read_table",
