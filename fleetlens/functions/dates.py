@@ -35,14 +35,15 @@ def malformed_date(col: Column | str) -> Column:
 
 
 def parse_date_strict(col: Column | str, what: str = "date") -> Column:
-    """As :func:`parse_date_lenient`, but malformed non-blank text fails the job."""
+    """As :func:`parse_date_lenient`, but malformed non-blank text fails the job.
+
+    Written as ``coalesce(parsed, ...)`` so a valid value is parsed once; the blank and
+    error checks run only for values that did not parse.
+    """
     s = strip(col)
-    parsed = _parse_stripped(s)
-    bad = (s != F.lit("")) & parsed.isNull()
-    return F.when(
-        F.coalesce(bad, F.lit(False)),
-        F.raise_error(F.concat(F.lit(f"malformed {what}: "), _col(col).cast("string"))),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), _col(col).cast("string")))
+    fallback = F.when(F.coalesce(s == F.lit(""), F.lit(True)), F.lit(None)).otherwise(failure)
+    return F.coalesce(_parse_stripped(s), fallback.cast("timestamp_ntz"))
 
 
 def as_date(value: str | dt.date | None) -> Column | None:

@@ -9,7 +9,7 @@ years only at the end. There is no shuffle, whatever the number of scenarios.
 The projections are written as SQL expressions: a model of 13 lines over several years
 has hundreds of terms, and one ``selectExpr`` builds them in a single call.
 
-Formulas follow the row labels of the original workbook. The workbook's own formulas
+Formulas follow the row labels of the legacy spreadsheet model, whose own formulas
 read two inputs swapped and reference some rows one too high; ``as_written=True``
 reproduces those numbers for comparison.
 """
