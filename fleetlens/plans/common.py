@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,15 @@ def job_output(spark: SparkSession, job: str, out: str | None) -> str:
 def run_folder(spark: SparkSession, job: str, out: str | None) -> str:
     """A fresh folder for one run of a job that changes a table it starts from."""
     return f"{job_output(spark, job, out)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions (such as table writes) from parallel driver threads.
+
+    Spark schedules jobs submitted from different threads side by side, so several small
+    writes share the cluster instead of queueing. Returns each task's result by name;
+    the first failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import field as fo
 from fleetlens.operators import registry
-from fleetlens.plans.common import LOAD_TIME, job_output, load, run_folder
+from fleetlens.plans.common import LOAD_TIME, job_output, load, run_concurrently, run_folder
 from fleetlens.sources.tables import append_rows, read_table, replace_table, write_csv
 
 log = logging.getLogger(__name__)
@@ -52,17 +52,22 @@ def field_orders_ingest(spark: SparkSession, root: str, out: str | None = None,
                         loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Clean every raw order row and replace the cleaned orders table in full.
 
-    Order dates are validated strictly first: any malformed non-blank date refuses the
-    whole load and nothing is written. Orphan orders are counted and logged as a warning
-    but loaded.
+    Order dates are validated strictly while the new version is written: a malformed
+    non-blank date fails the write before it commits, so the load is refused and the
+    previous table stays current. Orphan orders are then counted on the written table
+    and logged as a warning, but loaded.
     """
     raw_orders, raw_units = load(spark, root, "field_orders", "field_units")
-    bad, orphans = fo.order_load_checks(raw_orders, fo.clean_field_units(raw_units))
-    if bad:
-        raise MalformedOrderDates(f"{bad} field orders have a malformed order_date; nothing was loaded")
+    try:
+        written = replace_table(fo.clean_field_orders(raw_orders, loaded_at), job_output(spark, "field_orders", out))
+    except Exception as exc:
+        if "malformed order_date" in str(exc):
+            raise MalformedOrderDates("field orders have a malformed order_date; nothing was loaded") from exc
+        raise
+    orphans = fo.orphan_orders(written.select("serial_number"), fo.clean_field_units(raw_units)).count()
     if orphans:
         log.warning("%d field orders name a serial that no reported unit has; loading them anyway", orphans)
-    return replace_table(fo.clean_field_orders(raw_orders, loaded_at), job_output(spark, "field_orders", out))
+    return written
 
 
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -114,24 +119,35 @@ def field_etl(spark: SparkSession, root: str, out: str | None = None,
     """The whole field load; returns the load audit (units, orders, orphan orders).
 
     Validation runs before any write, so a refused load replaces no table. The four
-    summaries are computed from the tables just written, not from the workbooks again.
+    summaries are computed from the tables just written, not from the workbooks again,
+    and are written side by side.
     """
     base = job_output(spark, "field_etl", out)
     raw_units, raw_orders = load(spark, root, "field_units", "field_orders")
     validate_order_dates(raw_orders)
-    units = replace_table(fo.clean_field_units(raw_units, loaded_at), f"{base}/field_units")
-    orders = replace_table(fo.clean_field_orders(raw_orders, loaded_at), f"{base}/field_orders")
+    written = run_concurrently({
+        "units": lambda: replace_table(fo.clean_field_units(raw_units, loaded_at), f"{base}/field_units"),
+        "orders": lambda: replace_table(fo.clean_field_orders(raw_orders, loaded_at), f"{base}/field_orders"),
+    })
+    units, orders = written["units"], written["orders"]
     orphans = fo.orphan_orders(orders, units)
-    audit = replace_table(fo.load_audit(units, orders, orphans), f"{base}/load_audit")
+
+    def spend_and_export():
+        spend = replace_table(fo.consumables_spend(orders), f"{base}/consumables_spend")
+        write_csv(spend.orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_last("item_name")),
+                  f"{base}/consumables_spend_csv")
+
+    results = run_concurrently({
+        "audit": lambda: replace_table(fo.load_audit(units, orders, orphans), f"{base}/load_audit"),
+        "units_by_status": lambda: replace_table(fo.units_by_status(units), f"{base}/units_by_status"),
+        "deployed_by_industry": lambda: replace_table(fo.deployed_by_industry(units), f"{base}/deployed_by_industry"),
+        "consumables_spend": spend_and_export,
+        "revenue_summary": lambda: replace_table(fo.revenue_summary(units), f"{base}/revenue_summary"),
+    })
+    audit = results["audit"]
     n_orphans = audit.first()["orphan_orders"]
     if n_orphans:
         log.warning("%d field orders name a serial that no reported unit has; loaded anyway", n_orphans)
-    replace_table(fo.units_by_status(units), f"{base}/units_by_status")
-    replace_table(fo.deployed_by_industry(units), f"{base}/deployed_by_industry")
-    spend = replace_table(fo.consumables_spend(orders), f"{base}/consumables_spend")
-    replace_table(fo.revenue_summary(units), f"{base}/revenue_summary")
-    write_csv(spend.orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_last("item_name")),
-              f"{base}/consumables_spend_csv")
     return audit
 
 

@@ -12,7 +12,7 @@ from fleetlens.operators import fleet as fl
 from fleetlens.operators import quality as qa
 from fleetlens.operators.defaults import apply_defaults as _apply_defaults
 from fleetlens.operators.defaults import insert_rows
-from fleetlens.plans.common import REPORT_DATE, fleet_tables, job_output, load
+from fleetlens.plans.common import REPORT_DATE, fleet_tables, job_output, load, run_concurrently
 from fleetlens.sources.tables import append_rows, read_table, replace_table
 
 
@@ -70,10 +70,12 @@ def fleet_report(spark: SparkSession, root: str, out: str | None = None, as_of:
         "expiring_warranties": fl.expiring_warranties(t["warranties"], t["units"], t["customers"], as_of),
         "proposal_status_share": fl.proposal_status_share(t["proposals"]),
     }
+    written = run_concurrently({
+        name: (lambda df=df, name=name: replace_table(df, f"{base}/{name}")) for name, df in sections.items()
+    })
     index = None
-    for position, (name, df) in enumerate(sections.items(), start=1):
-        written = replace_table(df, f"{base}/{name}")
-        row = written.agg(F.count(F.lit(1)).alias("rows")).select(
+    for position, name in enumerate(sections, start=1):
+        row = written[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(position).alias("position"), F.lit(name).alias("section"), "rows",
             F.lit(as_of).alias("as_of"),
         )

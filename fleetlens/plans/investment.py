@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import investment as inv
-from fleetlens.plans.common import job_output, load
+from fleetlens.plans.common import job_output, load, run_concurrently
 from fleetlens.sources.tables import replace_table
 
 
@@ -38,10 +38,13 @@ def _model(spark: SparkSession, root: str, out: str | None, as_written: bool) ->
     scenarios = _scenarios(spark, root)
     suffix = "_as_written" if as_written else ""
     base = job_output(spark, f"investment_model{suffix}", out)
-    replace_table(inv.investment_schedule(scenarios, 5, as_written), f"{base}/schedule")
+    tasks = {
+        "schedule": lambda: replace_table(inv.investment_schedule(scenarios, 5, as_written), f"{base}/schedule"),
+        "kpis": lambda: replace_table(inv.investment_kpis(scenarios, 5, as_written), f"{base}/kpis"),
+    }
     if not as_written:
-        replace_table(inv.investment_statement(scenarios, 5), f"{base}/statement")
-    return replace_table(inv.investment_kpis(scenarios, 5, as_written), f"{base}/kpis")
+        tasks["statement"] = lambda: replace_table(inv.investment_statement(scenarios, 5), f"{base}/statement")
+    return run_concurrently(tasks)["kpis"]
 
 
 def investment_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

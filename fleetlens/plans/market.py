@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import market as mk
-from fleetlens.plans.common import job_output, load
+from fleetlens.plans.common import job_output, load, run_concurrently
 from fleetlens.sources.tables import write_csv
 
 
@@ -45,7 +45,10 @@ def market_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     segments, competitors = load(spark, root, "segments", "competitors")
     base = job_output(spark, "market_report", out)
     scored = mk.score_segments(segments)
-    write_csv(mk.project_growth(segments).orderBy("segment", "year"), f"{base}/segment_projections")
-    write_csv(scored, f"{base}/segment_scores")
-    write_csv(mk.competitor_landscape(competitors), f"{base}/competitor_landscape")
+    run_concurrently({
+        "projections": lambda: write_csv(mk.project_growth(segments).orderBy("segment", "year"),
+                                         f"{base}/segment_projections"),
+        "scores": lambda: write_csv(scored, f"{base}/segment_scores"),
+        "competitors": lambda: write_csv(mk.competitor_landscape(competitors), f"{base}/competitor_landscape"),
+    })
     return scored

@@ -93,13 +93,25 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace table ``path`` in full with ``df`` and return the table as written.
 
     The rows go to a new version folder; readers switch to it only when the write has
-    committed, so a rerun never duplicates rows and a failed run replaces nothing.
+    committed, so a rerun never duplicates rows and a failed run replaces nothing (the
+    uncommitted folder it started is removed).
     """
     target = _new_version_path(path)
-    df.write.mode("errorifexists").parquet(target)
+    try:
+        df.write.mode("errorifexists").parquet(target)
+    except Exception:
+        _discard(df.sparkSession, target)
+        raise
     return df.sparkSession.read.parquet(target)
 
 
+def _discard(spark: SparkSession, version: str) -> None:
+    """Remove a version folder this run created but could not commit."""
+    fs, jpath, _ = _fs(spark, version)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the current version of table ``path`` (creating it if absent)."""
     version = current_version(df.sparkSession, path)

@@ -72,6 +72,7 @@ def load_orders_stream(
     available_now: bool = True,
     wait: bool = True,
     max_file_age: str | None = None,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Clean each arriving order file and append it to the cleaned orders table ``table``.
 
@@ -80,9 +81,10 @@ def load_orders_stream(
     committed batches only. A file with a malformed non-blank order date fails its batch,
     which stops the stream before any row of that file is committed. ``loaded_at`` is the
     batch's load time. ``available_now`` processes what has landed and stops; otherwise
-    the stream keeps running.
+    the stream keeps running. With ``files_per_batch`` above 1, files are committed in
+    groups, and a malformed file holds back the other files of its group as well.
     """
-    raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age)
+    raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age, files_per_batch)
     clean = clean_field_orders(raw, loaded_at=F.current_timestamp().cast("timestamp_ntz"), strict=True)
     writer = (
         clean.writeStream.format("parquet")
