@@ -56,10 +56,13 @@ def as_date(value: str | dt.date | None) -> Column | None:
 
 
 def as_timestamp(value: str | dt.datetime) -> Column:
-    """A naive timestamp parameter as a ``timestamp_ntz`` literal."""
+    """A naive timestamp parameter as a ``timestamp_ntz`` literal.
+
+    Built from ISO text, so neither the machine's nor the session's time zone applies.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _forward_age(a: Column, b: Column) -> tuple[Column, Column]:

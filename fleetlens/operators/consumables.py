@@ -101,3 +101,42 @@ def unshipped_orders(consumable_orders: DataFrame, as_of: str | dt.date, days: i
         )
         .orderBy(F.desc("days_waiting"), "order_id")
     )
+
+
+def consumable_stock_cover(
+    consumables: DataFrame, consumable_orders: DataFrame, as_of: str | dt.date,
+    window_days: int = 365, lead_months: float = 1.0,
+) -> DataFrame:
+    """Months of stock left per consumable at its recent rate of demand.
+
+    Demand is the quantity ordered (credits included) in the ``window_days`` before
+    ``as_of``, as a monthly rate (window / 30.4375 days per month). ``months_of_stock`` =
+    stock / monthly demand, NULL without positive demand or stock. ``reorder_now`` when
+    stock is below the reorder level or covers less than ``lead_months``. Orders are
+    aggregated per consumable before the join.
+    """
+    day = as_date(as_of)
+    months = float(window_days) / 30.4375
+    demand = (
+        consumable_orders.filter(
+            F.col("consumable_id").isNotNull()
+            & (F.col("order_date") >= F.date_sub(day, int(window_days)))
+            & (F.col("order_date") < day)
+        )
+        .groupBy("consumable_id")
+        .agg(F.sum("quantity").alias("_qty"))
+    )
+    monthly = F.coalesce(F.col("_qty"), F.lit(0)).cast("double") / F.lit(months)
+    cover = F.when(monthly > 0, F.col("stock_qty").cast("double") / monthly)
+    below_level = F.coalesce(F.col("stock_qty") < F.col("reorder_level"), F.lit(False))
+    short_cover = F.coalesce(cover < F.lit(float(lead_months)), F.lit(False))
+    return (
+        consumables.select("consumable_id", "item_name", "stock_qty", "reorder_level")
+        .join(demand, "consumable_id", "left")
+        .select(
+            "consumable_id", "item_name", "stock_qty", "reorder_level",
+            monthly.alias("monthly_demand"),
+            cover.alias("months_of_stock"),
+            (below_level | short_cover).alias("reorder_now"),
+        )
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import as_date
+from fleetlens.functions import as_date, as_timestamp
 
 # Column order and types of the fleet tables.
 FLEET_SCHEMAS = {
@@ -42,10 +42,7 @@ def declared_defaults(table: str, as_of: str | dt.date | None = None,
     Without them the session's current date and local time are used.
     """
     today = as_date(as_of) if as_of is not None else F.current_date()
-    if now is None:
-        clock = F.localtimestamp()
-    else:
-        clock = F.lit(dt.datetime.fromisoformat(now) if isinstance(now, str) else now).cast("timestamp_ntz")
+    clock = F.localtimestamp() if now is None else as_timestamp(now)
     defaults = {
         "customers": {"created_at": clock},
         "units": {"status": F.lit("In Stock")},

@@ -271,3 +271,34 @@ def warranty_coverage_by_industry(
         F.count("_covered").alias("covered_units"),
     )
     return agg.withColumn("coverage", F.col("covered_units").cast("double") / F.col("deployed_units"))
+
+
+def warranty_renewal_pipeline(
+    warranties: DataFrame, units: DataFrame, customers: DataFrame, proposals: DataFrame,
+    as_of: str | dt.date, days: int = 90,
+) -> DataFrame:
+    """Expiring warranties with the open quotes of the unit's customer, to plan renewals.
+
+    The warranties of :func:`expiring_warranties`, each with the customer's open
+    proposals (Negotiating, Sent or Draft) and their quoted value. Proposals are
+    aggregated per customer before the join, so a customer with many quotes adds one row.
+    """
+    expiring = warranties.filter(F.col("end_date").between(as_date(as_of), F.date_add(as_date(as_of), days)))
+    open_quotes = (
+        proposals.filter(F.col("status").isin("Negotiating", "Sent", "Draft") & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("open_proposals"), F.sum("quoted_price").alias("open_value"))
+    )
+    return (
+        expiring.select("warranty_id", "unit_id", "end_date", "warranty_type")
+        .join(units.select("unit_id", "serial_number", "customer_id"), "unit_id", "inner")
+        .join(customers.select("customer_id", "company_name"), "customer_id", "inner")
+        .join(open_quotes, "customer_id", "left")
+        .select(
+            "warranty_id", "serial_number", "customer_id", "company_name", "end_date", "warranty_type",
+            F.datediff(F.col("end_date"), as_date(as_of)).cast("int").alias("days_remaining"),
+            F.coalesce("open_proposals", F.lit(0)).cast("bigint").alias("open_proposals"),
+            F.coalesce(F.col("open_value").cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)")).alias("open_value"),
+        )
+        .orderBy("end_date", "warranty_id")
+    )

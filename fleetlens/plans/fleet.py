@@ -161,3 +161,13 @@ def insert_into_fleet_table(batch: DataFrame, table_path: str, table: str, as_of
     staged = replace_table(insert_rows(batch, existing, table, as_of=as_of), f"{table_path}_staged")
     append_rows(staged, table_path)
     return staged
+
+
+def warranty_renewal_pipeline(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE, days: int = 90) -> DataFrame:
+    warranties, units, customers, proposals = load(spark, root, "warranties", "units", "customers", "proposals")
+    return fl.warranty_renewal_pipeline(warranties, units, customers, proposals, as_of, days)
+
+
+def consumable_stock_cover(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    consumables, orders = load(spark, root, "consumables", "consumable_orders")
+    return co.consumable_stock_cover(consumables, orders, as_of)

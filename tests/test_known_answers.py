@@ -244,6 +244,26 @@ def test_consumables_attribution(spark, fleet):
     assert usage[77] == (1, None, D("4.00"), None, None)
 
 
+def test_stock_cover_and_renewals(spark, fleet):
+    o = spark.createDataFrame([(1, 1, 1, 120, AS_OF - dt.timedelta(days=10), None, D("1.00")),
+                               (2, 1, 1, 365, AS_OF - dt.timedelta(days=400), None, D("1.00")),
+                               (3, 1, 4, -5, AS_OF - dt.timedelta(days=3), None, D("1.00")),
+                               (4, 1, 2, 10, AS_OF, None, D("1.00"))], S.ORDERS_SCHEMA)
+    cover = {r.consumable_id: r for r in co.consumable_stock_cover(fleet["consumables"], o, AS_OF).collect()}
+    assert cover[1].monthly_demand == pytest.approx(120 / (365 / 30.4375))
+    assert cover[1].months_of_stock == pytest.approx(500 / cover[1].monthly_demand)
+    assert cover[1].reorder_now is False
+    assert cover[2].monthly_demand == 0.0 and cover[2].months_of_stock is None
+    assert cover[4].months_of_stock is None and cover[4].reorder_now is False
+    w = spark.createDataFrame([(1, 1, None, AS_OF + dt.timedelta(days=5), "Standard"),
+                               (2, 5, None, AS_OF + dt.timedelta(days=5), "Standard")], S.WARRANTIES_SCHEMA)
+    p = spark.createDataFrame([(1, 1, None, "Sent", 1, D("10.00"), None), (2, 1, None, "Draft", 1, None, None),
+                               (3, 1, None, "Won", 1, D("99.00"), None)], S.PROPOSALS_SCHEMA)
+    got = [(r.warranty_id, r.days_remaining, r.open_proposals, r.open_value)
+           for r in fl.warranty_renewal_pipeline(w, fleet["units"], fleet["customers"], p, AS_OF).collect()]
+    assert got == [(1, 5, 2, D("10.00"))]
+
+
 def test_units_by_industry_approx_close_to_exact(spark):
     customers = spark.range(1, 201).select(
         F.col("id").alias("customer_id"), F.lit("c").alias("company_name"),
