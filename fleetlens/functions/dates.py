@@ -14,27 +14,31 @@ from fleetlens.functions.text import _col, strip
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
 
 
-def _parse_stripped(s: Column) -> Column:
+def _parse_stripped(s: Column, fmt: str | None = None) -> Column:
+    if fmt is not None:
+        return F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
 
 
-def parse_date_lenient(col: Column | str) -> Column:
-    """Stripped ISO date (optionally with a time) as ``timestamp_ntz``; anything else NULL.
+def parse_date_lenient(col: Column | str, fmt: str | None = None) -> Column:
+    """Stripped date text as ``timestamp_ntz``; anything unreadable gives NULL.
 
-    Blank text, day-first dates, words and impossible dates such as 2024-02-30 all give
-    NULL. The pattern check keeps Spark's permissive cast (``'2024'``, ``'2024-1-5'``) out;
-    ``try_cast`` then rejects dates that do not exist.
+    By default the text must be an ISO date, optionally with a time. Blank text,
+    day-first dates, words and impossible dates such as 2024-02-30 all give NULL. The
+    pattern check keeps Spark's permissive cast (``'2024'``, ``'2024-1-5'``) out;
+    ``try_cast`` then rejects dates that do not exist. ``fmt`` (a Spark datetime pattern
+    such as ``'dd/MM/yyyy'``) reads one explicit format instead.
     """
-    return _parse_stripped(strip(col))
+    return _parse_stripped(strip(col), fmt)
 
 
-def malformed_date(col: Column | str) -> Column:
-    """True for non-blank text that is not an ISO date (optionally with a time)."""
+def malformed_date(col: Column | str, fmt: str | None = None) -> Column:
+    """True for non-blank text that is not a date (ISO by default, else ``fmt``)."""
     s = strip(col)
-    return F.coalesce((s != F.lit("")) & _parse_stripped(s).isNull(), F.lit(False))
+    return F.coalesce((s != F.lit("")) & _parse_stripped(s, fmt).isNull(), F.lit(False))
 
 
-def parse_date_strict(col: Column | str, what: str = "date") -> Column:
+def parse_date_strict(col: Column | str, what: str = "date", fmt: str | None = None) -> Column:
     """As :func:`parse_date_lenient`, but malformed non-blank text fails the job.
 
     Written as ``coalesce(parsed, ...)`` so a valid value is parsed once; the blank and
@@ -43,7 +47,7 @@ def parse_date_strict(col: Column | str, what: str = "date") -> Column:
     s = strip(col)
     failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), _col(col).cast("string")))
     fallback = F.when(F.coalesce(s == F.lit(""), F.lit(True)), F.lit(None)).otherwise(failure)
-    return F.coalesce(_parse_stripped(s), fallback.cast("timestamp_ntz"))
+    return F.coalesce(_parse_stripped(s, fmt), fallback.cast("timestamp_ntz"))
 
 
 def as_date(value: str | dt.date | None) -> Column | None:

@@ -42,13 +42,16 @@ ORDER_COLUMNS = [
 ]
 
 
-def _with_loaded_at(df: DataFrame, loaded_at) -> DataFrame:
-    if loaded_at is None:
-        return df
+def stamp_load(df: DataFrame, loaded_at: str | dt.datetime | Column) -> DataFrame:
+    """Add ``loaded_at``, one load time fixed once per run, to every row."""
     value = loaded_at if isinstance(loaded_at, Column) else as_timestamp(loaded_at)
     return df.withColumn("loaded_at", value)
 
 
+def _with_loaded_at(df: DataFrame, loaded_at) -> DataFrame:
+    return df if loaded_at is None else stamp_load(df, loaded_at)
+
+
 def clean_field_units(raw: DataFrame, loaded_at: str | dt.datetime | Column | None = None) -> DataFrame:
     """Clean raw ``Units`` rows; one output row per input row.
 
@@ -354,6 +357,7 @@ __all__ = [
     "orphan_orders",
     "quarantine_orders",
     "revenue_summary",
+    "stamp_load",
     "unit_serials",
     "units_by_status",
 ]

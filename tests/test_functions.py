@@ -120,3 +120,11 @@ def test_safe_ratio_and_line_total(spark):
     assert [r.r for r in got] == [0.0, 0.75, 0.0]
     assert [r.t for r in got] == [Decimal("2.50"), None, Decimal("2.50")]
     assert df.select(line_total("a", "p")).schema[0].dataType.simpleString() == "decimal(31,2)"
+
+
+def test_explicit_date_format(spark):
+    df = spark.createDataFrame([("23/08/2023",), ("2023-08-23",), ("31/02/2023",), ("",)], "s string")
+    got = [r[0] for r in df.select(parse_date_lenient("s", fmt="dd/MM/yyyy")).collect()]
+    assert got == [dt.datetime(2023, 8, 23), None, None, None]
+    bad = [r[0] for r in df.select(malformed_date("s", fmt="dd/MM/yyyy")).collect()]
+    assert bad == [False, True, True, False]
