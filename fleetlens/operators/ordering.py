@@ -20,10 +20,16 @@ def number_rows(df: DataFrame, order: list[Column], start: int = 1, id_col: str
     index (upper bits) and its position inside the partition (lower 33 bits). The row
     count per partition (one row per partition, so a bounded broadcast) gives each
     partition's offset. The numbering is repeatable for the same input and order; rows
-    equal in every ordering column get consecutive numbers in arbitrary order.
+    equal in every ordering column get consecutive numbers in arbitrary order, and a
+    random tie-breaker keeps a large group of such rows from landing in one task.
     """
     checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Rows equal in every ordering column may be numbered in any order; a seeded random
+    # last key lets the range partitioner split a large group of such rows across tasks.
+    spread = order + [F.rand(seed=17)]
+    ranged = (
+        df.repartitionByRange(*spread).sortWithinPartitions(*spread).checkpoint(eager=True)
+    )
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_mid"), _POSITION_BITS)
     )
