@@ -101,39 +101,6 @@ def clean_field_orders(
     return _with_loaded_at(df, loaded_at)
 
 
-def count_malformed_order_dates(raw: DataFrame) -> int:
-    """Number of raw orders whose non-blank ``order_date`` is not an ISO date.
-
-    One pruned scan of a single column; used to refuse a load before anything is written.
-    """
-    return raw.select("order_date").filter(malformed_date(F.col("order_date").cast("string"))).count()
-
-
-def order_load_checks(raw_orders: DataFrame, clean_units: DataFrame) -> tuple[int, int]:
-    """(malformed order dates, orphan orders) of a raw order feed, in one job.
-
-    Orders are first counted per cleaned serial (map-side, so a serial holding a large
-    share of all orders costs one row per task); only those per-serial counts meet the
-    unit serials.
-    """
-    per_serial = (
-        raw_orders.select(
-            normalize_key("serial_number").alias("_serial"),
-            malformed_date(F.col("order_date").cast("string")).alias("_bad"),
-        )
-        .groupBy("_serial")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_bad"), 1)).alias("_n_bad"))
-    )
-    serials = unit_serials(clean_units).withColumn("_known", F.lit(True))
-    row = (
-        per_serial.join(serials, per_serial["_serial"].eqNullSafe(serials["_unit_serial"]), "left")
-        .agg(F.coalesce(F.sum("_n_bad"), F.lit(0)).alias("bad"),
-             F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"))
-        .first()
-    )
-    return int(row["bad"]), int(row["orphans"])
-
-
 def unit_serials(clean_units: DataFrame) -> DataFrame:
     """Distinct cleaned serials of the reported units (NULL included once).
 
@@ -347,7 +314,6 @@ __all__ = [
     "clean_field_orders",
     "clean_field_units",
     "consumables_spend",
-    "count_malformed_order_dates",
     "dedup_orders",
     "deployed_by_industry",
     "flag_orphans",

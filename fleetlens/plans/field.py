@@ -34,11 +34,18 @@ def _clean_orders(spark: SparkSession, root: str, loaded_at=None, strict: bool =
     return fo.clean_field_orders(raw, loaded_at, strict=strict)
 
 
-def validate_order_dates(raw_orders: DataFrame) -> None:
-    """Raise before anything is written when a non-blank order date is malformed."""
-    bad = fo.count_malformed_order_dates(raw_orders)
-    if bad:
-        raise MalformedOrderDates(f"{bad} field orders have a malformed order_date; nothing was loaded")
+def _write_clean_orders(raw_orders: DataFrame, target: str, loaded_at) -> DataFrame:
+    """Write cleaned orders as a new version; a malformed order date refuses the load.
+
+    Dates are validated while the version is written, so a refused load commits nothing
+    and the previous table stays current.
+    """
+    try:
+        return replace_table(fo.clean_field_orders(raw_orders, loaded_at), target)
+    except Exception as exc:
+        if "malformed order_date" in str(exc):
+            raise MalformedOrderDates("field orders have a malformed order_date; nothing was loaded") from exc
+        raise
 
 
 def field_units_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -58,12 +65,7 @@ def field_orders_ingest(spark: SparkSession, root: str, out: str | None = None,
     and logged as a warning, but loaded.
     """
     raw_orders, raw_units = load(spark, root, "field_orders", "field_units")
-    try:
-        written = replace_table(fo.clean_field_orders(raw_orders, loaded_at), job_output(spark, "field_orders", out))
-    except Exception as exc:
-        if "malformed order_date" in str(exc):
-            raise MalformedOrderDates("field orders have a malformed order_date; nothing was loaded") from exc
-        raise
+    written = _write_clean_orders(raw_orders, job_output(spark, "field_orders", out), loaded_at)
     orphans = fo.orphan_orders(written.select("serial_number"), fo.clean_field_units(raw_units)).count()
     if orphans:
         log.warning("%d field orders name a serial that no reported unit has; loading them anyway", orphans)
@@ -118,18 +120,16 @@ def field_etl(spark: SparkSession, root: str, out: str | None = None,
               loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """The whole field load; returns the load audit (units, orders, orphan orders).
 
-    Validation runs before any write, so a refused load replaces no table. The four
+    Order dates are validated while the orders are written, before any other table, so
+    a refused load replaces no table. The four
     summaries are computed from the tables just written, not from the workbooks again,
     and are written side by side.
     """
     base = job_output(spark, "field_etl", out)
     raw_units, raw_orders = load(spark, root, "field_units", "field_orders")
-    validate_order_dates(raw_orders)
-    written = run_concurrently({
-        "units": lambda: replace_table(fo.clean_field_units(raw_units, loaded_at), f"{base}/field_units"),
-        "orders": lambda: replace_table(fo.clean_field_orders(raw_orders, loaded_at), f"{base}/field_orders"),
-    })
-    units, orders = written["units"], written["orders"]
+    # Orders first: a refused load stops here, before the units table is replaced.
+    orders = _write_clean_orders(raw_orders, f"{base}/field_orders", loaded_at)
+    units = replace_table(fo.clean_field_units(raw_units, loaded_at), f"{base}/field_units")
     orphans = fo.orphan_orders(orders, units)
 
     def spend_and_export():

@@ -45,9 +45,11 @@ def test_malformed_order_date_refuses_the_load(spark, tmp_path, out_dir):
     orders.unionByName(broken).write.parquet(f"{root}/field_orders.parquet")
     field.field_etl(spark, src, out=out_dir)
     before = current_version(spark, f"{out_dir}/field_orders")
+    units_before = current_version(spark, f"{out_dir}/field_units")
     with pytest.raises(field.MalformedOrderDates):
         field.field_etl(spark, root, out=out_dir)
     assert current_version(spark, f"{out_dir}/field_orders") == before
+    assert current_version(spark, f"{out_dir}/field_units") == units_before
     with pytest.raises(field.MalformedOrderDates):
         field.field_orders_ingest(spark, root, out=f"{out_dir}/other")
     assert current_version(spark, f"{out_dir}/other") is None
