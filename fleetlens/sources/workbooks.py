@@ -6,13 +6,15 @@ opened as a zip archive and its sheet streamed with an incremental XML parser. A
 cannot be split, so parallelism is per file; many files spread over many tasks.
 
 Supported cell kinds: shared strings, inline strings, formula results (the cached
-value), booleans, numbers and empty or missing cells. Columns are bound by header name
+value), booleans, numbers, date serials (for date and timestamp columns) and empty or
+missing cells. Columns are bound by header name
 (row 1) or, with ``by_position=True``, by position, in which case the sheet ends at the
 last row whose first cell is non-empty. Cells that hold nothing, or empty text, are NULL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -28,6 +30,9 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# Day zero of spreadsheet date serials (serial 1 is 1900-01-01 in the 1900 date system,
+# counting the non-existent 1900-02-29, so later serials line up with this origin).
+_SERIAL_ORIGIN = dt.datetime(1899, 12, 30)
 
 FIELD_UNITS_SHEET_SCHEMA = T.StructType([
     T.StructField("serial_number", T.StringType()),
@@ -117,10 +122,25 @@ def iter_sheet_rows(content: bytes, sheet: str) -> Iterator[list]:
                 elem.clear()
 
 
+def _serial_to_datetime(text: str) -> dt.datetime:
+    return _SERIAL_ORIGIN + dt.timedelta(days=float(text))
+
+
 def _convert(value, dtype: T.DataType):
-    """A raw cell value as a Python value of ``dtype``; empty text is NULL."""
+    """A raw cell value as a Python value of ``dtype``; empty text is NULL.
+
+    Date and timestamp columns accept date serials (numbers) and ISO text.
+    """
     if value is None:
         return None
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        if isinstance(value, tuple):
+            moment = _serial_to_datetime(value[1])
+        elif isinstance(value, str) and value.strip():
+            moment = dt.datetime.fromisoformat(value.strip())
+        else:
+            return None
+        return moment.date() if isinstance(dtype, T.DateType) else moment
     if isinstance(value, tuple):
         text = value[1]
         if isinstance(dtype, T.StringType):

@@ -1,5 +1,6 @@
 """Sources and sinks: CSV round trip, workbook decoding, SQL over tables, inserts."""
 
+import datetime as dt
 import io
 import os
 import zipfile
@@ -85,6 +86,19 @@ def test_positional_mode_stops_at_first_empty_first_cell():
     assert decode_workbook(content, "Units", SCHEMA, by_position=True) == [("SN-1", 3, None, None)]
 
 
+def test_date_serials_and_iso_text_in_date_columns():
+    schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("t", T.TimestampNTZType())])
+    content = _workbook([
+        '<c r="A1" t="inlineStr"><is><t>d</t></is></c><c r="B1" t="inlineStr"><is><t>t</t></is></c>',
+        '<c r="A2"><v>45292</v></c><c r="B2"><v>45292.5</v></c>',
+        '<c r="A3" t="inlineStr"><is><t>2024-02-29</t></is></c><c r="B3" t="inlineStr"><is><t>2024-02-29T06:00:00</t></is></c>',
+    ])
+    assert decode_workbook(content, "Units", schema) == [
+        (dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 12)),
+        (dt.date(2024, 2, 29), dt.datetime(2024, 2, 29, 6)),
+    ]
+
+
 def test_read_workbooks_reads_a_folder_in_parallel(spark, tmp_path):
     header = '<c r="A1" t="inlineStr"><is><t>serial_number</t></is></c><c r="B1" t="inlineStr"><is><t>qty</t></is></c>'
     for i in range(5):
