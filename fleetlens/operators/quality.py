@@ -72,21 +72,27 @@ class RowRule:
     table: str
     column: str
     rule: str          # 'not_null', 'max_length' or 'numeric'
-    broken: Column     # true on a row that breaks the rule
+    condition: str     # SQL expression, true on a row that breaks the rule
+
+    @property
+    def broken(self) -> Column:
+        return F.expr(self.condition)
 
 
 def row_rules(table: str) -> list[RowRule]:
     """The row-level rules of one table, in a fixed order."""
     rules: list[RowRule] = []
     for col in [PRIMARY_KEYS[table]] + NOT_NULL.get(table, []):
-        rules.append(RowRule(table, col, "not_null", F.col(col).isNull()))
+        rules.append(RowRule(table, col, "not_null", f"`{col}` IS NULL"))
     for col, limit in MAX_LENGTH.get(table, {}).items():
         # Spark's char_length counts Unicode code points.
-        rules.append(RowRule(table, col, "max_length", F.char_length(F.col(col)) > F.lit(limit)))
+        rules.append(RowRule(table, col, "max_length", f"char_length(`{col}`) > {limit}"))
     for col, (precision, scale) in NUMERIC.get(table, {}).items():
-        bound = F.lit(10 ** (precision - scale)).cast(f"decimal({precision - scale + 1},0)")
-        rounded = F.abs(F.round(F.col(col).cast("decimal(38,10)"), scale))
-        rules.append(RowRule(table, col, "numeric", rounded >= bound))
+        digits = precision - scale
+        rules.append(RowRule(
+            table, col, "numeric",
+            f"abs(round(CAST(`{col}` AS DECIMAL(38,10)), {scale})) >= CAST({10 ** digits} AS DECIMAL({digits + 1},0))",
+        ))
     return rules
 
 
@@ -95,13 +101,11 @@ def _row_violations(table: str, df: DataFrame, kinds: set[str]) -> DataFrame | N
     if not rules:
         return None
     pk = PRIMARY_KEYS[table]
-    broken = F.filter(
-        F.array(*[F.when(r.broken, F.lit(r.column)) for r in rules]), lambda c: c.isNotNull()
-    )
+    labels = ", ".join(f"CASE WHEN {r.condition} THEN '{r.column}' END" for r in rules)
     return (
-        df.select(F.col(pk).cast("bigint").alias("row_id"), broken.alias("_broken"))
-        .filter(F.size("_broken") > 0)
-        .select(F.lit(table).alias("table_name"), F.explode("_broken").alias("column_name"), "row_id")
+        df.selectExpr(f"CAST(`{pk}` AS BIGINT) AS row_id", f"filter(array({labels}), c -> c IS NOT NULL) AS _broken")
+        .where("size(_broken) > 0")
+        .selectExpr(f"'{table}' AS table_name", "explode(_broken) AS column_name", "row_id")
     )
 
 
@@ -192,19 +196,15 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for table in TABLES:
         rules = row_rules(table)
-        counts = tables[table].agg(
-            *[F.count(F.when(r.broken, 1)).alias(f"_r{i}") for i, r in enumerate(rules)]
+        counts = tables[table].selectExpr(
+            *[f"count(CASE WHEN {r.condition} THEN 1 END) AS _r{i}" for i, r in enumerate(rules)]
         )
-        labels = F.array(*[
-            F.struct(F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
-                     F.col(f"_r{i}").alias("violations"))
+        structs = ", ".join(
+            f"named_struct('table_name', '{table}', 'column_name', '{r.column}', 'rule', '{r.rule}', "
+            f"'violations', _r{i})"
             for i, r in enumerate(rules)
-        ])
-        frames.append(
-            counts.select(F.explode(labels).alias("_r")).select(
-                F.lit(table).alias("table_name"), "_r.column_name", "_r.rule", "_r.violations"
-            )
         )
+        frames.append(counts.selectExpr(f"inline(array({structs}))"))
     for child, col, parent in FOREIGN_KEYS:
         # Count child rows per referenced value first; only distinct values meet the parent.
         refs = (
