@@ -121,13 +121,15 @@ def append_rows(df: DataFrame, path: str) -> None:
         df.write.mode("append").parquet(version)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Export ``df`` as headed UTF-8 CSV as a new version of export ``path``.
 
     Like tables, an export is replaced by writing a new committed version folder, which
     :func:`current_version` finds; the previous export is never deleted. Values keep
-    their surrounding white space and NULL is an empty field. Reports are small
-    summaries, so by default each is written as one file. Returns the version folder.
+    their surrounding white space and NULL is an empty field. The parts are written in
+    parallel, each with its header, in the order of ``df``'s partitions (a sorted frame
+    gives sorted parts). ``single_file`` funnels the export through one task, for small
+    outputs only. Returns the version folder.
     """
     target = _new_version_path(path)
     out = df.coalesce(1) if single_file else df

@@ -14,9 +14,11 @@ from fleetlens.sources.tables import current_version, read_table
 
 
 def _csv_rows(folder):
-    (path,) = glob.glob(os.path.join(folder, "part-*.csv"))
-    with open(path, encoding="utf-8", newline="") as fh:
-        return list(csv.DictReader(fh))
+    rows = []
+    for path in sorted(glob.glob(os.path.join(folder.replace("file:", ""), "part-*.csv"))):
+        with open(path, encoding="utf-8", newline="") as fh:
+            rows += list(csv.DictReader(fh))
+    return rows
 
 
 def test_field_etl_writes_tables_and_reruns_identically(spark, out_dir):
