@@ -149,6 +149,8 @@ def read_daily_spend(spark: SparkSession, table: str) -> DataFrame:
 
 # Fleet status ----------------------------------------------------------------------------
 
+# Batches of one serial larger than this are sorted instead of scanned row by row.
+_SORT_FROM_ROWS = 64
 _STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LATEST_ORDER])
 _DELTA_SCHEMA = T.StructType([T.StructField("status", T.StringType()), T.StructField("delta", T.LongType())])
 
@@ -182,7 +184,11 @@ def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     previous = tuple(state.get) if state.exists else None
     best = previous
     for pdf in batches:
-        for rec in pdf[LATEST_ORDER].itertuples(index=False):
+        rows = pdf[LATEST_ORDER]
+        if len(rows) > _SORT_FROM_ROWS:
+            # A busy serial: sort the batch once (NULLs lowest) and keep only its top report.
+            rows = rows.sort_values(by=LATEST_ORDER, na_position="first", kind="mergesort").tail(1)
+        for rec in rows.itertuples(index=False):
             report = tuple(_text(v) for v in rec)
             if best is None or _rank(report) > _rank(best):
                 best = report
