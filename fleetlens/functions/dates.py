@@ -50,10 +50,10 @@ def parse_date_strict(col: Column | str, what: str = "date", fmt: str | None = N
     return F.coalesce(_parse_stripped(s, fmt), fallback.cast("timestamp_ntz"))
 
 
-def as_date(value: str | dt.date | None) -> Column | None:
-    """A date parameter as a literal column (``None`` passes through)."""
+def as_date(value: str | dt.date | None) -> Column:
+    """A date parameter as a literal column; ``None`` means the session's current date."""
     if value is None:
-        return None
+        return F.current_date()
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

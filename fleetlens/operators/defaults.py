@@ -41,7 +41,7 @@ def declared_defaults(table: str, as_of: str | dt.date | None = None,
 
     Without them the session's current date and local time are used.
     """
-    today = as_date(as_of) if as_of is not None else F.current_date()
+    today = as_date(as_of)
     clock = F.localtimestamp() if now is None else as_timestamp(now)
     defaults = {
         "customers": {"created_at": clock},

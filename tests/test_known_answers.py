@@ -198,6 +198,12 @@ def test_proposal_status_share_rounds_half_up(spark):
     assert got == {"Won": D("6.3"), "Lost": D("93.8")}
 
 
+def test_report_date_defaults_to_today(spark):
+    w = spark.createDataFrame([(1, 1, None, dt.date.today() + dt.timedelta(days=1), None),
+                               (2, 1, None, dt.date.today() - dt.timedelta(days=1), None)], S.WARRANTIES_SCHEMA)
+    assert [r.is_active for r in fl.warranty_status(w, None).collect()] == [True, False]
+
+
 def test_warranty_status_ignores_start(spark):
     w = spark.createDataFrame([(1, 1, dt.date(2030, 1, 1), dt.date(2031, 1, 1), None),
                                (2, 1, dt.date(2020, 1, 1), dt.date(2021, 1, 1), None),
