@@ -122,3 +122,47 @@ def reconcile(units: DataFrame, latest_reports: DataFrame) -> DataFrame:
         )
     )
     return missing.unionByName(differs)
+
+
+def unit_service_history(
+    units: DataFrame, clean_reports: DataFrame, consumable_orders: DataFrame, warranties: DataFrame
+) -> DataFrame:
+    """One timeline per fleet unit: field reports, consumable orders, warranty starts and ends.
+
+    Columns: ``unit_id``, ``event_time`` (timestamp), ``event_type`` (``field_report``,
+    ``consumable_order``, ``warranty_start``, ``warranty_end``) and the event's own facts
+    (``status``, ``source_file``, ``consumable_id``, ``quantity``, ``amount``,
+    ``warranty_id``; NULL where they do not apply). Field reports attach to every unit
+    whose normalised serial matches. Events without a time are left out. Each source is
+    a narrow projection; only the reports are joined, on the serial.
+    """
+    def event(df: DataFrame, unit_id, time, kind: str, status=None, source=None,
+              consumable=None, quantity=None, amount=None, warranty=None) -> DataFrame:
+        def col(c, dtype):
+            return (c if c is not None else F.lit(None)).cast(dtype)
+        return df.select(
+            col(unit_id, "bigint").alias("unit_id"),
+            col(time, "timestamp_ntz").alias("event_time"),
+            F.lit(kind).alias("event_type"),
+            col(status, "string").alias("status"),
+            col(source, "string").alias("source_file"),
+            col(consumable, "bigint").alias("consumable_id"),
+            col(quantity, "bigint").alias("quantity"),
+            col(amount, "decimal(22,2)").alias("amount"),
+            col(warranty, "bigint").alias("warranty_id"),
+        )
+
+    keyed_units = units.select("unit_id", normalize_key("serial_number").alias("_key")).filter(F.col("_key").isNotNull())
+    reports = clean_reports.join(keyed_units, clean_reports["serial_number"] == keyed_units["_key"], "inner")
+    frames = [
+        event(reports, F.col("unit_id"), F.col("received_at"), "field_report",
+              status=F.col("status"), source=F.col("source_file")),
+        event(consumable_orders, F.col("unit_id"), F.col("order_date"), "consumable_order",
+              consumable=F.col("consumable_id"), quantity=F.col("quantity"), amount=F.col("total_cost")),
+        event(warranties, F.col("unit_id"), F.col("start_date"), "warranty_start", warranty=F.col("warranty_id")),
+        event(warranties, F.col("unit_id"), F.col("end_date"), "warranty_end", warranty=F.col("warranty_id")),
+    ]
+    timeline = frames[0]
+    for f in frames[1:]:
+        timeline = timeline.unionByName(f)
+    return timeline.filter(F.col("unit_id").isNotNull() & F.col("event_time").isNotNull())

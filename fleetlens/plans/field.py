@@ -219,3 +219,9 @@ def field_fleet_reconcile(spark: SparkSession, root: str) -> DataFrame:
     (units,) = load(spark, root, "units")
     latest = fo.latest_unit_reports(_clean_units(spark, root))
     return registry.reconcile(units, latest)
+
+
+def unit_service_history(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline per fleet unit of field reports, consumable orders and warranty dates."""
+    units, orders, warranties = load(spark, root, "units", "consumable_orders", "warranties")
+    return registry.unit_service_history(units, _clean_units(spark, root), orders, warranties)
