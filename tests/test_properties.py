@@ -62,3 +62,25 @@ def test_last_cumulative_net_is_savings_minus_cost(spark, values):
     else:
         assert abs(kpi.net_benefit - (kpi.total_savings - kpi.total_cost)) <= 1e-6 * max(1.0, abs(kpi.total_savings))
         assert last.cumulative_net_benefit == kpi.net_benefit
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["Won", "Lost", "Sent"]),
+                          st.one_of(st.none(), st.integers(1, 10 ** 5))), min_size=1, max_size=25),
+       st.integers(1, 4))
+def test_adding_a_unit_leaves_default_revenue_alone(spark, proposals, owner):
+    from fleetlens.operators import fleet as fl
+
+    customers = spark.createDataFrame(
+        [(i, f"c{i}", "Rail" if i % 2 else "Marine", None, None, None, None, None) for i in range(1, 5)],
+        S.CUSTOMERS_SCHEMA)
+    units = spark.createDataFrame([(1, "S1", None, None, "Deployed", 1, None, None)], S.UNITS_SCHEMA)
+    props = spark.createDataFrame(
+        [(i, c, None, status, 1, None if v is None else D(v), None) for i, (c, status, v) in enumerate(proposals)],
+        S.PROPOSALS_SCHEMA)
+    more = units.unionByName(spark.createDataFrame([(2, "S2", None, None, "Demo", owner, None, None)], S.UNITS_SCHEMA))
+
+    def money(df):
+        return {r.industry: (r.total_quoted, r.avg_deal_size) for r in df.collect()}
+
+    assert money(fl.revenue_by_industry(customers, units, props)) == money(fl.revenue_by_industry(customers, more, props))
