@@ -97,7 +97,12 @@ def held_out_auc(features: DataFrame, fraction: float = 0.2, seed: int = 7) -> f
 
 def forecast_open_proposals(proposals: DataFrame, customers: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Win probability of every open proposal, with the expected value of its quote."""
-    features = feature_rows(proposals, customers)
+    from fleetlens.session import checkpoint_dir
+
+    checkpoint_dir(proposals.sparkSession)
+    # Fitting reads the features several times (indexer, regression, scoring); a
+    # checkpoint to the shared folder computes the joins once and cuts the lineage.
+    features = feature_rows(proposals, customers).checkpoint(eager=True)
     model = fit_win_model(features)
     scored = model.transform(features.filter(F.col("status").isin(*OPEN)))
     p = vector_to_array("probability")[1]
