@@ -421,3 +421,18 @@ def test_investment_zero_and_null_inputs(spark):
     assert costs[(2, 1)] is None and costs[(2, 2)] == 0.0
     best = inv.best_scenarios(sc, k=5).collect()
     assert [r.scenario_id for r in best] == [1, 3] and [r.rank for r in best] == [1, 2]
+
+
+def test_numbering_spreads_a_hot_group(spark):
+    from fleetlens.operators.ordering import number_rows
+
+    df = spark.range(0, 30000).select(F.when(F.col("id") < 10000, F.lit(0)).otherwise(F.col("id")).alias("k"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(df, [F.col("k").asc()], start=1, id_col="n")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        hot_last = out.filter("k = 0").agg(F.max("n")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(sizes) < 0.25 * 30000
+    assert hot_last == 10000
