@@ -179,59 +179,75 @@ def customer_fleet_summary(
     """One line per customer: units, deployed units, active warranties, won and open
     quote value and consumable spend.
 
-    Each measure is aggregated on its own table down to one row per unit or customer
-    before any join, so no source row can be counted twice, and the final joins are
-    one-to-one on ``customer_id``.
+    Built from tagged unions and two groupings instead of joins: unit-level facts (the
+    unit's owner and status, its active warranties, its consumable spend) are grouped by
+    ``unit_id``; those rows, the proposals and the customers themselves are then grouped
+    by ``customer_id``. Partial aggregation combines hot units and customers map-side, no
+    source row is counted twice, and customers with nothing get zeros.
     """
     zero = F.lit(0).cast("decimal(22,2)")
-    unit_owner = units.filter(F.col("customer_id").isNotNull()).select("unit_id", "customer_id")
-    per_unit_warranties = (
-        warranties.filter(F.col("end_date") >= as_date(as_of))
-        .groupBy("unit_id").agg(F.count(F.lit(1)).alias("_w"))
-    )
-    per_unit_spend = (
-        consumable_orders.filter(F.col("unit_id").isNotNull())
-        .groupBy("unit_id").agg(F.sum("total_cost").alias("_spend"))
-    )
-    unit_side = (
-        units.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+    no_money = F.lit(None).cast("decimal(22,2)")
+    no_id = F.lit(None).cast("bigint")
+    unit_facts = (
+        units.filter(F.col("unit_id").isNotNull()).select(
+            "unit_id", F.col("customer_id").alias("_owner"), F.lit(1).alias("_unit"),
+            F.when(F.col("status") == F.lit(DEPLOYED), 1).otherwise(0).alias("_deployed"),
+            F.lit(0).alias("_warranties"), no_money.alias("_spend"))
+        .unionByName(
+            warranties.filter(F.col("unit_id").isNotNull() & (F.col("end_date") >= as_date(as_of))).select(
+                "unit_id", no_id.alias("_owner"), F.lit(0).alias("_unit"), F.lit(0).alias("_deployed"),
+                F.lit(1).alias("_warranties"), no_money.alias("_spend")))
+        .unionByName(
+            consumable_orders.filter(F.col("unit_id").isNotNull()).select(
+                "unit_id", no_id.alias("_owner"), F.lit(0).alias("_unit"), F.lit(0).alias("_deployed"),
+                F.lit(0).alias("_warranties"), F.col("total_cost").cast("decimal(22,2)").alias("_spend")))
+        .groupBy("unit_id")
         .agg(
-            F.count(F.lit(1)).alias("units"),
-            F.count(F.when(F.col("status") == F.lit(DEPLOYED), 1)).alias("deployed_units"),
+            F.max("_owner").alias("customer_id"),
+            F.sum("_unit").alias("_units"),
+            F.sum("_deployed").alias("_deployed"),
+            F.sum("_warranties").alias("_warranties"),
+            F.sum("_spend").alias("_spend"),
         )
-    )
-    warranty_side = (
-        per_unit_warranties.join(unit_owner, "unit_id", "inner")
-        .groupBy("customer_id").agg(F.sum("_w").alias("active_warranties"))
-    )
-    spend_side = (
-        per_unit_spend.join(unit_owner, "unit_id", "inner")
-        .groupBy("customer_id").agg(F.sum("_spend").alias("consumable_spend"))
+        # Units hold the owner; warranties and orders of unknown units drop out here.
+        .filter((F.col("_units") > 0) & F.col("customer_id").isNotNull())
     )
     status = F.col("status")
-    quote_side = (
-        proposals.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.sum(F.when(status == F.lit("Won"), F.col("quoted_price"))).alias("won_value"),
-            F.sum(
-                F.when(status.isin("Negotiating", "Sent", "Draft"), F.col("quoted_price"))
-            ).alias("open_value"),
-        )
-    )
-    out = (
-        customers.select("customer_id", "company_name", "industry")
-        .join(unit_side, "customer_id", "left")
-        .join(warranty_side, "customer_id", "left")
-        .join(quote_side, "customer_id", "left")
-        .join(spend_side, "customer_id", "left")
+    price = F.col("quoted_price").cast("decimal(22,2)")
+    customer_rows = [
+        customers.select(
+            "customer_id", "company_name", "industry", F.lit(1).alias("_known"),
+            F.lit(0).alias("_units"), F.lit(0).alias("_deployed"), F.lit(0).alias("_warranties"),
+            no_money.alias("_spend"), no_money.alias("_won"), no_money.alias("_open")),
+        unit_facts.select(
+            "customer_id", F.lit(None).cast("string").alias("company_name"),
+            F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
+            "_units", "_deployed", "_warranties", "_spend", no_money.alias("_won"), no_money.alias("_open")),
+        proposals.filter(F.col("customer_id").isNotNull()).select(
+            "customer_id", F.lit(None).cast("string").alias("company_name"),
+            F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
+            F.lit(0).alias("_units"), F.lit(0).alias("_deployed"), F.lit(0).alias("_warranties"),
+            no_money.alias("_spend"),
+            F.when(status == F.lit("Won"), price).alias("_won"),
+            F.when(status.isin("Negotiating", "Sent", "Draft"), price).alias("_open")),
+    ]
+    combined = customer_rows[0].unionByName(customer_rows[1]).unionByName(customer_rows[2])
+    per_customer = combined.groupBy("customer_id").agg(
+        F.max("_known").alias("_known"),
+        F.max("company_name").alias("company_name"),
+        F.max("industry").alias("industry"),
+        F.sum("_units").alias("units"),
+        F.sum("_deployed").alias("deployed_units"),
+        F.sum("_warranties").alias("active_warranties"),
+        F.sum("_won").alias("won_value"),
+        F.sum("_open").alias("open_value"),
+        F.sum("_spend").alias("consumable_spend"),
     )
-    return out.select(
+    return per_customer.filter(F.col("_known") == 1).select(
         "customer_id", "company_name", "industry",
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("deployed_units", F.lit(0)).cast("bigint").alias("deployed_units"),
-        F.coalesce("active_warranties", F.lit(0)).cast("bigint").alias("active_warranties"),
+        F.col("units").cast("bigint").alias("units"),
+        F.col("deployed_units").cast("bigint").alias("deployed_units"),
+        F.col("active_warranties").cast("bigint").alias("active_warranties"),
         F.coalesce(F.col("won_value").cast("decimal(22,2)"), zero).alias("won_value"),
         F.coalesce(F.col("open_value").cast("decimal(22,2)"), zero).alias("open_value"),
         F.coalesce(F.col("consumable_spend").cast("decimal(22,2)"), zero).alias("consumable_spend"),
