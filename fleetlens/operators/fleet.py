@@ -52,11 +52,36 @@ def reorder_list(consumables: DataFrame) -> DataFrame:
     )
 
 
-def _units_per_customer(units: DataFrame) -> DataFrame:
+def _customer_level(customers: DataFrame, units: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Per customer of ``customers``: industry, units of any status, won quote sum and count.
+
+    Customers, their units and their won proposals are unioned with tags and grouped by
+    ``customer_id`` once; units and proposals of unknown customers drop out.
+    """
+    no_money = F.lit(None).cast("decimal(12,2)")
+    rows = (
+        customers.select("customer_id", "industry", F.lit(1).alias("_known"),
+                         F.lit(0).alias("_u"), no_money.alias("_price"), F.lit(0).alias("_priced"))
+        .unionByName(
+            units.filter(F.col("customer_id").isNotNull()).select(
+                "customer_id", F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
+                F.lit(1).alias("_u"), no_money.alias("_price"), F.lit(0).alias("_priced")))
+        .unionByName(
+            proposals.filter((F.col("status") == F.lit("Won")) & F.col("customer_id").isNotNull()).select(
+                "customer_id", F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
+                F.lit(0).alias("_u"), F.col("quoted_price").alias("_price"),
+                F.when(F.col("quoted_price").isNotNull(), 1).otherwise(0).alias("_priced")))
+    )
     return (
-        units.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("_units"))
+        rows.groupBy("customer_id")
+        .agg(
+            F.max("_known").alias("_known"),
+            F.max("industry").alias("industry"),
+            F.sum("_u").alias("_units"),
+            F.sum("_price").alias("_won_sum"),
+            F.sum("_priced").alias("_won_n"),
+        )
+        .filter(F.col("_known") == 1)
     )
 
 
@@ -66,24 +91,14 @@ def revenue_by_industry(
     """Per customer industry: units placed and won quote value.
 
     Every customer industry appears (NULL is a group). Units of any status count once.
-    By default each won proposal counts once. ``as_written=True`` reproduces the original
+    By default each won proposal counts once. ``as_written=True`` reproduces the legacy
     report's join fan-out, where a won quote repeats once per unit of its customer: each
     customer's won sum and count are weighted by ``greatest(units, 1)``, which equals the
-    fan-out without materialising it.
+    fan-out without materialising it. Two groupings (customer, then industry), no joins.
     """
-    per_cust_units = _units_per_customer(units)
-    won = (
-        proposals.filter((F.col("status") == F.lit("Won")) & F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("quoted_price").alias("_won_sum"), F.count("quoted_price").alias("_won_n"))
-    )
-    joined = (
-        customers.select("customer_id", "industry")
-        .join(per_cust_units, "customer_id", "left")
-        .join(won, "customer_id", "left")
-    )
+    per_customer = _customer_level(customers, units, proposals)
     if as_written:
-        weight = F.greatest(F.coalesce(F.col("_units"), F.lit(0)), F.lit(1))
+        weight = F.greatest(F.col("_units"), F.lit(1))
         quoted = F.col("_won_sum") * weight.cast("decimal(20,0)")
         count = F.col("_won_n") * weight
         total_type = "decimal(32,2)"
@@ -91,8 +106,8 @@ def revenue_by_industry(
         quoted = F.col("_won_sum")
         count = F.col("_won_n")
         total_type = "decimal(22,2)"
-    agg = joined.groupBy("industry").agg(
-        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units_deployed"),
+    agg = per_customer.groupBy("industry").agg(
+        F.sum("_units").cast("bigint").alias("units_deployed"),
         F.sum(quoted).alias("_total"),
         F.sum(count).alias("_n"),
     )
