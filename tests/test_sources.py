@@ -142,3 +142,9 @@ def test_insert_rows_defaults_keys_and_checks(spark, out_dir):
     replace_table(existing, f"{out_dir}/units")
     appended = fleet.insert_into_fleet_table(batch, f"{out_dir}/units", "units")
     assert appended.count() == 2 and read_table(spark, f"{out_dir}/units").count() == 7
+
+
+def test_read_workbooks_on_a_folder_without_workbooks(spark, tmp_path):
+    (tmp_path / "readme.txt").write_text("no workbooks here")
+    df = read_workbooks(spark, str(tmp_path), sheet="Units", schema=SCHEMA)
+    assert df.count() == 0 and df.columns == ["serial_number", "qty", "price", "ok", "source_file"]
