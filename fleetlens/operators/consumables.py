@@ -21,26 +21,38 @@ def industry_consumables_spend(consumable_orders: DataFrame, units: DataFrame, c
 
     Orders without a unit, with a dangling unit, a unit without a matching customer or a
     customer without an industry all land in the NULL group, so the order counts add up
-    to the table's rows.
+    to the table's rows. Built from tagged unions grouped three times (by unit, by
+    customer, by industry) instead of joins; each grouping combines partial sums
+    map-side, so a unit or customer with a large share of the orders stays cheap.
     """
-    per_unit = consumable_orders.groupBy("unit_id").agg(
-        F.count(F.lit(1)).alias("_orders"),
-        F.sum("quantity").alias("_qty"),
-        F.sum("total_cost").alias("_spend"),
+    no_id = F.lit(None).cast("bigint")
+    no_qty = F.lit(None).cast("bigint")
+    no_money = F.lit(None).cast("decimal(22,2)")
+    per_unit = (
+        units.select("unit_id", F.col("customer_id").alias("_owner"), F.lit(0).alias("_orders"),
+                     no_qty.alias("_qty"), no_money.alias("_spend"))
+        .unionByName(consumable_orders.select(
+            "unit_id", no_id.alias("_owner"), F.lit(1).alias("_orders"),
+            F.col("quantity").alias("_qty"), F.col("total_cost").cast("decimal(22,2)").alias("_spend")))
+        .groupBy("unit_id")
+        .agg(F.max("_owner").alias("customer_id"), F.sum("_orders").alias("_orders"),
+             F.sum("_qty").alias("_qty"), F.sum("_spend").alias("_spend"))
+        .filter(F.col("_orders") > 0)
     )
-    owner = (
-        units.select("unit_id", "customer_id")
-        .join(customers.select("customer_id", "industry"), "customer_id", "inner")
-        .select("unit_id", "industry")
+    per_customer = (
+        customers.select("customer_id", "industry", F.lit(0).alias("_orders"),
+                         no_qty.alias("_qty"), no_money.alias("_spend"))
+        .unionByName(per_unit.select("customer_id", F.lit(None).cast("string").alias("industry"),
+                                     "_orders", "_qty", "_spend"))
+        .groupBy("customer_id")
+        .agg(F.max("industry").alias("industry"), F.sum("_orders").alias("_orders"),
+             F.sum("_qty").alias("_qty"), F.sum("_spend").alias("_spend"))
+        .filter(F.col("_orders") > 0)
     )
-    return (
-        per_unit.join(owner, "unit_id", "left")
-        .groupBy("industry")
-        .agg(
-            F.sum("_orders").cast("bigint").alias("orders"),
-            F.sum("_qty").cast("bigint").alias("total_qty"),
-            F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
-        )
+    return per_customer.groupBy("industry").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.sum("_qty").cast("bigint").alias("total_qty"),
+        F.sum("_spend").cast("decimal(22,2)").alias("total_spend"),
     )
 
 
