@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, near_copies, packing, quality, secret_scan
+from fleetlens.llm import mixing, near_copies, packing, passages, quality, secret_scan, vectors
 from fleetlens.llm.common import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -67,3 +67,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that repeat a passage, with the spans removed and the text left."""
+    return passages.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's number of near duplicates and the smallest id it is linked with."""
+    return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest embeddings of every hundredth one."""
+    embeddings = read_table(spark, root, "embeddings")
+    return vectors.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % vectors.QUERY_EVERY == 0))
