@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, near_copies, packing, passages, quality, secret_scan, vectors
+from fleetlens.llm import (
+    language_model,
+    mixing,
+    near_copies,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    secret_scan,
+    vectors,
+)
 from fleetlens.llm.common import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -83,3 +93,19 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The nearest embeddings of every hundredth one."""
     embeddings = read_table(spark, root, "embeddings")
     return vectors.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % vectors.QUERY_EVERY == 0))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts by pattern, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    known = F.filter("entities", lambda e: ~e["added"])
+    of = lambda kind: F.size(F.filter(known, lambda e: e["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(joined_spans(known), 256).alias("base_sha256"), joined_spans(F.col("entities")).alias("spans"),
+    )
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is, learnt from six sevenths of the documents."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
