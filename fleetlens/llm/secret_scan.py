@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import replace_text
 
-# Kind, pattern, the shortest value that counts.
+# Kind, pattern, the shortest value that counts. The last two patterns demand that length
+# themselves, as their matches are whole runs; the many short runs of a text then cost nothing.
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
-    ("access", r"AKIA[A-Z0-9]+", 20),
-    ("hex", r"[0-9a-f]+", 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 20),
+    ("hex", r"[0-9a-f]{24,}", 24),
 )
-# A quick necessary condition for each pattern, to skip most texts after one search.
-_HINTS = {"hex": r"[0-9a-f]{24}"}
 
 RANDOM = "random"
 LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
@@ -58,8 +57,7 @@ def _located(text: Column, pattern: str, kind: str, rank: int) -> Column:
     )
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
     spans = F.aggregate(parts, start, step, lambda acc: acc["spans"])
-    hit = text.rlike(_HINTS.get(kind, pattern))
-    return F.when(hit, spans).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
 def pattern_spans(text: Column) -> Column:
