@@ -243,7 +243,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     "n_tokens": sizes, "frequent": sizes - [len(r) for r in rare],
                     "counts": np.add.reduceat(log_count[ids], starts),
                     "slots": np.add.reduceat(np.concatenate(parts) - known.log_slot[slots], starts),
-                    "rare": [[{"word": w, "n": n} for w, n in Counter(r).items()] for r in rare],
+                    "rare": rare,
                 })
                 at += len(sizes)
             row += at
@@ -251,11 +251,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = scratch_table(docs.mapInPandas(
         score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, frequent long, counts double, slots double, "
-        "rare array<struct<word:binary,n:long>>",
+        "rare array<binary>",
     ))
     rest = (
-        scored.select("row", F.inline("rare")).join(words, "word")
-        .groupBy("row").agg(F.sum("n").alias("seen"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more"))
+        scored.select("row", F.explode("rare").alias("word")).join(words, "word")
+        .groupBy("row").agg(F.count(F.lit(1)).alias("seen"), F.sum(F.log10(F.col("c") + 1)).alias("more"))
     )
     counts = F.col("counts") + F.coalesce("more", F.lit(0.0))
     return scored.join(rest, "row", "left").select(
