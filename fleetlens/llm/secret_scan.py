@@ -92,13 +92,20 @@ def train_markov(samples: DataFrame) -> list[float]:
         .groupBy("random", "pair").agg(F.sum("n").alias("n")).collect()
     )}
     codes = [ord(c) for c in _ALPHABET]
+
+    def model(label: bool) -> dict[int, float]:
+        """Probability of each pair's second character; rare first ones rely on all pairs."""
+        single = {c: 1 + sum(counts.get((label, a * _WIDTH + c), 0) for a in codes) for c in codes}
+        total, found = sum(single.values()), {}
+        for a in codes:
+            row = [counts.get((label, a * _WIDTH + c), 0) for c in codes]
+            found |= {a * _WIDTH + c: (n + single[c] / total) / (sum(row) + 1) for c, n in zip(codes, row)}
+        return found
+
+    likely, ordinary = model(True), model(False)
     ratios = [0.0] * (_WIDTH * _WIDTH)
-    for first in codes:
-        row = {label: [counts.get((label, first * _WIDTH + c), 0) + 1 for c in codes] for label in (True, False)}
-        totals = {label: sum(values) for label, values in row.items()}
-        for i, second in enumerate(codes):
-            likely = (row[True][i] / totals[True] + 1 / len(codes)) / 2
-            ratios[first * _WIDTH + second] = log(likely) - log(row[False][i] / totals[False])
+    for pair, p in ordinary.items():
+        ratios[pair] = log((likely[pair] + 1 / len(codes)) / 2) - log(p)
     return ratios
 
 
