@@ -26,6 +26,7 @@ PATTERNS = (
 
 RANDOM = "random"
 LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+SAMPLE_TOKEN = r"[A-Za-z0-9+/_=-]{12,}"  # ordinary tokens to learn from are more common when shorter
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _WIDTH = 128
 
@@ -82,15 +83,14 @@ def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from ``samples`` (``token``, ``random``).
 
     Known random strings may all be of one make, so half of their model's probability is
-    spread evenly over all characters. Without samples all ratios are 0.
+    spread evenly over all characters, and a tenth of the other's for unusual identifiers. A pair counts once for each other token that has it,
+    so that no unlabelled secret vouches for itself. Without samples all ratios are 0.
     Rows with a null in either column are left out, and so are one-character tokens.
     The driver receives at most one row for each label and pair of characters.
     """
-    tokens = samples.where("random IS NOT NULL AND length(token) > 1").groupBy("token", "random").agg(F.count(F.lit(1)).alias("n"))
-    counts = {(row.random, row.pair): row.n for row in (
-        tokens.select("random", "n", F.explode(_pairs(F.col("token"))).alias("pair"))
-        .groupBy("random", "pair").agg(F.sum("n").alias("n")).collect()
-    )}
+    tokens = samples.where("random IS NOT NULL AND length(token) > 1").select("token", "random").distinct()
+    pairs = tokens.select("random", F.explode(F.array_distinct(_pairs(F.col("token")))).alias("pair"))
+    counts = {(row.random, row.pair): row.n - 1 for row in pairs.groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}
     codes = [ord(c) for c in _ALPHABET]
 
     def model(label: bool) -> dict[int, float]:
@@ -105,17 +105,17 @@ def train_markov(samples: DataFrame) -> list[float]:
     likely, ordinary = model(True), model(False)
     ratios = [0.0] * (_WIDTH * _WIDTH)
     for pair, p in ordinary.items():
-        ratios[pair] = log((likely[pair] + 1 / len(codes)) / 2) - log(p)
+        ratios[pair] = log((likely[pair] + 1 / len(codes)) / 2) - log(0.9 * p + 0.1 / len(codes))
     return ratios
 
 
 def labelled_tokens(docs: DataFrame) -> DataFrame:
     """Samples for ``train_markov`` from all of ``docs``.
 
-    Values that a pattern finds are random strings; other long tokens are ordinary.
+    Values that a pattern finds are random strings; other tokens of some length are ordinary.
     """
     found = docs.select(
-        F.regexp_extract_all("text", F.lit(LONG_TOKEN), F.lit(0)).alias("long"),
+        F.regexp_extract_all("text", F.lit(SAMPLE_TOKEN), F.lit(0)).alias("long"),
         F.transform(pattern_spans(F.col("text")), lambda s: F.regexp_extract(s["value"], "[A-Za-z0-9+/_=-]+$", 0)).alias("secret"),
     ).where("size(long) > 0 OR size(secret) > 0")
     ordinary = F.filter("long", lambda t: ~F.exists("secret", lambda s: F.contains(t, s)))
