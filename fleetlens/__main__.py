@@ -14,6 +14,8 @@ import argparse
 import datetime as dt
 import inspect
 
+from pyspark.sql import SparkSession
+
 from fleetlens.plans import field, fleet, investment, market, sales
 from fleetlens.session import local_session
 from fleetlens.sources.tables import replace_table
@@ -52,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--result")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    parser.add_argument("--cores", type=int, default=8)
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     args = parser.parse_args(argv)
 
     fn = available[args.job]
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {k: _value(v) for k, v in kwargs.items()}
     if args.out:
         kwargs["out"] = args.out
-    spark = local_session(cores=args.cores)
+    spark = local_session(cores=args.cores) if args.cores else SparkSession.builder.appName("fleetlens").getOrCreate()
     df = fn(spark, args.root, **kwargs)
     if args.result:
         replace_table(df, args.result)

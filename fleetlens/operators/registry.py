@@ -133,7 +133,7 @@ def unit_service_history(
     ``consumable_order``, ``warranty_start``, ``warranty_end``) and the event's own facts
     (``status``, ``source_file``, ``consumable_id``, ``quantity``, ``amount``,
     ``warranty_id``; NULL where they do not apply). Field reports attach to every unit
-    whose normalised serial matches. Events without a time are left out. Each source is
+    whose normalised serial matches; blank serials match nothing. Events without a time are left out. Each source is
     a narrow projection; only the reports are joined, on the serial.
     """
     def event(df: DataFrame, unit_id, time, kind: str, status=None, source=None,
@@ -152,7 +152,7 @@ def unit_service_history(
             col(warranty, "bigint").alias("warranty_id"),
         )
 
-    keyed_units = units.select("unit_id", normalize_key("serial_number").alias("_key")).filter(F.col("_key").isNotNull())
+    keyed_units = units.select("unit_id", normalize_key("serial_number").alias("_key")).filter(F.col("_key") != "")
     reports = clean_reports.join(keyed_units, clean_reports["serial_number"] == keyed_units["_key"], "inner")
     frames = [
         event(reports, F.col("unit_id"), F.col("received_at"), "field_report",

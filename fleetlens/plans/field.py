@@ -107,8 +107,9 @@ def deployed_by_industry(spark: SparkSession, root: str) -> DataFrame:
 
 def consumables_spend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Spend per item over all cleaned orders, also exported as headed CSV."""
-    spend = fo.consumables_spend(_clean_orders(spark, root))
-    write_csv(spend, job_output(spark, "consumables_spend_csv", out))
+    export = job_output(spark, "consumables_spend_csv", out)
+    spend = replace_table(fo.consumables_spend(_clean_orders(spark, root)), f"{export}/table")
+    write_csv(spend, export)
     return spend
 
 

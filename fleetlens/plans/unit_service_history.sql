@@ -19,7 +19,7 @@ events AS (
     SELECT k.unit_id, r.received_at AS event_time, 'field_report' AS event_type, r.status,
         r.source_file, CAST(NULL AS BIGINT) AS consumable_id, CAST(NULL AS BIGINT) AS quantity,
         CAST(NULL AS DECIMAL(22,2)) AS amount, CAST(NULL AS BIGINT) AS warranty_id
-    FROM clean_units r JOIN keyed_units k ON r.serial_number = k.k
+    FROM clean_units r JOIN keyed_units k ON r.serial_number = k.k AND k.k <> ''
     UNION ALL
     SELECT unit_id, CAST(order_date AS TIMESTAMP), 'consumable_order', NULL, NULL, consumable_id, quantity,
         CAST(total_cost AS DECIMAL(22,2)), NULL

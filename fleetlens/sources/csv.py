@@ -16,10 +16,11 @@ FIELD_ORDERS_CSV_SCHEMA = T.StructType([
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS_CSV_SCHEMA,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, null_values: tuple[str, ...] = ()) -> DataFrame:
     """Read every CSV file under ``path`` (header row, ``schema`` applied, no inference).
 
-    Values keep their surrounding white space; empty fields, quoted or not, are NULL.
+    Values keep their surrounding white space; empty fields, quoted or not, are NULL,
+    and so are text fields equal to one of ``null_values``.
     Files are split across tasks unless ``multi_line`` is set for values that span lines.
     """
     df = (
@@ -34,6 +35,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS
         .csv(path)
     )
     return df.select(*[
-        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        F.when(~F.col(f.name).isin("", *null_values), F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])

@@ -3,7 +3,7 @@
 Input tables are single Parquet datasets named ``<root>/<name>.parquet``.
 
 Output tables written by the jobs are *versioned folders*: every full replace writes a new
-``v-<millis>-<id>`` sub-folder, and a version counts only once Spark's job commit has
+``v-<number>-<id>`` sub-folder, numbered one above the newest, and a version counts only once Spark's job commit has
 written its ``_SUCCESS`` marker. Readers take the newest committed version, so a replace is
 atomic for readers, a failed write leaves the previous table in place, and a table can be
 rebuilt from its own current contents. Old versions are kept; retention is left to the
@@ -12,7 +12,6 @@ operator. Appends add files to the current version and assume a single writer.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,31 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
-# With ``spread``, inputs smaller than this are read as they are.
-SPREAD_MIN_BYTES = 1024 * 1024
-
-
-def read_input(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Read input table ``name`` from folder ``root``.
-
-    ``spread`` is for inputs that feed heavy per-row work (text cleaning, parsing). A
-    table stored as a few unsplittable pieces (one Parquet row group, say) would leave
-    that work on one or two tasks; when the scan yields fewer partitions than the
-    cluster's parallelism and the table is larger than ``SPREAD_MIN_BYTES``, its rows
-    are spread round-robin over that many partitions. Tables already split into enough
-    pieces, as large tables are, are left alone.
-    """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if not spread:
-        return df
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    fs, jpath, _ = _fs(spark, path)
-    if fs.getContentSummary(jpath).getLength() < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(parallelism)
+def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read input table ``name`` from folder ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,8 +62,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def _new_version_path(path: str) -> str:
-    return f"{path.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _new_version_path(spark: SparkSession, path: str) -> str:
+    """A folder that sorts after every committed version, whatever the machine's clock says."""
+    versions = _committed_versions(spark, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    return f"{path.rstrip('/')}/v-{number:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -96,7 +76,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     committed, so a rerun never duplicates rows and a failed run replaces nothing (the
     uncommitted folder it started is removed).
     """
-    target = _new_version_path(path)
+    target = _new_version_path(df.sparkSession, path)
     try:
         df.write.mode("errorifexists").parquet(target)
     except Exception:
@@ -116,7 +96,7 @@ def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the current version of table ``path`` (creating it if absent)."""
     version = current_version(df.sparkSession, path)
     if version is None:
-        df.write.mode("errorifexists").parquet(_new_version_path(path))
+        df.write.mode("errorifexists").parquet(_new_version_path(df.sparkSession, path))
     else:
         df.write.mode("append").parquet(version)
 
@@ -131,7 +111,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     gives sorted parts). ``single_file`` funnels the export through one task, for small
     outputs only. Returns the version folder.
     """
-    target = _new_version_path(path)
+    target = _new_version_path(df.sparkSession, path)
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("errorifexists")

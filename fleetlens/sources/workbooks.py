@@ -53,8 +53,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(element) -> str:
-    """Concatenated text of all ``<t>`` descendants (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+    """Text of an element's plain or rich-text runs, without phonetic guides."""
+    runs = [child for child in element if child.tag in (f"{_MAIN}t", f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.iter(f"{_MAIN}t"))
 
 
 def _sheet_path(archive: zipfile.ZipFile, sheet: str) -> str | None:
@@ -149,7 +150,7 @@ def _convert(value, dtype: T.DataType):
         if isinstance(dtype, T.DecimalType):
             return Decimal(text).quantize(Decimal(1).scaleb(-dtype.scale))
         if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-            return int(float(text))
+            return int(Decimal(text))
         if isinstance(dtype, T.BooleanType):
             return float(text) != 0
         return float(text)
@@ -166,8 +167,9 @@ def _convert(value, dtype: T.DataType):
     return value
 
 
-def decode_workbook(content: bytes, sheet: str, schema: T.StructType, by_position: bool = False) -> list[tuple]:
-    """Typed rows of one workbook's ``sheet`` (header in row 1)."""
+def decode_workbook(content: bytes, sheet: str, schema: T.StructType, by_position: bool = False,
+                    null_values: tuple[str, ...] = ()) -> list[tuple]:
+    """Typed rows of one workbook's ``sheet`` (header in row 1); ``null_values`` are NULL texts."""
     rows = iter_sheet_rows(content, sheet)
     header = next(rows, None)
     if header is None:
@@ -181,10 +183,8 @@ def decode_workbook(content: bytes, sheet: str, schema: T.StructType, by_positio
     for raw in rows:
         if by_position and (not raw or raw[0] in (None, "")):
             break
-        if not any(v not in (None, "") for v in raw):
-            continue
         out.append(tuple(
-            _convert(raw[p] if p is not None and p < len(raw) else None, f.dataType)
+            _convert(raw[p] if p is not None and p < len(raw) and raw[p] not in null_values else None, f.dataType)
             for p, f in zip(positions, schema.fields)
         ))
     return out
@@ -197,10 +197,12 @@ def read_workbooks(
     schema: T.StructType = FIELD_UNITS_SHEET_SCHEMA,
     by_position: bool = False,
     path_column: str = "source_file",
+    null_values: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read sheet ``sheet`` of every ``.xlsx`` under ``path`` into rows of ``schema``.
 
-    Adds ``path_column`` with the workbook's path. Files decode in parallel on the
+    Adds ``path_column`` with the workbook's path. Cells with one of the texts in
+    ``null_values`` (``NA``, say) are NULL like empty ones. Files decode in parallel on the
     executors; only file contents travel, and each task holds one workbook at a time.
     """
     import fleetlens
@@ -220,9 +222,9 @@ def read_workbooks(
         columns = [f.name for f in out_schema.fields]
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                rows = decode_workbook(bytes(content), sheet, schema, by_position)
+                rows = decode_workbook(bytes(content), sheet, schema, by_position, null_values)
                 if rows:
-                    frame = pd.DataFrame([r + (file_path,) for r in rows], columns=columns)
-                    yield frame.astype(object).where(frame.notna(), None)
+                    frame = pd.DataFrame([r + (file_path,) for r in rows], columns=columns, dtype=object)
+                    yield frame
 
     return files.mapInPandas(decode, out_schema)

@@ -1,27 +1,20 @@
 """Structured Streaming jobs over field workbooks arriving in a landing folder.
 
 The landing folder receives one file per workbook sheet (already converted to Parquet
-with the raw field columns). Files are taken in arrival order; the orders load takes one
-file per micro-batch, so each file is committed or rejected as a whole. The summaries do
-not depend on how files are grouped, so they take several files per batch. Every job
-keeps its progress in a checkpoint folder and resumes from it after a stop, without
+with the raw field columns). Files are taken in arrival order, many per micro-batch, however
+old they are. Every job keeps its progress in a checkpoint folder and resumes from it after a stop, without
 loss or double counting.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetlens.operators.field import LATEST_ORDER, clean_field_orders, clean_field_units
-from fleetlens.sources.tables import current_version, read_table, replace_table
+from fleetlens.operators.field import clean_field_orders, clean_field_units, latest_unit_reports
+from fleetlens.sources.tables import read_table, replace_table
 
 RAW_ORDERS_SCHEMA = T.StructType([
     T.StructField("serial_number", T.StringType()),
@@ -45,17 +38,20 @@ RAW_UNITS_SCHEMA = T.StructType([
 ])
 
 
-def _landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_file_age: str | None,
-                    files_per_batch: int = 1) -> DataFrame:
-    reader = (
+# Spark by default skips files a week older than the newest one; late workbooks must load too.
+ANY_AGE = "100000d"
+
+
+def _landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_file_age: str,
+                    files_per_batch: int) -> DataFrame:
+    return (
         spark.readStream.format("parquet")
         .schema(schema)
         .option("maxFilesPerTrigger", int(files_per_batch))
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
+        .load(landing)
     )
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.load(landing)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -71,8 +67,8 @@ def load_orders_stream(
     checkpoint: str,
     available_now: bool = True,
     wait: bool = True,
-    max_file_age: str | None = None,
-    files_per_batch: int = 1,
+    max_file_age: str = ANY_AGE,
+    files_per_batch: int = 100,
 ) -> StreamingQuery:
     """Clean each arriving order file and append it to the cleaned orders table ``table``.
 
@@ -81,8 +77,8 @@ def load_orders_stream(
     committed batches only. A file with a malformed non-blank order date fails its batch,
     which stops the stream before any row of that file is committed. ``loaded_at`` is the
     batch's load time. ``available_now`` processes what has landed and stops; otherwise
-    the stream keeps running. With ``files_per_batch`` above 1, files are committed in
-    groups, and a malformed file holds back the other files of its group as well.
+    the stream keeps running. Files are committed in groups of ``files_per_batch``, and a
+    malformed file holds back the other files of its group; 1 keeps them apart.
     """
     raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age, files_per_batch)
     clean = clean_field_orders(raw, loaded_at=F.current_timestamp().cast("timestamp_ntz"), strict=True)
@@ -103,7 +99,7 @@ def daily_spend_stream(
     lateness_days: int = 30,
     available_now: bool = True,
     wait: bool = True,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
     files_per_batch: int = 16,
 ) -> StreamingQuery:
     """Keep daily consumable spend up to date from arriving order files.
@@ -149,60 +145,6 @@ def read_daily_spend(spark: SparkSession, table: str) -> DataFrame:
 
 # Fleet status ----------------------------------------------------------------------------
 
-# Batches of one serial larger than this are sorted instead of scanned row by row.
-_SORT_FROM_ROWS = 64
-_STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LATEST_ORDER])
-_DELTA_SCHEMA = T.StructType([T.StructField("status", T.StringType()), T.StructField("delta", T.LongType())])
-
-
-def _text(value) -> str | None:
-    """A report field as text whose order matches the field's own order."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(value).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return str(value)
-
-
-def _rank(report: tuple) -> tuple:
-    """Sort key of a report: NULL lowest in every field, decimals compared as numbers."""
-    from decimal import Decimal
-
-    key = []
-    for name, value in zip(LATEST_ORDER, report):
-        if value is None:
-            key.append((0,))
-        elif name == "unit_price_usd":
-            key.append((1, Decimal(value)))
-        else:
-            key.append((1, value))
-    return tuple(key)
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per serial: keep the latest report and emit status moves as -1 / +1 deltas."""
-    previous = tuple(state.get) if state.exists else None
-    best = previous
-    for pdf in batches:
-        rows = pdf[LATEST_ORDER]
-        if len(rows) > _SORT_FROM_ROWS:
-            # A busy serial: sort the batch once (NULLs lowest) and keep only its top report.
-            rows = rows.sort_values(by=LATEST_ORDER, na_position="first", kind="mergesort").tail(1)
-        for rec in rows.itertuples(index=False):
-            report = tuple(_text(v) for v in rec)
-            if best is None or _rank(report) > _rank(best):
-                best = report
-    if best == previous:
-        return
-    state.update(best)
-    status_at = LATEST_ORDER.index("status")
-    rows = []
-    if previous is not None:
-        rows.append((previous[status_at], -1))
-    rows.append((best[status_at], 1))
-    yield pd.DataFrame(rows, columns=["status", "delta"])
-
-
 def fleet_status_stream(
     spark: SparkSession,
     landing: str,
@@ -210,49 +152,26 @@ def fleet_status_stream(
     checkpoint: str,
     available_now: bool = True,
     wait: bool = True,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
     files_per_batch: int = 16,
 ) -> StreamingQuery:
     """Live count of units per status, each serial counted once at its latest report.
 
-    Reports are cleaned as in the batch load. The latest report per serial is kept in
-    Spark's state store, partitioned by serial; when a serial's latest status changes
-    the state emits -1 for the old status and +1 for the new one. Each micro-batch adds
-    its deltas to a small totals table (one row per status) written as a new version
-    tagged with the batch id; a batch replayed after a restart finds its id already
-    applied and is skipped, so nothing is counted twice.
+    Reports are cleaned as in the batch load, and the same aggregation keeps the latest one
+    per serial as streaming state. Each micro-batch counts the serials by status and writes
+    the totals as a new version of ``table``; a batch replayed after a restart writes the
+    same totals again.
     """
-    import fleetlens
-    from fleetlens.session import ship_package
-
-    ship_package(spark, fleetlens)
     raw = _landing_stream(spark, landing, RAW_UNITS_SCHEMA, max_file_age, files_per_batch)
-    reports = clean_field_units(raw).filter(F.col("serial_number").isNotNull())
-    deltas = reports.groupBy("serial_number").applyInPandasWithState(
-        _track_latest, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    latest = latest_unit_reports(clean_field_units(raw))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        schema = "status string, units bigint, batch_id bigint"
-        version = current_version(session, table)
-        current = session.read.parquet(version) if version else session.createDataFrame([], schema)
-        applied = current.agg(F.max("batch_id")).first()[0]
-        if applied is not None and applied >= batch_id:
-            return
-        moves = batch.groupBy("status").agg(F.sum("delta").alias("units"))
-        totals = (
-            current.select("status", "units").unionByName(moves)
-            .groupBy("status").agg(F.sum("units").cast("bigint").alias("units"))
-            .filter(F.col("units") != 0)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        replace_table(totals.coalesce(1), table)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch.groupBy("status").agg(F.count(F.lit(1)).alias("units")), table)
 
     query = (
-        deltas.writeStream.outputMode("append")
+        latest.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(publish)
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
     return _run(query.start(), wait and available_now)

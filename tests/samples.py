@@ -22,13 +22,13 @@ RECEIVED = dt.datetime(2024, 10, 1, 9, 0, 0)
 
 
 def field_units_rows():
-    f = "/landing/u1.xlsx"
+    f = "/landing/north.xlsx"
     return [
-        ("SN-0001", "v2.1", "Alpha Air", "Aerospace", "Deployed", "2024-03-01", D("350000.00"), f, RECEIVED),
-        ("SN-0002", "v2.1", "Bravo Def", "Defense", "Deployed", "2024-04-15", D("350000.00"), f, RECEIVED),
-        ("SN-0003", "v2.2", "Charlie Wind", "Windpower", "Demo", "2024-06-01", D("0.00"), f, RECEIVED),
-        ("SN-0004", "v2.2", "Delta Marine", "Marine", "Deployed", "2024-08-20", D("350000.00"), f, RECEIVED),
-        ("SN-0005", "v2.3", None, None, "In Stock", None, D("350000.00"), f, RECEIVED),
+        ("SN-0004", "m7", "Harbor Nine", "Rail", "Deployed", "2023-02-11", D("120000.00"), f, RECEIVED),
+        ("SN-0001", "m4", "Kestrel", "Aerospace", "Deployed", "2023-11-05", D("90000.50"), f, RECEIVED),
+        ("SN-0005", "m4", None, None, "Returned", None, D("70000.00"), f, RECEIVED),
+        ("SN-0003", "m7", "Kestrel", "Aerospace", "Deployed", "2024-01-19", D("80000.00"), f, RECEIVED),
+        ("SN-0002", "m9", "Ostrel", "Energy", "Demo", "2022-12-30", D("10.00"), f, RECEIVED),
     ]
 
 
@@ -83,39 +83,32 @@ def customers_rows():
 
 def units_rows():
     return [
-        (1, "SN-0001", "v2.1", D0(2024, 1, 10), "Deployed", 1, D0(2024, 3, 1), None),
-        (2, "SN-0002", "v2.1", D0(2024, 2, 10), "Deployed", 2, D0(2024, 4, 15), None),
-        (3, "SN-0003", "v2.2", D0(2024, 3, 10), "Demo", 3, D0(2024, 6, 1), None),
-        (4, "SN-0004", "v2.2", D0(2024, 4, 10), "Deployed", 4, D0(2024, 8, 20), None),
-        (5, "SN-0005", "v2.3", D0(2024, 5, 10), "In Stock", None, None, None),
+        (1, "SN-0001", "m4", D0(2022, 12, 1), "Deployed", 1, D0(2023, 2, 27), "ceiling mount"),
+        (2, "SN-0002", "m9", None, "Deployed", 2, D0(2024, 12, 15), None),
+        (3, "SN-0003", "m4", D0(2020, 5, 5), "Under Repair", 3, None, None),
+        (4, "SN-0004", "m7", D0(2021, 6, 1), "Deployed", 4, D0(2021, 7, 1), None),
+        (5, "SN-0005", "m9", D0(2025, 1, 2), "In Stock", None, None, None),
     ]
 
 
 def consumables_rows():
     return [
-        (1, "disc-80", "SKU-1", D("2.50"), 500, 100),
-        (2, "disc-120", "SKU-2", D("2.75"), 400, 100),
-        (3, "disc-220", "SKU-3", D("3.00"), 300, 80),
-        (4, "pad", "SKU-4", D("18.00"), 50, 10),
-        (5, "filter", "SKU-5", D("45.00"), 30, 5),
+        (1, "sanding belt", "C-11", D("7.20"), 90, 12),
+        (2, "dust bag", "C-12", D("1.15"), 75, 20),
+        (3, "hose", "C-13", D("64.00"), 8, 3),
+        (4, "nozzle", "C-14", D("12.40"), 41, 15),
     ]
 
 
-def _value(units: int) -> D:
-    return D(350000 * units)
-
-
 def deals_rows():
-    d = D0(2024, 5, 1)
-    v = _value
+    d = D0(2023, 9, 14)
     return [
-        ("Alpha Air", "Aerospace", "Won", 2, v(2), "rep-a", d),
-        ("Bravo Def", "Defense", "Negotiating", 1, v(1), "rep-b", d),
-        ("Charlie Wind", "Windpower", "Sent", 1, v(1), "rep-a", d),
-        ("Delta Marine", "Marine", "Won", 1, v(1), "rep-c", d),
-        ("Echo Air", "Aerospace", "Draft", 3, v(3), "rep-b", d),
-        ("Alpha Air", "Aerospace", "Lost", 2, v(2), "rep-a", d),
-        ("Bravo Def", "Defense", "Negotiating", 4, v(4), "rep-c", d),
+        ("Ostrel", "Marine", "Sent", 4, D("100.00"), "rep-x", d),
+        ("Kestrel", "Aerospace", "Won", 1, D("300.00"), "rep-y", d),
+        ("Ostrel", "Marine", "Won", 2, D("500.00"), "rep-y", D0(2023, 10, 1)),
+        ("Harbor Nine", "Windpower", "Lost", 5, D("200.00"), "rep-x", d),
+        ("Kestrel", "Aerospace", "Negotiating", 3, D("100.00"), "rep-x", None),
+        ("Kestrel", "Aerospace", "Sent", 1, D("50.00"), "rep-z", D0(2023, 10, 30)),
     ]
 
 

@@ -51,10 +51,10 @@ def rows(df):
 def test_field_summaries(field_units, field_orders):
     units = fo.clean_field_units(field_units)
     orders = fo.clean_field_orders(field_orders)
-    assert rows(fo.units_by_status(units)) == [("Deployed", 3), ("Demo", 1), ("In Stock", 1)]
+    assert rows(fo.units_by_status(units)) == [("Deployed", 3), ("Demo", 1), ("Returned", 1)]
     assert sorted(rows(fo.deployed_by_industry(units))) == [
-        ("Aerospace", 1, D("350000.00")), ("Defense", 1, D("350000.00")), ("Marine", 1, D("350000.00"))]
-    assert rows(fo.revenue_summary(units)) == [(5, D("1050000.00"), D("1400000.00"))]
+        ("Aerospace", 2, D("170000.50")), ("Rail", 1, D("120000.00"))]
+    assert rows(fo.revenue_summary(units)) == [(5, D("290000.50"), D("360010.50"))]
     spend = {r[0]: (r[1], r[2]) for r in rows(fo.consumables_spend(orders))}
     assert spend == {"disc-80": (200, D("500.00")), "pad": (5, D("90.00")), "disc-120": (150, D("412.50")),
                      "filter": (3, D("135.00")), "disc-220": (100, D("300.00"))}
@@ -156,7 +156,7 @@ def test_late_orders_and_audit(spark, field_units):
 
 def test_deployed_units_ages(fleet):
     got = rows(fl.deployed_units(fleet["units"], fleet["customers"], AS_OF))
-    assert [(r[0], r[6], r[7], r[8]) for r in got] == [(1, 1, 0, 0), (2, 0, 10, 16), (4, 0, 6, 12)]
+    assert [(r[0], r[6], r[7], r[8]) for r in got] == [(4, 3, 8, 0), (1, 2, 0, 2), (2, 0, 2, 17)]
 
 
 def test_revenue_by_industry_counts_quotes_once(spark, fleet):
@@ -257,7 +257,7 @@ def test_stock_cover_and_renewals(spark, fleet):
                                (4, 1, 2, 10, AS_OF, None, D("1.00"))], S.ORDERS_SCHEMA)
     cover = {r.consumable_id: r for r in co.consumable_stock_cover(fleet["consumables"], o, AS_OF).collect()}
     assert cover[1].monthly_demand == pytest.approx(120 / (365 / 30.4375))
-    assert cover[1].months_of_stock == pytest.approx(500 / cover[1].monthly_demand)
+    assert cover[1].months_of_stock == pytest.approx(90 / cover[1].monthly_demand)
     assert cover[1].reorder_now is False
     assert cover[2].monthly_demand == 0.0 and cover[2].months_of_stock is None
     assert cover[4].months_of_stock is None and cover[4].reorder_now is False
@@ -342,16 +342,16 @@ def test_status_and_industry_pipeline(spark):
     status = [(r.status, r.deals, r.units_quoted, int(r.total_value), r.avg_deal_size,
                round(r.running_share, 6), round(r.deal_share, 6)) for r in sa.pipeline_by_status(deals).collect()]
     assert status == [
-        ("Won", 2, 3, 1050000, 525000.0, 1.0, round(2 / 7, 6)),
-        ("Negotiating", 2, 5, 1750000, 875000.0, 0.5, round(2 / 7, 6)),
-        ("Sent", 1, 1, 350000, 350000.0, 0.2, round(1 / 7, 6)),
-        ("Draft", 1, 3, 1050000, 1050000.0, round(1 / 6, 6), round(1 / 7, 6)),
-        ("Lost", 1, 2, 700000, 700000.0, round(1 / 7, 6), round(1 / 7, 6)),
+        ("Won", 2, 3, 800, 400.0, 1.0, round(2 / 6, 6)),
+        ("Negotiating", 1, 3, 100, 100.0, round(1 / 3, 6), round(1 / 6, 6)),
+        ("Sent", 2, 5, 150, 75.0, round(2 / 5, 6), round(2 / 6, 6)),
+        ("Draft", 0, 0, 0, 0.0, 0.0, 0.0),
+        ("Lost", 1, 5, 200, 200.0, round(1 / 6, 6), round(1 / 6, 6)),
     ]
     industry = [(r.industry, r.deals, r.units_quoted, int(r.total_value), int(r.won_value), round(r.win_rate, 6))
                 for r in sa.pipeline_by_industry(deals).collect()]
-    assert industry == [("Aerospace", 3, 7, 2450000, 700000, round(2 / 7, 6)), ("Defense", 2, 5, 1750000, 0, 0.0),
-                        ("Marine", 1, 1, 350000, 350000, 1.0), ("Windpower", 1, 1, 350000, 0, 0.0)]
+    assert industry == [("Aerospace", 3, 5, 450, 300, round(2 / 3, 6)), ("Defense", 0, 0, 0, 0, 0.0),
+                        ("Marine", 2, 6, 600, 500, round(5 / 6, 6)), ("Windpower", 1, 5, 200, 0, 0.0)]
     report = sa.sales_report(deals)
     assert report.count() == 9 and report.filter("report = 'industry'").first().avg_deal_size is None
 
@@ -436,3 +436,37 @@ def test_numbering_spreads_a_hot_group(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(sizes) < 0.25 * 30000
     assert hot_last == 10000
+
+
+# Worked out by hand -----------------------------------------------------------------------
+
+def test_win_share_by_industry(spark):
+    customers = spark.createDataFrame([(1, "A", "Rail", None, None, None, None, None), (2, "B", "Rail", None, None, None, None, None),
+                                       (3, "C", "Energy", None, None, None, None, None)], S.CUSTOMERS_SCHEMA)
+    proposals = spark.createDataFrame([
+        (1, 1, None, "Won", 2, D("30.00"), None), (2, 2, None, "Lost", 1, D("70.00"), None),
+        (3, 2, None, "Won", None, D("20.00"), None), (4, 3, None, "Sent", 4, D("10.00"), None)], S.PROPOSALS_SCHEMA)
+    got = {r.industry: (r.deals, r.units_quoted, r.total_value, r.won_value, r.win_rate)
+           for r in sa.win_share_by_industry(proposals, customers).collect()}
+    assert got["Rail"] == (3, 3, D("120.00"), D("50.00"), pytest.approx(5 / 12))
+    assert got["Energy"] == (1, 4, D("10.00"), D("0.00"), 0.0)
+
+
+def test_monthly_demand_and_market_size(spark):
+    o = spark.createDataFrame([(1, 1, 7, 10, dt.date(2024, 1, 5), None, D("2.00")), (2, 1, 7, -4, dt.date(2024, 1, 31), None, D("3.50")),
+                               (3, 1, 7, 1, dt.date(2024, 2, 1), None, None), (4, 1, None, 9, dt.date(2024, 2, 1), None, D("1.00"))], S.ORDERS_SCHEMA)
+    got = {(r[0], str(r[1])[:10]): tuple(r)[2:] for r in co.consumable_monthly_demand(o).collect()}
+    assert got == {(7, "2024-01-01"): (2, 6, D("5.50")), (7, "2024-02-01"): (1, 1, None)}
+    segments = spark.createDataFrame([("p", 100.0, 10.0, 1.0, "", 1.0), ("q", 50.0, 0.0, 1.0, "", 1.0)], S.SEGMENTS_SCHEMA)
+    sizes = {r.year: (r.segments, r.total_size) for r in mk.market_size_by_year(segments, 2023, 2).collect()}
+    assert {size for _, size in sizes.values()} >= {160.0, 171.0}
+
+
+def test_service_history_matches_no_blank_serials(spark):
+    units = spark.createDataFrame([(i, s, None, None, None, None, None, None) for i, s in ((1, "SN-1"), (2, ""), (3, "  "), (4, None))], S.UNITS_SCHEMA)
+    reports = fo.clean_field_units(spark.createDataFrame(
+        [(s, None, None, None, "Demo", None, None, "/f", S.RECEIVED) for s in (" sn-1", "", " ", None)], S.FIELD_UNITS_SCHEMA))
+    none = spark.createDataFrame([], S.ORDERS_SCHEMA), spark.createDataFrame([], S.WARRANTIES_SCHEMA)
+    got = registry.unit_service_history(
+        units=units, clean_reports=reports, consumable_orders=none[0], warranties=none[1]).collect()
+    assert [(r.unit_id, r.event_type) for r in got] == [(1, "field_report")]

@@ -72,7 +72,7 @@ def test_decode_binds_by_header_and_handles_cell_kinds():
     ], shared=["<t>price</t>", "<t>serial_number</t>", "<t>qty</t>", "<t>ok</t>",
                "<r><t>SN</t></r><r><t>-1</t></r>"])
     rows = decode_workbook(content, "Units", SCHEMA)
-    assert rows == [("SN-1", 2, D("350000.50"), True), (" sn-2 ", None, None, False)]
+    assert rows == [("SN-1", 2, D("350000.50"), True), (None, None, None, None), (" sn-2 ", None, None, False)]
     assert decode_workbook(content, "Missing", SCHEMA) == []
 
 
@@ -112,10 +112,28 @@ def test_read_workbooks_reads_a_folder_in_parallel(spark, tmp_path):
     assert got == [(f"SN-{i}", i, f"w{i}.xlsx") for i in range(5)]
 
 
+def test_workbook_cells_keep_their_value(spark, tmp_path):
+    text = lambda ref, t: f'<c r="{ref}" t="inlineStr"><is>{t}</is></c>'
+    (tmp_path / "w.xlsx").write_bytes(_workbook([
+        text("A1", "<t>serial_number</t>") + text("B1", "<t>qty</t>"),
+        text("A2", "<r><t>AB</t></r><r><t>C</t></r><rPh sb=\"0\" eb=\"1\"><t>kana</t></rPh>") + '<c r="B2"><v>9007199254740993</v></c>',
+        text("A3", "<t>NA</t>"),
+    ]))
+    read = lambda **options: [tuple(r)[:2] for r in read_workbooks(spark, str(tmp_path), schema=SCHEMA, **options).collect()]
+    assert read() == [("ABC", 9007199254740993), ("NA", None)]
+    assert read(null_values=("NA",)) == [("ABC", 9007199254740993), (None, None)]
+
+
+def test_csv_null_values(spark, tmp_path):
+    (tmp_path / "o.csv").write_text("serial_number,item_name,quantity,order_date,unit_price\nNA,pad,1,,2.50\n")
+    assert tuple(read_csv(spark, str(tmp_path)).first())[:4] == ("NA", "pad", 1, None)
+    assert read_csv(spark, str(tmp_path), null_values=("NA", "null")).first().serial_number is None
+
+
 def test_query_tables(spark):
     deals = spark.createDataFrame(S.deals_rows(), S.DEALS_SCHEMA)
     out = query_tables(spark, {"deals": deals}, "SELECT status, count(*) AS n FROM deals GROUP BY status")
-    assert {r.status: r.n for r in out.collect()}["Negotiating"] == 2
+    assert {r.status: r.n for r in out.collect()}["Won"] == 2
 
 
 def test_replace_table_versions_and_never_deletes(spark, out_dir):
