@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +38,15 @@ def small_side(df: DataFrame, max_rows: int = 50_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only, whatever the locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def hash_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """At most ``rows`` rows, picked by a hash of ``columns``; all of a table that small.
+
+    Unlike sorting by the hash, this never gathers ``rows`` rows from every partition.
+    """
+    total, steps = df.count(), 1_000_000_000
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(*columns), F.lit(steps)) < int(0.95 * steps * rows / total)).limit(rows)
 
 
 def replace_text(docs: DataFrame, text: Column) -> DataFrame:

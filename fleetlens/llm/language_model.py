@@ -68,6 +68,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(words: DataFrame, most: int) -> list:
+    """At most ``most`` rows of ``words``, the most frequent first.
+
+    Words are taken by bands of counts, as long as a whole band still fits, so that the
+    driver never receives more rows than it keeps.
+    """
+    band = F.floor(8 * F.log2("c"))
+    lowest = None
+    for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        lowest = row["band"]
+    found = words.where(band >= lowest).collect() if lowest is not None else []
+    return sorted(found, key=lambda row: (-row["c"], bytes(row["word"])))
+
+
 class Vocabulary:
     """Frequent words in order of frequency, and the total count and words of each slot."""
 
@@ -216,7 +233,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out(docs["doc_id"]).alias("held_out"))
     learnt = docs.where(~F.col("held_out"))
     words = scratch_table(count_words(learnt))
-    head = words.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).collect()
+    head = frequent_words(words, HEAD_WORDS)
     frequent = [bytes(row["word"]) for row in head]
     own = frequent[:OWN_SLOTS]
     ending = F.lit(OWN_SLOTS) + F.crc32(F.expr("substring(word, -3, 3)")) % (SLOTS - OWN_SLOTS)

@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import ship_code
+from fleetlens.llm.common import hash_sample, ship_code
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_WINDOWS = 3000  # at most; chosen by a hash of their words
+TRAINING_WINDOWS = 3000  # at most; from as many texts, chosen by a hash
 ENTITY_WORDS = 4
 MARGIN = 4.0  # how much better, as a natural logarithm, an added entity must be than none
 
@@ -191,8 +191,8 @@ def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS
             found = [f"{before} {text[words[0][0] : words[-1][1]]}" for text in batch["text"] for before, words in windows(text)]
             yield pd.DataFrame({"sample": pd.Series(found, dtype=object)})
 
-    telling = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    sampled = telling.mapInPandas(cut, "sample string").orderBy(F.xxhash64("sample"), "sample").limit(training_windows)
+    telling = hash_sample(docs.select("text").where(F.col("text").rlike("[0-9@]")), training_windows, "text")
+    sampled = telling.mapInPandas(cut, "sample string").limit(training_windows)
     weights = docs.sparkSession.sparkContext.broadcast(train_field([row[0] for row in sampled.collect()]).weights)
 
     def entities(text: str | None, field: SpanField) -> list[tuple[str, int, int, bool]]:

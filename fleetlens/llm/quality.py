@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import scratch_table, ship_code, small_side
+from fleetlens.llm.common import hash_sample, scratch_table, ship_code, small_side
 
 FEATURES = 1 << 16
 MAX_LABELLED = 20_000  # labelled documents that the text classifier is fitted on, at most
@@ -77,10 +77,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX
     id or label are skipped.
     """
     ship_code(docs.sparkSession)
-    sample = (
-        labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(max_labelled)
-    )
+    known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good")
+    sample = hash_sample(known, max_labelled, "doc_id")
 
     def featurize(batches):
         for batch in batches:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import scratch_table, ship_code, small_side
+from fleetlens.llm.common import hash_sample, scratch_table, ship_code, small_side
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.near_copies import spanning_links
 
@@ -44,7 +44,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    picked = vectors.select("embedding").orderBy(F.xxhash64("embedding")).limit(rows).toPandas()["embedding"]
+    picked = hash_sample(vectors.select("embedding"), rows, "embedding").toPandas()["embedding"]
     return np.array(picked.tolist(), dtype=np.float64)
 
 
