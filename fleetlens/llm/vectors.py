@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ LISTS = 256
 SUBSPACES = 8
 CODEWORDS = 64
 GROUP_ROWS = 1024
+POSTED_ROWS = 1000  # vectors whose postings are built at a time
 
 NEIGHBOURS = 10
 QUERY_EVERY = 100
@@ -85,18 +88,19 @@ class ProductQuantiser:
     def assign(self, unit: np.ndarray) -> np.ndarray:
         return np.argmax(unit @ self.lists.T, axis=1)
 
-    def probes(self, unit: np.ndarray, min_cosine: float) -> list[np.ndarray]:
-        """The lists that may hold a vector within ``min_cosine`` of each row.
+    def probes(self, unit: np.ndarray, min_cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each row's own list, and the lists near enough to search for links.
 
-        Such a vector lies in another list only if the row is near the border between the
-        two. How far a link reaches across a border varies like one coordinate of a random
-        direction; four standard deviations are allowed for.
+        Two linked vectors lie in different lists only if the border between these passes
+        between them. How far a link reaches across a border varies like one coordinate of a
+        random direction; four standard deviations are allowed for. One of the two vectors is
+        within half of that from the border, and it's enough that this one searches.
         """
-        reach = min(1.0, 4 / np.sqrt(unit.shape[1])) * np.sqrt(2 - 2 * min_cosine)
+        reach = min(1.0, 4 / np.sqrt(unit.shape[1])) * np.sqrt(2 - 2 * min_cosine) / 2
         near = unit @ self.lists.T
         own = near.argmax(axis=1)
         close = near.max(axis=1, keepdims=True) - near <= reach * self.gaps[own] + 1e-9
-        return [np.flatnonzero(row) for row in close]
+        return own, [np.flatnonzero(row) for row in close]
 
     def encode(self, unit: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of ``unit`` in its ``lists``, and what the codes miss."""
@@ -123,6 +127,11 @@ class ProductQuantiser:
         return found[exact >= min_cosine]
 
 
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(embeddings), dtype=np.float64).reshape(len(embeddings), -1)
+
+
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Every row of ``vectors`` with its links to vectors of at least ``min_cosine``.
 
@@ -141,37 +150,53 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     index = spark.sparkContext.broadcast(ProductQuantiser(sample))
 
-    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = _unit(np.array(batch["embedding"].tolist(), dtype=np.float64))
-            probes = index.value.probes(unit, min_cosine)
-            rows = batch.loc[batch.index.repeat([len(p) for p in probes])]
-            yield rows.assign(list=np.concatenate(probes), member=False)
-            yield batch.assign(list=index.value.assign(unit), member=True)
+            for at in range(0, batch.num_rows, POSTED_ROWS):
+                few = batch.slice(at, POSTED_ROWS)
+                own, probes = index.value.probes(_unit(_matrix(few["embedding"])), min_cosine)
+                rows = np.repeat(np.arange(len(own)), [len(p) for p in probes])
+                posted = few.take(pa.array(np.concatenate([rows, np.arange(len(own))])))
+                yield pa.RecordBatch.from_pydict({
+                    **{name: posted[name] for name in ("embedding", "id", "n")},
+                    "list": pa.array(np.concatenate([*probes, own]), pa.int32()),
+                    "member": pa.array(np.arange(len(posted)) >= len(rows)),
+                    "own": pa.array(np.concatenate([own[rows], own]), pa.int32()),
+                    "probes": pa.array([None] * len(rows) + probes, pa.list_(pa.int32())),
+                })
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    posted = scratch_table(distinct.mapInPandas(post, f"embedding {kind}, id long, n long, list int, member boolean"))
+    posted = scratch_table(distinct.mapInArrow(
+        post, f"embedding {kind}, id long, n long, list int, member boolean, own int, probes array<int>"
+    ))
     # A large list is dealt into parts; each part of its members meets each part of its queries.
     sizes = scratch_table(posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (2 * GROUP_ROWS)).cast("int").alias("parts")))
     dealt = posted.join(small_side(sizes), "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     others = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     groups = others.withColumn("pair", F.when(F.col("member"), F.struct("part", "other")).otherwise(F.struct(F.col("other").alias("part"), F.col("part").alias("other"))))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        unit = _unit(np.array(rows["embedding"].tolist(), dtype=np.float64))
-        member, ids, n = rows["member"].to_numpy(), rows["id"].to_numpy(), rows["n"].to_numpy()
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        of_list = key[0].as_py()
+        unit = _unit(_matrix(rows["embedding"]))
+        member, ids, n, own = (rows[name].to_numpy() for name in ("member", "id", "n", "own"))
         queries, members = np.flatnonzero(~member), np.flatnonzero(member)
-        found = index.value.links(int(key[0]), unit[members], unit[queries], min_cosine)
-        pairs = np.stack([queries[found[:, 0]], members[found[:, 1]]], axis=1)
-        pairs = pairs[ids[pairs[:, 0]] != ids[pairs[:, 1]]]
-        links = np.bincount(pairs[:, 0], n[pairs[:, 1]], len(rows)).astype(np.int64)
+        found = index.value.links(of_list, unit[members], unit[queries], min_cosine)
+        query, other = queries[found[:, 0]], members[found[:, 1]]
+        apart = ids[query] != ids[other]
+        query, other = query[apart], other[apart]
+        # The member counts the link itself if it searches the query's list, else it's counted here.
+        searched, probes = np.zeros((len(rows), len(index.value.lists)), dtype=bool), rows["probes"].combine_chunks()
+        searched[np.asarray(pc.list_parent_indices(probes)), np.asarray(pc.list_flatten(probes))] = True
+        silent = ~searched[other, own[query]]
+        links = np.bincount(query, n[other], len(rows)) + np.bincount(other[silent], n[query[silent]], len(rows))
+        pairs = np.stack([query, other], axis=1)
         roots = np.arange(len(rows))
         joined = spanning_links(len(rows), pairs)
         roots[joined[:, 0]] = joined[:, 1]
         linked = np.unique(pairs)
-        return pd.DataFrame({"id": ids[linked], "links": links[linked], "root": ids[roots[linked]]})
+        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[roots[linked]]})
 
-    found = scratch_table(groups.groupBy("list", "pair").applyInPandas(compare, "id long, links long, root long"))
+    found = scratch_table(groups.groupBy("list", "pair").applyInArrow(compare, "id long, links long, root long"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = scratch_table(
