@@ -230,12 +230,16 @@ class PermutationIndex:
         return np.argsort(away, axis=1, kind="stable")[:, :length], np.arange(length, 0, -1, dtype=np.int16)
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query ``k`` or more rows by footrule distance, with exact distances."""
+        """For each query ``k`` or more rows by footrule distance, with exact distances.
+
+        Of rows at the same footrule distance, earlier ones are taken.
+        """
         wanted = min(len(self.vectors), max(10 * k, int(CANDIDATE_SHARE * len(self.vectors))))
         for query, pivots in zip(queries, self.permutations(queries)[0]):
             weights = np.arange(len(pivots), 0, -1, dtype=np.int16)[:, None]
             shared = np.minimum(self.postings[pivots], weights).sum(axis=0, dtype=np.int32)
-            rows = np.argpartition(-shared, wanted - 1)[:wanted]
+            place = np.arange(len(shared)) - shared.astype(np.int64) * len(shared)
+            rows = np.argpartition(place, wanted - 1)[:wanted]
             yield rows, np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
 
 
@@ -264,8 +268,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
             for batch in batches:
                 if not len(batch) or not len(points):
                     continue
-                index = PermutationIndex(np.array(batch["embedding"].tolist(), dtype=np.float64), pivots)
-                ids, found = batch["vec_id"].to_numpy(), []
+                batch = batch.sort_values("vec_id", kind="stable")
+                ids, rows = batch["vec_id"].to_numpy(), np.array(batch["embedding"].tolist(), dtype=np.float64)
+                new = np.append(True, (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]).any(axis=1))  # not a repeated row
+                ids, found, index = ids[new], [], PermutationIndex(rows[new], pivots)
                 for query_id, (near, away) in zip(query_ids, index.search(points, k)):
                     other = ids[near] != query_id
                     near, away = near[other], away[other]

@@ -61,3 +61,24 @@ def test_nearest_neighbours(spark, points):
     few = spark.createDataFrame([(i, [float(i), 1.0], None) for i in range(3)], SCHEMA)
     assert vectors.nearest_vectors(few, few).count() == 6
     assert vectors.nearest_vectors(every.limit(0), every.limit(0)).count() == 0
+
+
+def test_neighbours_among_many_equal_vectors(spark, points):
+    """Ties go to the smallest ids, even if equal vectors or repeated rows outnumber the candidates."""
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+    rows += [(20_000 - i, rows[7][1]) for i in range(900)] + [rows[7]] * 900
+    every = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = vectors.nearest_vectors(every, every.where("vec_id = 20000")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(v, 0.0) for v in [7, *range(19_101, 19_110)]]
+
+
+def test_near_duplicates_in_different_lists_are_counted_once_each(spark):
+    """Many vectors around one direction fall into many lists; every link counts at both ends."""
+    draw = np.random.default_rng(9)
+    points = (draw.normal(size=24) + draw.normal(size=(700, 24)) * 0.2).astype(np.float32).astype(float)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= vectors.MIN_COSINE).sum(axis=1) - 1
+    every = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(every).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) % 2 == 0 and sum(found.values()) >= 0.97 * links.sum()
