@@ -55,33 +55,21 @@ def reorder_list(consumables: DataFrame) -> DataFrame:
 def _customer_level(customers: DataFrame, units: DataFrame, proposals: DataFrame) -> DataFrame:
     """Per customer of ``customers``: industry, units of any status, won quote sum and count.
 
-    Customers, their units and their won proposals are unioned with tags and grouped by
-    ``customer_id`` once; units and proposals of unknown customers drop out.
+    Units and won proposals are summed per customer before they meet the customers. The
+    sums hold numbers only, so raw rows are combined by hash and never sorted.
     """
-    no_money = F.lit(None).cast("decimal(12,2)")
-    rows = (
-        customers.select("customer_id", "industry", F.lit(1).alias("_known"),
-                         F.lit(0).alias("_u"), no_money.alias("_price"), F.lit(0).alias("_priced"))
-        .unionByName(
-            units.filter(F.col("customer_id").isNotNull()).select(
-                "customer_id", F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
-                F.lit(1).alias("_u"), no_money.alias("_price"), F.lit(0).alias("_priced")))
+    sums = (
+        units.filter(F.col("customer_id").isNotNull())
+        .select("customer_id", F.lit(1).alias("_u"), F.lit(None).cast("decimal(12,2)").alias("_price"))
         .unionByName(
-            proposals.filter((F.col("status") == F.lit("Won")) & F.col("customer_id").isNotNull()).select(
-                "customer_id", F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
-                F.lit(0).alias("_u"), F.col("quoted_price").alias("_price"),
-                F.when(F.col("quoted_price").isNotNull(), 1).otherwise(0).alias("_priced")))
+            proposals.filter((F.col("status") == F.lit("Won")) & F.col("customer_id").isNotNull())
+            .select("customer_id", F.lit(0).alias("_u"), F.col("quoted_price").alias("_price")))
+        .groupBy("customer_id")
+        .agg(F.sum("_u").alias("_placed"), F.sum("_price").alias("_won_sum"), F.count("_price").alias("_won_n"))
     )
     return (
-        rows.groupBy("customer_id")
-        .agg(
-            F.max("_known").alias("_known"),
-            F.max("industry").alias("industry"),
-            F.sum("_u").alias("_units"),
-            F.sum("_price").alias("_won_sum"),
-            F.sum("_priced").alias("_won_n"),
-        )
-        .filter(F.col("_known") == 1)
+        customers.select("customer_id", "industry").join(sums, "customer_id", "left")
+        .withColumn("_units", F.coalesce("_placed", F.lit(0)))
     )
 
 
@@ -94,7 +82,7 @@ def revenue_by_industry(
     By default each won proposal counts once. ``as_written=True`` reproduces the legacy
     report's join fan-out, where a won quote repeats once per unit of its customer: each
     customer's won sum and count are weighted by ``greatest(units, 1)``, which equals the
-    fan-out without materialising it. Two groupings (customer, then industry), no joins.
+    fan-out without materialising it.
     """
     per_customer = _customer_level(customers, units, proposals)
     if as_written:
@@ -194,11 +182,11 @@ def customer_fleet_summary(
     """One line per customer: units, deployed units, active warranties, won and open
     quote value and consumable spend.
 
-    Built from tagged unions and two groupings instead of joins: unit-level facts (the
-    unit's owner and status, its active warranties, its consumable spend) are grouped by
-    ``unit_id``; those rows, the proposals and the customers themselves are then grouped
-    by ``customer_id``. Partial aggregation combines hot units and customers map-side, no
-    source row is counted twice, and customers with nothing get zeros.
+    Built from tagged unions and two groupings: unit-level facts (the unit's owner and
+    status, its active warranties, its consumable spend) are grouped by ``unit_id``; those
+    rows and the proposals are then grouped by ``customer_id`` and joined to the customers.
+    The groupings hold numbers only, so hot units and customers are combined map-side by
+    hash. No source row is counted twice, and customers with nothing get zeros.
     """
     zero = F.lit(0).cast("decimal(22,2)")
     no_money = F.lit(None).cast("decimal(22,2)")
@@ -229,28 +217,16 @@ def customer_fleet_summary(
     )
     status = F.col("status")
     price = F.col("quoted_price").cast("decimal(22,2)")
-    customer_rows = [
-        customers.select(
-            "customer_id", "company_name", "industry", F.lit(1).alias("_known"),
-            F.lit(0).alias("_units"), F.lit(0).alias("_deployed"), F.lit(0).alias("_warranties"),
-            no_money.alias("_spend"), no_money.alias("_won"), no_money.alias("_open")),
-        unit_facts.select(
-            "customer_id", F.lit(None).cast("string").alias("company_name"),
-            F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
-            "_units", "_deployed", "_warranties", "_spend", no_money.alias("_won"), no_money.alias("_open")),
+    combined = unit_facts.select(
+        "customer_id", "_units", "_deployed", "_warranties", "_spend", no_money.alias("_won"), no_money.alias("_open")
+    ).unionByName(
         proposals.filter(F.col("customer_id").isNotNull()).select(
-            "customer_id", F.lit(None).cast("string").alias("company_name"),
-            F.lit(None).cast("string").alias("industry"), F.lit(0).alias("_known"),
-            F.lit(0).alias("_units"), F.lit(0).alias("_deployed"), F.lit(0).alias("_warranties"),
+            "customer_id", F.lit(0).alias("_units"), F.lit(0).alias("_deployed"), F.lit(0).alias("_warranties"),
             no_money.alias("_spend"),
             F.when(status == F.lit("Won"), price).alias("_won"),
-            F.when(status.isin("Negotiating", "Sent", "Draft"), price).alias("_open")),
-    ]
-    combined = customer_rows[0].unionByName(customer_rows[1]).unionByName(customer_rows[2])
+            F.when(status.isin("Negotiating", "Sent", "Draft"), price).alias("_open"))
+    )
     per_customer = combined.groupBy("customer_id").agg(
-        F.max("_known").alias("_known"),
-        F.max("company_name").alias("company_name"),
-        F.max("industry").alias("industry"),
         F.sum("_units").alias("units"),
         F.sum("_deployed").alias("deployed_units"),
         F.sum("_warranties").alias("active_warranties"),
@@ -258,11 +234,11 @@ def customer_fleet_summary(
         F.sum("_open").alias("open_value"),
         F.sum("_spend").alias("consumable_spend"),
     )
-    return per_customer.filter(F.col("_known") == 1).select(
+    counts = ("units", "deployed_units", "active_warranties")
+    named = customers.select("customer_id", "company_name", "industry")
+    return named.join(per_customer, "customer_id", "left").select(
         "customer_id", "company_name", "industry",
-        F.col("units").cast("bigint").alias("units"),
-        F.col("deployed_units").cast("bigint").alias("deployed_units"),
-        F.col("active_warranties").cast("bigint").alias("active_warranties"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.coalesce(F.col("won_value").cast("decimal(22,2)"), zero).alias("won_value"),
         F.coalesce(F.col("open_value").cast("decimal(22,2)"), zero).alias("open_value"),
         F.coalesce(F.col("consumable_spend").cast("decimal(22,2)"), zero).alias("consumable_spend"),

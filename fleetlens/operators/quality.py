@@ -189,40 +189,47 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared rule with its number of violations, zeros included.
 
-    Row-level rules of a table are counted in one aggregate over one scan of that table.
-    Foreign keys count violating child rows; uniqueness counts surplus rows (the sum of
-    count - 1 over repeated values).
+    Each table is scanned once. A row yields the row-level rules it breaks, its unique
+    values and its references, all tagged with the rule. Grouped by unique column and value,
+    they show both repeated values and references without a parent; one more aggregate adds
+    up the violations of each rule. Foreign keys count violating child rows; uniqueness
+    counts surplus rows (the sum of count - 1 over repeated values).
     """
-    frames = []
+    of_rows = [r for t in TABLES for r in row_rules(t)]
+    rules = [(r.table, r.column, r.rule) for r in of_rows]
+    rules += [(child, col, "foreign_key") for child, col, _ in FOREIGN_KEYS]
+    rules += [(t, c, "unique") for t, c in _unique_columns()]
+    number = {rule: i for i, rule in enumerate(rules)}
+
+    def finding(rule: tuple[str, str, str], unique: tuple[str, str, str] | None, condition: str) -> str:
+        """SQL for a struct of the rule, and the unique column and value that it looks at."""
+        value = f"CAST(`{rule[1]}` AS STRING)" if unique else "CAST(NULL AS STRING)"
+        domain = number[unique] if unique else -1
+        return f"CASE WHEN {condition} THEN named_struct('rule', {number[rule]}, 'domain', {domain}, 'value', {value}) END"
+
+    found = []
     for table in TABLES:
-        rules = row_rules(table)
-        counts = tables[table].selectExpr(
-            *[f"count(CASE WHEN {r.condition} THEN 1 END) AS _r{i}" for i, r in enumerate(rules)]
+        parts = [finding((table, r.column, r.rule), None, r.condition) for r in row_rules(table)]
+        parts += [finding((table, c, "unique"), (table, c, "unique"), f"`{c}` IS NOT NULL")
+                  for t, c in _unique_columns() if t == table]
+        parts += [finding((table, c, "foreign_key"), (parent, PRIMARY_KEYS[parent], "unique"), f"`{c}` IS NOT NULL")
+                  for child, c, parent in FOREIGN_KEYS if child == table]
+        found.append(tables[table].selectExpr(f"inline(filter(array({', '.join(parts)}), f -> f IS NOT NULL))"))
+    # One row per value and rule, then the rules of a value side by side.
+    per_value = (
+        _union(found).groupBy("domain", "value", "rule").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("domain", "value").agg(
+            F.coalesce(F.max(F.when(F.col("rule") == F.col("domain"), F.col("n"))), F.lit(0)).alias("held"),
+            F.collect_list(F.struct("rule", "n")).alias("rules"),
         )
-        structs = ", ".join(
-            f"named_struct('table_name', '{table}', 'column_name', '{r.column}', 'rule', '{r.rule}', "
-            f"'violations', _r{i})"
-            for i, r in enumerate(rules)
-        )
-        frames.append(counts.selectExpr(f"inline(array({structs}))"))
-    for child, col, parent in FOREIGN_KEYS:
-        # Count child rows per referenced value first; only distinct values meet the parent.
-        refs = (
-            tables[child].filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-        )
-        frames.append(
-            refs.join(_parent_keys(tables, parent), F.col("_ref") == F.col("_parent_key"), "left_anti")
-            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
-            .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                    F.lit("foreign_key").alias("rule"), "violations")
-        )
-    for table, col in _unique_columns():
-        frames.append(
-            _repeated_values(tables, table, col)
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                    F.lit("unique").alias("rule"), "violations")
-        )
-    out = _union(frames)
-    return out.select("table_name", "column_name", "rule", F.col("violations").cast("bigint").alias("violations"))
+        .select("domain", "held", F.inline("rules"))
+    )
+    surplus = F.when(F.col("domain") < 0, F.col("n")).when(F.col("rule") == F.col("domain"), F.col("n") - 1).when(
+        F.col("held") == 0, F.col("n")).otherwise(0)
+    counted = per_value.groupBy("rule").agg(F.sum(surplus).alias("violations"))
+    listed = ", ".join(f"named_struct('rule', {i}, 'names', array('{t}', '{c}', '{r}'))" for i, (t, c, r) in enumerate(rules))
+    every = tables[TABLES[0]].sparkSession.range(1).selectExpr(f"inline(array({listed}))")
+    return every.join(counted, "rule", "left").select(
+        F.col("names")[0].alias("table_name"), F.col("names")[1].alias("column_name"), F.col("names")[2].alias("rule"),
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+    )

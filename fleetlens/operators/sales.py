@@ -111,37 +111,16 @@ def pipeline_by_industry(deals: DataFrame, industries: Sequence[str] = DEFAULT_I
 def win_share_by_industry(proposals: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of quoted value won per customer industry, from the proposals table.
 
-    Customers and their proposals are unioned with tags and grouped by customer (map-side
-    combine absorbs the largest accounts), then by industry: two groupings, no joins.
-    Every non-NULL industry appears; industries without proposals get zeros; proposals of
-    unknown customers drop out.
+    Proposals are summed per customer first (map-side combine absorbs the largest
+    accounts, by hash, as the sums hold numbers only), then joined to the customers and
+    grouped by industry. Every non-NULL industry appears; industries without proposals get
+    zeros; proposals of unknown customers drop out.
     """
-    value = F.col("quoted_price").cast("decimal(22,2)")
-    no_text = F.lit(None).cast("string")
-    rows = (
-        customers.filter(F.col("industry").isNotNull()).select(
-            "customer_id", "industry", F.lit(1).alias("_known"), F.lit(0).alias("_deals"),
-            F.lit(None).cast("bigint").alias("_units"), F.lit(None).cast("decimal(22,2)").alias("_value"),
-            F.lit(None).cast("decimal(22,2)").alias("_won"))
-        .unionByName(
-            proposals.filter(F.col("customer_id").isNotNull()).select(
-                "customer_id", no_text.alias("industry"), F.lit(0).alias("_known"), F.lit(1).alias("_deals"),
-                F.col("units_quoted").alias("_units"), value.alias("_value"),
-                F.when(F.col("status") == F.lit(WON), value).alias("_won")))
-    )
     per_customer = (
-        rows.groupBy("customer_id")
-        .agg(
-            F.max("_known").alias("_known"),
-            F.max("industry").alias("industry"),
-            F.sum("_deals").alias("deals"),
-            F.sum("_units").alias("units_quoted"),
-            F.sum("_value").alias("total_value"),
-            F.sum("_won").alias("won_value"),
-        )
-        .filter(F.col("_known") == 1)
+        proposals.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*_win_aggregates("quoted_price"))
     )
-    per_industry = per_customer.groupBy("industry").agg(
+    known = customers.filter(F.col("industry").isNotNull()).select("customer_id", "industry")
+    per_industry = known.join(per_customer, "customer_id", "left").groupBy("industry").agg(
         F.sum("deals").alias("deals"),
         F.sum("units_quoted").alias("units_quoted"),
         F.sum("total_value").alias("total_value"),

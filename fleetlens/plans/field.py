@@ -34,6 +34,11 @@ def _clean_orders(spark: SparkSession, root: str, loaded_at=None, strict: bool =
     return fo.clean_field_orders(raw, loaded_at, strict=strict)
 
 
+def _clean_table(spark: SparkSession, name: str, out: str | None) -> str:
+    """The one table ``name`` that all field jobs with the same ``out`` share."""
+    return f"{out.rstrip('/')}/{name}" if out else job_output(spark, name, None)
+
+
 def _write_clean_orders(raw_orders: DataFrame, target: str, loaded_at) -> DataFrame:
     """Write cleaned orders as a new version; a malformed order date refuses the load.
 
@@ -51,8 +56,7 @@ def _write_clean_orders(raw_orders: DataFrame, target: str, loaded_at) -> DataFr
 def field_units_ingest(spark: SparkSession, root: str, out: str | None = None,
                        loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Clean every raw unit row and replace the cleaned units table in full."""
-    target = job_output(spark, "field_units", out)
-    return replace_table(_clean_units(spark, root, loaded_at), target)
+    return replace_table(_clean_units(spark, root, loaded_at), _clean_table(spark, "field_units", out))
 
 
 def field_orders_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -65,7 +69,7 @@ def field_orders_ingest(spark: SparkSession, root: str, out: str | None = None,
     and logged as a warning, but loaded.
     """
     raw_orders, raw_units = load(spark, root, "field_orders", "field_units")
-    written = _write_clean_orders(raw_orders, job_output(spark, "field_orders", out), loaded_at)
+    written = _write_clean_orders(raw_orders, _clean_table(spark, "field_orders", out), loaded_at)
     orphans = fo.orphan_orders(written.select("serial_number"), fo.clean_field_units(raw_units)).count()
     if orphans:
         log.warning("%d field orders name a serial that no reported unit has; loading them anyway", orphans)
@@ -81,20 +85,20 @@ def field_orders_quarantine(spark: SparkSession, root: str, out: str | None = No
                             loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Load orders without failing: quarantine malformed dates and orphans, load the rest.
 
-    The split is computed once and written to a staging table, so both outputs come from
-    the same classification. Returns the quarantined rows with their reason.
+    Both outputs are written straight from the same classification of the raw rows, the
+    accepted ones as the cleaned orders table. Returns the quarantined rows with their reason.
     """
     raw_orders, raw_units = load(spark, root, "field_orders", "field_units")
-    base = job_output(spark, "field_orders_quarantine", out)
-    classified = replace_table(
-        fo.quarantine_orders(raw_orders, fo.clean_field_units(raw_units)), f"{base}/classified"
-    )
+    classified = fo.quarantine_orders(raw_orders, fo.clean_field_units(raw_units))
     accepted = fo.clean_field_orders(
         classified.filter(F.col("reason").isNull()).drop("reason"), loaded_at, strict=False
     )
-    replace_table(accepted, f"{base}/field_orders")
     quarantined = classified.filter(F.col("reason").isNotNull()).select(*fo.ORDER_COLUMNS, "reason")
-    return replace_table(quarantined, f"{base}/quarantine")
+    written = run_concurrently({
+        "accepted": lambda: replace_table(accepted, _clean_table(spark, "field_orders", out)),
+        "quarantined": lambda: replace_table(quarantined, _clean_table(spark, "field_orders_quarantine", out)),
+    })
+    return written["quarantined"]
 
 
 def units_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +133,8 @@ def field_etl(spark: SparkSession, root: str, out: str | None = None,
     base = job_output(spark, "field_etl", out)
     raw_units, raw_orders = load(spark, root, "field_units", "field_orders")
     # Orders first: a refused load stops here, before the units table is replaced.
-    orders = _write_clean_orders(raw_orders, f"{base}/field_orders", loaded_at)
-    units = replace_table(fo.clean_field_units(raw_units, loaded_at), f"{base}/field_units")
+    orders = _write_clean_orders(raw_orders, _clean_table(spark, "field_orders", out), loaded_at)
+    units = replace_table(fo.clean_field_units(raw_units, loaded_at), _clean_table(spark, "field_units", out))
     orphans = fo.orphan_orders(orders, units)
 
     def spend_and_export():
@@ -207,12 +211,14 @@ def units_status_merge(spark: SparkSession, root: str, out: str | None = None,
                        table: str | None = None) -> DataFrame:
     """Upsert the latest field reports into the units table; returns the merged table.
 
-    The merged rows are written as a new version of the table, which readers see only
-    once it is complete.
+    ``table`` is the managed units table to change; without it the job merges the input
+    ``units`` into a table of its own. The merged rows are written as a new version, which
+    readers see only once it is complete. The latest reports are stored once, because
+    known and new serials both read them.
     """
-    target = _fleet_units_table(spark, root, "units_status_merge", out, table)
-    units = read_table(spark, target)
-    latest = fo.latest_unit_reports(_clean_units(spark, root))
+    target = table or f"{run_folder(spark, 'units_status_merge', out)}/units"
+    units = read_table(spark, table) if table else load(spark, root, "units")[0]
+    latest = replace_table(fo.latest_unit_reports(_clean_units(spark, root)), f"{target}_reports")
     return replace_table(registry.merge_units(units, latest), target)
 
 

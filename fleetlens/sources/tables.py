@@ -6,8 +6,9 @@ Output tables written by the jobs are *versioned folders*: every full replace wr
 ``v-<number>-<id>`` sub-folder, numbered one above the newest, and a version counts only once Spark's job commit has
 written its ``_SUCCESS`` marker. Readers take the newest committed version, so a replace is
 atomic for readers, a failed write leaves the previous table in place, and a table can be
-rebuilt from its own current contents. Old versions are kept; retention is left to the
-operator. Appends add files to the current version and assume a single writer.
+rebuilt from its own current contents. Appended rows lie in ``a-<number>-<key>`` folders
+beside the version they extend and count under the same condition. Old versions are kept;
+retention is left to the operator. A table has a single writer at a time.
 """
 
 from __future__ import annotations
@@ -31,41 +32,51 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def _committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the committed folders of ``path`` that start with ``prefix``, in order."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("v-"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, SUCCESS)):
-                names.append(child.getName())
-    return sorted(names)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(
+        name for name in names
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/{SUCCESS}"))
+    )
+
+
+def _number(version: str | None) -> int:
+    """The number in a version's name; 0 before the first version."""
+    return int(version.rsplit("/", 1)[-1].split("-")[1]) if version else 0
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Full path of the newest committed version of table ``path``, or None."""
-    versions = _committed_versions(spark, path)
+    versions = _committed(spark, path, "v-")
     return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The current version, if any, and what was appended to it."""
+    version = current_version(spark, path)
+    added = _committed(spark, path, f"a-{_number(version):015d}-")
+    return ([version] if version else []) + [f"{path.rstrip('/')}/{name}" for name in added]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return current_version(spark, path) is not None
+    return bool(_current_folders(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a managed table."""
-    version = current_version(spark, path)
-    if version is None:
+    """Read the current version of a managed table, appended rows included."""
+    folders = _current_folders(spark, path)
+    if not folders:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(version)
+    return spark.read.parquet(*folders)
 
 
 def _new_version_path(spark: SparkSession, path: str) -> str:
     """A folder that sorts after every committed version, whatever the machine's clock says."""
-    versions = _committed_versions(spark, path)
-    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    number = _number(current_version(spark, path)) + 1
     return f"{path.rstrip('/')}/v-{number:015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -77,12 +88,17 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     uncommitted folder it started is removed).
     """
     target = _new_version_path(df.sparkSession, path)
+    _write_whole(df, target)
+    return df.sparkSession.read.parquet(target)
+
+
+def _write_whole(df: DataFrame, target: str) -> None:
+    """Write ``df`` to the new folder ``target``, or leave no folder."""
     try:
         df.write.mode("errorifexists").parquet(target)
     except Exception:
         _discard(df.sparkSession, target)
         raise
-    return df.sparkSession.read.parquet(target)
 
 
 def _discard(spark: SparkSession, version: str) -> None:
@@ -92,13 +108,16 @@ def _discard(spark: SparkSession, version: str) -> None:
         fs.delete(jpath, True)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the current version of table ``path`` (creating it if absent)."""
-    version = current_version(df.sparkSession, path)
-    if version is None:
-        df.write.mode("errorifexists").parquet(_new_version_path(df.sparkSession, path))
-    else:
-        df.write.mode("append").parquet(version)
+def append_rows(df: DataFrame, path: str, key: str | None = None) -> None:
+    """Append ``df`` to the current version of table ``path`` (creating it if absent).
+
+    Readers see all new rows or, if the write fails, none. Rows with a ``key`` that the
+    current version already has are taken for a repeat and not appended again.
+    """
+    spark = df.sparkSession
+    prefix = f"a-{_number(current_version(spark, path)):015d}-{key or uuid.uuid4().hex[:8]}-"
+    if not _committed(spark, path, prefix):
+        _write_whole(df, f"{path.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:

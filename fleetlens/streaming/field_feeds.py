@@ -8,13 +8,15 @@ loss or double counting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.field import clean_field_orders, clean_field_units, latest_unit_reports
-from fleetlens.sources.tables import read_table, replace_table
+from fleetlens.sources.tables import append_rows, read_table, replace_table
 
 RAW_ORDERS_SCHEMA = T.StructType([
     T.StructField("serial_number", T.StringType()),
@@ -72,9 +74,9 @@ def load_orders_stream(
 ) -> StreamingQuery:
     """Clean each arriving order file and append it to the cleaned orders table ``table``.
 
-    The Parquet file sink records every committed batch in the table's metadata log, so
-    each file is appended exactly once, also across restarts; readers of ``table`` see
-    committed batches only. A file with a malformed non-blank order date fails its batch,
+    ``table`` is the managed table that the batch load writes too. Every micro-batch is
+    appended whole under its own number, so each file is appended exactly once, also across
+    restarts. A file with a malformed non-blank order date fails its batch,
     which stops the stream before any row of that file is committed. ``loaded_at`` is the
     batch's load time. ``available_now`` processes what has landed and stops; otherwise
     the stream keeps running. Files are committed in groups of ``files_per_batch``, and a
@@ -82,13 +84,14 @@ def load_orders_stream(
     """
     raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age, files_per_batch)
     clean = clean_field_orders(raw, loaded_at=F.current_timestamp().cast("timestamp_ntz"), strict=True)
-    writer = (
-        clean.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return _run(writer.start(table), wait and available_now)
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, table, key=f"{stream}-{batch_id:09d}")
+
+    query = clean.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
+    return _run(query.start(), wait and available_now)
 
 
 def daily_spend_stream(

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 import samples as S
-from fleetlens.sources.tables import read_table
+from fleetlens.plans import field
+from fleetlens.sources.tables import append_rows, read_table
 from fleetlens.streaming import field_feeds
 
 DAY = 24 * 3600
@@ -21,14 +22,25 @@ def land(df, folder, name, age_days, tmp_path):
     os.utime(f"{folder}/{name}.parquet", (changed, changed))
 
 
-def test_late_order_files_are_loaded(spark, tmp_path):
+def test_batch_and_stream_fill_one_table_with_late_files_too(spark, tmp_path):
     orders = spark.createDataFrame(S.field_orders_rows(), S.FIELD_ORDERS_SCHEMA)
-    paths = [str(tmp_path / n) for n in ("landing", "orders", "checkpoint")]
+    orders.write.parquet(str(tmp_path / "input" / "field_orders.parquet"))
+    spark.createDataFrame(S.field_units_rows(), S.FIELD_UNITS_SCHEMA).write.parquet(str(tmp_path / "input" / "field_units.parquet"))
+    field.field_orders_ingest(spark, str(tmp_path / "input"), out=str(tmp_path))
+    paths = [str(tmp_path / n) for n in ("landing", "field_orders", "checkpoint")]
     land(orders, paths[0], "new", 0, tmp_path)
     field_feeds.load_orders_stream(spark, *paths)
     land(orders.limit(3), paths[0], "late", 30, tmp_path)
     field_feeds.load_orders_stream(spark, *paths)
-    assert spark.read.parquet(paths[1]).count() == 8
+    n = orders.count()
+    assert read_table(spark, paths[1]).count() == n + n + 3
+
+
+def test_repeated_append_counts_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for key in ("first", "second", "first"):
+        append_rows(spark.range(4), table, key=key)
+    assert read_table(spark, table).count() == 8
 
 
 def test_fleet_status_counts_latest_reports_across_restarts(spark, tmp_path):

@@ -54,7 +54,7 @@ def test_malformed_order_date_refuses_the_load(spark, tmp_path, out_dir):
     assert current_version(spark, f"{out_dir}/field_units") == units_before
     with pytest.raises(field.MalformedOrderDates):
         field.field_orders_ingest(spark, root, out=f"{out_dir}/other")
-    assert current_version(spark, f"{out_dir}/other") is None
+    assert current_version(spark, f"{out_dir}/other/field_orders") is None
     quarantined = field.field_orders_quarantine(spark, root, out=f"{out_dir}/q")
     assert quarantined.filter("reason = 'bad_date'").count() == 20
     accepted = read_table(spark, f"{out_dir}/q/field_orders").count()
