@@ -98,10 +98,13 @@ def insert_rows(batch: DataFrame, existing: DataFrame, table: str, as_of: str |
     counts = completed.agg(*[F.count(F.when(r.broken, 1)).alias(f"_r{i}") for i, r in enumerate(checks)]).first()
     broken += [f"{r.rule} {r.column}" for i, r in enumerate(checks) if counts[f"_r{i}"]]
     for col in [key] + quality.UNIQUE.get(table, []):
+        # Values that only existing rows repeat are no fault of the batch.
         clash = (
-            completed.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-            .unionByName(existing.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()))
-            .groupBy("_v").count().filter(F.col("count") > 1).limit(1).count()
+            completed.select(F.col(col).alias("_v"), F.lit(1).alias("_new"))
+            .unionByName(existing.select(F.col(col).alias("_v"), F.lit(0).alias("_new")))
+            .filter(F.col("_v").isNotNull())
+            .groupBy("_v").agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new"))
+            .filter("_n > 1 AND _new = 1").limit(1).count()
         )
         if clash:
             broken.append(f"unique {col}")

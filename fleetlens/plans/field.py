@@ -1,7 +1,8 @@
 """Field data jobs: load the landing-folder feeds, clean, validate, write and summarise.
 
 Each job reads ``field_units`` and/or ``field_orders`` from ``root``. Jobs that write
-take ``out``, the folder for their tables (default: the session's output location).
+take ``out``, the folder for their tables (default: the session's output location). The
+cleaned tables ``field_units`` and ``field_orders`` there are the same for every job.
 """
 
 from __future__ import annotations
