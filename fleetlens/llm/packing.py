@@ -6,10 +6,11 @@ so memory does not grow with the data and nothing is shuffled.
 
 from __future__ import annotations
 
-import os
-import struct
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from fleetlens.llm.common import ship_code
 END_OF_TEXT = 1
 SEQUENCE_LENGTH = 2048
 OPEN_WINDOWS = 32
-CACHED_WORDS = 400_000
 
 _ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
 _PIECES = (
@@ -27,40 +27,41 @@ _PIECES = (
 )
 
 
-class WordTokenizer:
-    """Token ids of whole texts, with the ids of frequent words kept.
+# How byte-level vocabularies cut a text before merging; possessive, so long runs take one pass.
+_PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
-    The byte-level vocabulary never joins characters across a single space between two
-    visible characters, so such texts are encoded word by word; others go in whole.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded]
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, for a byte-level BPE ``definition`` (JSON).
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        split = [_words(text) for text in texts]
-        new = list({word for words in split for word in words if word not in self._known})
-        self._known.update(zip(new, self._encode(new)))
-        for words in split:
-            yield b"".join(map(self._known.__getitem__, words))
-
-
-def _words(text: str) -> list[str]:
-    """``text`` cut before each single space, or uncut if white space runs together."""
-    first, *rest = text.split(" ")
-    if any(not word or word[0].isspace() or word[-1].isspace() for word in (first, *rest)):
-        return [text]
-    return [first, *[" " + word for word in rest]]
+    Merges must be listed in the order of their ids; then merging by smallest id gives the
+    same ids as merging by the list. Special tokens in a text keep their own ids.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in parsed["model"]["merges"]]
+    if parsed["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("not a byte-level vocabulary with merges in the order of their ids")
+    # The vocabulary writes visible bytes as themselves, the others as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in vocabulary.items() if word not in special}
+    encoding = tiktoken.Encoding("packing", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+    tokenizer = Tokenizer.from_str(definition)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of a million signs or so is too long for its pattern
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 class Packer:
@@ -132,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     ship_code(docs.sparkSession)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, packer = WordTokenizer(definition.value), Packer(length, windows)
+        encode, packer = text_encoder(definition.value), Packer(length, windows)
         end = END_OF_TEXT.to_bytes(_ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
@@ -155,9 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
         for given in batches:
             for at in range(0, given.num_rows, 500):
                 few = given.slice(at, 500)
-                texts = [text or "" for text in few.column("text").to_pylist()]
-                for doc_id, ids in zip(few.column("doc_id").to_pylist(), tokenize(texts)):
-                    ids += end
+                for doc_id, text in zip(few.column("doc_id").to_pylist(), few.column("text").to_pylist()):
+                    ids = encode(text or "").astype("<u4").tobytes() + end
                     place(packer.add((doc_id, ids), 0, len(ids) // _ID_BYTES))
                 yield batch()
         place(packer.finish())
