@@ -5,12 +5,12 @@ A logistic regression is trained on closed proposals (status exactly ``Won`` or
 
 * the customer's industry (one-hot; unseen or NULL industries get their own slot),
 * size of the quote: log of the quoted price, units quoted, log of the price per unit,
-* the customer's track record: closed proposals and smoothed win rate, computed
-  leave-one-out for training rows so a row never sees its own outcome.
+* the customer's track record: closed proposals and smoothed win rate over proposals
+  created on earlier days, so a row sees neither its own outcome nor later ones.
 
-Everything is distributed: the per-customer history is one aggregation joined back on
-``customer_id`` (one row per customer), and MLlib fits the model with distributed
-gradient steps over the partitions.
+Everything is distributed: the history is summed per customer and day before it is
+accumulated and joined back, and MLlib fits the model with distributed gradient steps
+over the partitions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CLOSED = ("Won", "Lost")
@@ -38,7 +38,7 @@ def _base(proposals: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         proposals.join(cust, "customer_id", "left")
         .select(
-            "proposal_id", "customer_id", "status", "quoted_price",
+            "proposal_id", "customer_id", "created_date", "status", "quoted_price",
             F.coalesce("industry", F.lit("(none)")).alias("industry"),
             F.log1p(F.greatest(price, F.lit(0.0))).alias("log_price"),
             units.alias("units"),
@@ -49,17 +49,26 @@ def _base(proposals: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_history(rows: DataFrame) -> DataFrame:
-    """Add the customer's closed count and smoothed win rate, leave-one-out for closed rows."""
-    closed = rows.filter(F.col("label").isNotNull())
-    overall = closed.agg(F.avg("label")).first()[0]
-    per_customer = closed.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_wins")
+    """Add the customer's closed count and smoothed win rate over proposals of earlier days.
+
+    Undated proposals count as the earliest. Rows without a customer have no history.
+    """
+    overall = rows.agg(F.avg("label")).first()[0]
+    daily = rows.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "created_date").agg(
+        F.count("label").alias("_closed"), F.sum("label").alias("_won")
+    )
+    earlier = (
+        Window.partitionBy("customer_id").orderBy(F.col("created_date").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = rows.join(per_customer, "customer_id", "left")
-    own = F.coalesce(F.col("label"), F.lit(0.0))
-    own_n = F.when(F.col("label").isNotNull(), 1).otherwise(0)
-    n = F.coalesce(F.col("_n"), F.lit(0)) - own_n
-    wins = F.coalesce(F.col("_wins"), F.lit(0.0)) - own
+    history = daily.select(
+        F.col("customer_id").alias("_customer"), F.col("created_date").alias("_day"),
+        F.sum("_closed").over(earlier).alias("_n"), F.sum("_won").over(earlier).alias("_wins"),
+    )
+    same_day = (F.col("customer_id") == F.col("_customer")) & F.col("created_date").eqNullSafe(F.col("_day"))
+    joined = rows.join(history, same_day, "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    wins = F.coalesce(F.col("_wins"), F.lit(0.0))
     prior = F.lit(0.5 if overall is None else float(overall))
     return joined.select(
         *rows.columns,
@@ -86,10 +95,15 @@ def fit_win_model(features: DataFrame, **params) -> PipelineModel:
     return win_model(**params).fit(features.filter(F.col("label").isNotNull()))
 
 
-def held_out_auc(features: DataFrame, fraction: float = 0.2, seed: int = 7) -> float:
-    """Area under the ROC curve on a held-out share of the closed proposals."""
+def held_out_auc(features: DataFrame, fraction: float = 0.2) -> float:
+    """Area under the ROC curve on the latest ``fraction`` of the dated closed proposals.
+
+    The model learns from the earlier ones only, as it would in a real forecast.
+    """
     closed = features.filter(F.col("label").isNotNull())
-    train, test = closed.randomSplit([1 - fraction, fraction], seed=seed)
+    day = F.unix_date("created_date")
+    cut = closed.agg(F.percentile_approx(day, 1 - fraction)).first()[0]
+    train, test = closed.filter(day < F.lit(cut)), closed.filter(day >= F.lit(cut))
     model = win_model().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return evaluator.evaluate(model.transform(test))

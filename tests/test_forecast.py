@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import forecast as fc
@@ -15,7 +16,7 @@ def _made_up(spark, n=4000):
     props = spark.range(1, n + 1).select(
         F.col("id").alias("proposal_id"),
         ((F.col("id") % 100) + 1).alias("customer_id"),
-        F.lit(dt.date(2025, 1, 1)).alias("created_date"),
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") * 31 % 365).cast("int")).alias("created_date"),
         (F.col("id") % 7 + 1).alias("units_quoted"),
         ((F.col("id") * 7919 % 1000) * 1000 + 1000).cast("decimal(12,2)").alias("quoted_price"),
         F.lit(None).cast("string").alias("notes"),
@@ -42,11 +43,13 @@ def test_forecast_scores_every_open_proposal(spark):
     assert 0.0 <= row[0] <= row[1] <= 1.0
 
 
-def test_history_is_leave_one_out(spark):
-    rows = spark.createDataFrame([(1, 1.0), (1, 0.0), (1, None), (2, 1.0)], "customer_id long, label double")
-    got = {(r.customer_id, r.label): (r.customer_closed, round(r.customer_win_rate, 6))
-           for r in fc.with_history(rows).collect()}
-    prior = 2.0 / 3.0
-    assert got[(1, 1.0)] == (1.0, round((0 + 5 * prior) / 6, 6))
-    assert got[(1, None)] == (2.0, round((1 + 5 * prior) / 7, 6))
-    assert got[(2, 1.0)] == (0.0, round(prior, 6))
+def test_history_holds_earlier_days_only(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    rows = spark.createDataFrame(
+        [(1, 1, day(2), 1.0), (2, 1, day(2), 0.0), (3, 1, day(3), None), (4, 1, day(4), 1.0), (5, 1, None, 0.0),
+         (6, 2, day(9), 1.0), (7, None, day(9), None)],
+        "proposal_id long, customer_id long, created_date date, label double")
+    got = {r.proposal_id: (r.customer_closed, r.customer_win_rate) for r in fc.with_history(rows).collect()}
+    smoothed = lambda n, wins: (n, pytest.approx((wins + 5 * 0.6) / (n + 5)))
+    assert got == {1: smoothed(1, 0), 2: smoothed(1, 0), 3: smoothed(3, 1), 4: smoothed(3, 1), 5: smoothed(0, 0),
+                   6: smoothed(0, 0), 7: smoothed(0, 0)}

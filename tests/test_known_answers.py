@@ -452,6 +452,17 @@ def test_win_share_by_industry(spark):
     assert got["Energy"] == (1, 4, D("10.00"), D("0.00"), 0.0)
 
 
+def test_deals_by_month(spark):
+    day = dt.date
+    deals = spark.createDataFrame([
+        ("a", None, "Won", 1, D("10.00"), None, day(2024, 1, 1)), ("b", None, "Won", 1, None, None, day(2024, 1, 31)),
+        ("c", None, "Lost", 1, D("4.50"), None, day(2024, 1, 9)), ("d", None, "Won", 1, D("7.00"), None, day(2024, 2, 1)),
+        ("e", None, "won", 1, D("1.00"), None, day(2024, 2, 1)), ("f", None, "Won", 1, D("1.00"), None, None),
+    ], S.DEALS_SCHEMA)
+    assert {tuple(r) for r in sa.deals_by_month(deals).collect()} == {
+        (day(2024, 1, 1), "Won", 2, D("10.00")), (day(2024, 1, 1), "Lost", 1, D("4.50")), (day(2024, 2, 1), "Won", 1, D("7.00"))}
+
+
 def test_monthly_demand_and_market_size(spark):
     o = spark.createDataFrame([(1, 1, 7, 10, dt.date(2024, 1, 5), None, D("2.00")), (2, 1, 7, -4, dt.date(2024, 1, 31), None, D("3.50")),
                                (3, 1, 7, 1, dt.date(2024, 2, 1), None, None), (4, 1, None, 9, dt.date(2024, 2, 1), None, D("1.00"))], S.ORDERS_SCHEMA)
