@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import replace_text
+from fleetlens.llm.common import replace_text, scratch_table
 
 # Kind, pattern, the shortest value that counts. The last two patterns demand that length
 # themselves, as their matches are whole runs; the many short runs of a text then cost nothing.
@@ -32,6 +32,7 @@ _WIDTH = 128
 
 # How much more likely, as a natural logarithm, a token must be as a random string.
 THRESHOLD = 12.0
+SETTLED = 0.001  # share of the ordinary samples that may still go when fitting ends
 REPLACEMENT = "[secret]"
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -79,34 +80,63 @@ def _pairs(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * _WIDTH + code(i + 1))
 
 
+def _score(pairs: Column, ratios: list[float]) -> Column:
+    """Sum of the ``ratios`` of a token's character pairs."""
+    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
+    return F.aggregate(pairs, F.lit(0.0), lambda acc, pair: acc + F.get(table, pair))
+
+
 def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from ``samples`` (``token``, ``random``).
 
     Known random strings may all be of one make, so half of their model's probability is
-    spread evenly over all characters, and a tenth of the other's for unusual identifiers. A pair counts once for each other token that has it,
-    so that no unlabelled secret vouches for itself. Without samples all ratios are 0.
+    spread evenly over all characters, and a tenth of the other's for unusual identifiers.
+    A pair counts once for each other token that has it, so that no unlabelled secret
+    vouches for itself. Nor do such secrets vouch for each other: samples that evenly drawn
+    characters explain better than the ordinary model are left out of it, and it is fitted
+    again until hardly any more go. Without samples all ratios are 0.
     Rows with a null in either column are left out, and so are one-character tokens.
     The driver receives at most one row for each label and pair of characters.
     """
-    tokens = samples.where("random IS NOT NULL AND length(token) > 1").select("token", "random").distinct()
-    pairs = tokens.select("random", F.explode(F.array_distinct(_pairs(F.col("token")))).alias("pair"))
-    counts = {(row.random, row.pair): row.n - 1 for row in pairs.groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tokens = scratch_table(
+        samples.where("random IS NOT NULL AND length(token) > 1").select("token", "random").distinct()
+        .select("random", _pairs(F.col("token")).alias("pairs"))
+    )
     codes = [ord(c) for c in _ALPHABET]
+    even = 1 / len(codes)
 
-    def model(label: bool) -> dict[int, float]:
+    def count(some: DataFrame) -> tuple[dict[int, int], int]:
+        """For each pair the tokens that have it, less one, and the number of all tokens."""
+        pairs = some.select(F.explode(F.array_append(F.array_distinct("pairs"), F.lit(-1))).alias("pair"))
+        found = {row.pair: row.n for row in pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = found.pop(-1, 0)
+        return {pair: n - 1 for pair, n in found.items()}, total
+
+    def model(counts: dict[int, int]) -> dict[int, float]:
         """Probability of each pair's second character; rare first ones rely on all pairs."""
-        single = {c: 1 + sum(counts.get((label, a * _WIDTH + c), 0) for a in codes) for c in codes}
+        single = {c: 1 + sum(counts.get(a * _WIDTH + c, 0) for a in codes) for c in codes}
         total, found = sum(single.values()), {}
         for a in codes:
-            row = [counts.get((label, a * _WIDTH + c), 0) for c in codes]
+            row = [counts.get(a * _WIDTH + c, 0) for c in codes]
             found |= {a * _WIDTH + c: (n + single[c] / total) / (sum(row) + 1) for c, n in zip(codes, row)}
         return found
 
-    likely, ordinary = model(True), model(False)
-    ratios = [0.0] * (_WIDTH * _WIDTH)
-    for pair, p in ordinary.items():
-        ratios[pair] = log((likely[pair] + 1 / len(codes)) / 2) - log(0.9 * p + 0.1 / len(codes))
-    return ratios
+    def compare(likely: dict[int, float], ordinary: dict[int, float]) -> list[float]:
+        ratios = [0.0] * (_WIDTH * _WIDTH)
+        for pair, p in ordinary.items():
+            ratios[pair] = log(likely[pair]) - log(0.9 * p + 0.1 * even)
+        return ratios
+
+    unlabelled = tokens.where(~F.col("random"))
+    counts, kept = count(unlabelled)
+    gone = kept
+    while gone > SETTLED * kept:
+        ordinary = model(counts)
+        evenly = compare(dict.fromkeys(ordinary, even), ordinary)
+        counts, left = count(unlabelled.where(_score(F.col("pairs"), evenly) < 0))
+        kept, gone = left, kept - left
+    likely = {pair: (p + even) / 2 for pair, p in model(count(tokens.where("random"))[0]).items()}
+    return compare(likely, model(counts))
 
 
 def labelled_tokens(docs: DataFrame) -> DataFrame:
@@ -129,10 +159,8 @@ def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD
     An array sorted by start of (start, rank, end, kind, value) with code-point offsets;
     empty for a null or empty text. Tokens that overlap a pattern span are not repeated.
     """
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    score = lambda token: F.aggregate(_pairs(token), F.lit(0.0), lambda acc, pair: acc + F.get(table, pair))
     known = pattern_spans(text)
-    tokens = F.filter(_located(text, LONG_TOKEN, RANDOM, len(PATTERNS)), lambda s: score(s["value"]) >= threshold)
+    tokens = F.filter(_located(text, LONG_TOKEN, RANDOM, len(PATTERNS)), lambda s: _score(_pairs(s["value"]), ratios) >= threshold)
     new = lambda k: F.filter(tokens, lambda s: ~F.exists(k, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"])))
     # One-element transform: names the pattern spans, so that they are computed once.
     merged = F.transform(F.array(known), lambda k: F.array_sort(F.concat(k, new(k))))
