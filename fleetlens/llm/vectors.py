@@ -27,7 +27,6 @@ POSTED_ROWS = 1000  # vectors whose postings are built at a time
 NEIGHBOURS = 10
 QUERY_EVERY = 100
 PIVOTS = 128
-PERMUTATION = 64
 CANDIDATE_SHARE = 0.1
 QUERY_BLOCK = 10_000
 
@@ -212,10 +211,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
 
 
 class PermutationIndex:
-    """Vectors as the order of their nearest pivots, posted under each of these pivots.
+    """Vectors as the order of all pivots by distance, posted under each pivot.
 
     A posting's weight is highest for the nearest pivot. Adding up the smaller weight of
-    query and vector over the pivots they share orders vectors by their footrule distance.
+    query and vector over the pivots orders vectors by their footrule distance.
     """
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
@@ -225,9 +224,8 @@ class PermutationIndex:
         self.postings[order, np.arange(len(vectors))[:, None]] = weights
 
     def permutations(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        length = min(PERMUTATION, len(self.pivots))
         away = (self.pivots**2).sum(axis=1) - 2 * x @ self.pivots.T
-        return np.argsort(away, axis=1, kind="stable")[:, :length], np.arange(length, 0, -1, dtype=np.int16)
+        return np.argsort(away, axis=1, kind="stable"), np.arange(len(self.pivots), 0, -1, dtype=np.int16)
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query ``k`` or more rows by footrule distance, with exact distances.

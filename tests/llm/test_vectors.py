@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+
 from fleetlens.llm import vectors
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
@@ -72,6 +74,30 @@ def test_neighbours_among_many_equal_vectors(spark, points):
     assert [(r.vec_id, r.score) for r in found] == [(v, 0.0) for v in [7, *range(19_101, 19_110)]]
 
 
+def recall(spark, points, queries, k=10):
+    """Share of the true neighbours that are found when one task holds all of ``points``."""
+    every = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>").coalesce(1)
+    found = {}
+    for r in vectors.nearest_vectors(every, every.where(F.col("vec_id").isin([int(q) for q in queries])), k).collect():
+        found.setdefault(r.query_id, []).append(r.score)
+    hits = 0
+    for q in queries:
+        away = np.sqrt(((np.delete(points, q, axis=0) - points[q]) ** 2).sum(axis=1))
+        hits += (np.array(found[q]) <= np.partition(away, k - 1)[k - 1] + 1e-9).sum()
+    return hits / (k * len(queries))
+
+
+@pytest.fixture(scope="module")
+def embeddings(spark):
+    rows = vectors.usable_vectors(spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet")).orderBy("vec_id").collect()
+    return np.array([r.embedding for r in rows], dtype=float)
+
+
+def test_recall_where_a_tenth_are_candidates(spark, embeddings):
+    assert len(embeddings) >= 1500
+    assert recall(spark, embeddings, range(0, len(embeddings), 5)) >= 0.9
+
+
 def test_near_duplicates_in_different_lists_are_counted_once_each(spark):
     """Many vectors around one direction fall into many lists; every link counts at both ends."""
     draw = np.random.default_rng(9)
