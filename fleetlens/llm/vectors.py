@@ -248,12 +248,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
     id. A vector is never its own neighbour. Queries and vectors that can't be compared
     take no part, and repeated rows count once. Queries are sent to the vectors in blocks
     of about ``QUERY_BLOCK``, so their size is bounded; each partition indexes its vectors
-    and returns its own best.
+    and returns its own best. Equal vectors are indexed once, so that they don't push others
+    out of the candidates.
     """
     spark = vectors.sparkSession
     ship_code(spark)
     usable = usable_vectors(vectors)
-    pivots = _sample(usable, PIVOTS)
+    pivots = _sample(usable.select("embedding").distinct(), PIVOTS)
     asked = scratch_table(usable.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").distinct())
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
 
@@ -267,14 +268,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
                 if not len(batch) or not len(points):
                     continue
                 batch = batch.sort_values("vec_id", kind="stable")
-                ids, rows = batch["vec_id"].to_numpy(), np.array(batch["embedding"].tolist(), dtype=np.float64)
-                new = np.append(True, (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]).any(axis=1))  # not a repeated row
-                ids, found, index = ids[new], [], PermutationIndex(rows[new], pivots)
+                rows = np.array(batch["embedding"].tolist(), dtype=np.float64) + 0.0  # no negative zeros
+                vector, _ = pd.factorize(np.array([row.tobytes() for row in rows], dtype=object))
+                index = PermutationIndex(rows[np.unique(vector, return_index=True)[1]], pivots)
+                # Each vector's smallest ids: k, and one more as the query may be among them.
+                copies = pd.DataFrame({"vector": vector, "vec_id": batch["vec_id"].to_numpy()}).drop_duplicates()
+                copies = copies[copies.groupby("vector").cumcount() <= k].sort_values("vector", kind="stable")
+                ids, starts = copies["vec_id"].to_numpy(), np.searchsorted(copies["vector"], np.arange(len(index.vectors) + 1))
+                found = []
                 for query_id, (near, away) in zip(query_ids, index.search(points, k)):
-                    other = ids[near] != query_id
+                    best = np.lexsort((near, away))[: 2 * k]  # vectors are in the order of their smallest ids
+                    same = [ids[starts[v] : starts[v + 1]] for v in near[best]]
+                    near, away = np.concatenate(same), np.repeat(away[best], [len(some) for some in same])
+                    other = near != query_id
                     near, away = near[other], away[other]
-                    best = np.lexsort((ids[near], away))[: 2 * k]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": away[best]}))
+                    best = np.lexsort((near, away))[: 2 * k]
+                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": near[best], "score": away[best]}))
                 yield pd.concat(found)
 
         return usable.mapInPandas(search, "query_id long, vec_id long, score double")

@@ -98,6 +98,18 @@ def test_recall_where_a_tenth_are_candidates(spark, embeddings):
     assert recall(spark, embeddings, range(0, len(embeddings), 5)) >= 0.9
 
 
+def test_many_copies_of_a_vector_do_not_push_out_nearer_ones(spark, embeddings):
+    """Queries near a much copied vector, each with at least ten nearer neighbours."""
+    squares = (embeddings**2).sum(axis=1)
+    away = squares[:, None] + squares - 2 * embeddings @ embeddings.T
+    central = np.argsort(away, axis=1).argsort(axis=1).sum(axis=0).argmin()  # near to many others
+    nearer = (away < away[:, [central]]).sum(axis=1) - 1
+    queries = np.flatnonzero((nearer >= 10) & (nearer < 100))
+    assert len(queries) >= 50
+    points = np.concatenate([embeddings, np.repeat(embeddings[[central]], len(embeddings) // 2, axis=0)])
+    assert recall(spark, points, queries) >= 0.9
+
+
 def test_near_duplicates_in_different_lists_are_counted_once_each(spark):
     """Many vectors around one direction fall into many lists; every link counts at both ends."""
     draw = np.random.default_rng(9)
