@@ -91,11 +91,10 @@ class ProductQuantiser:
         """Each row's own list, and the lists near enough to search for links.
 
         Two linked vectors lie in different lists only if the border between these passes
-        between them. How far a link reaches across a border varies like one coordinate of a
-        random direction; four standard deviations are allowed for. One of the two vectors is
-        within half of that from the border, and it's enough that this one searches.
+        between them. Then one of the two vectors is within half of their distance from the
+        border, and it's enough that this one searches.
         """
-        reach = min(1.0, 4 / np.sqrt(unit.shape[1])) * np.sqrt(2 - 2 * min_cosine) / 2
+        reach = np.sqrt(2 - 2 * min_cosine) / 2
         near = unit @ self.lists.T
         own = near.argmax(axis=1)
         close = near.max(axis=1, keepdims=True) - near <= reach * self.gaps[own] + 1e-9

@@ -32,15 +32,14 @@ def test_links_and_components(spark, points):
     found = {r.vec_id: r for r in vectors.near_duplicate_vectors(table(spark, points)).collect()}
     assert len(found) == len(points) + 6
     links = linked.sum(axis=1) - 1
-    assert sum(found[i].n_links for i in range(len(points))) >= 0.97 * links.sum()
+    assert [found[i].n_links for i in range(len(points))] == links.tolist()
     label = np.arange(len(points))
     for _ in range(len(points)):
         low = np.where(linked, label, len(points)).min(axis=1)
         if (low == label).all():
             break
         label = low
-    assert np.mean([found[i].component_id == label[i] for i in range(len(points))]) > 0.97
-    assert all(found[i].n_links <= links[i] for i in range(len(points)))
+    assert [found[i].component_id for i in range(len(points))] == label.tolist()
     assert all(found[10_000 + 100 * i].n_links == 0 and found[10_000 + 100 * i].kept for i in range(6))
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -118,5 +117,16 @@ def test_near_duplicates_in_different_lists_are_counted_once_each(spark):
     links = (unit @ unit.T >= vectors.MIN_COSINE).sum(axis=1) - 1
     every = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
     found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(every).collect()}
-    assert all(found[i] <= n for i, n in enumerate(links))
-    assert sum(found.values()) % 2 == 0 and sum(found.values()) >= 0.97 * links.sum()
+    assert [found[i] for i in range(len(points))] == links.tolist()
+
+
+def test_links_between_vectors_that_vary_in_few_directions(spark):
+    """Such links reach far across the borders of lists, however long the vectors are."""
+    draw = np.random.default_rng(9)
+    spread = draw.normal(size=(700, 4)) @ np.linalg.qr(draw.normal(size=(96, 4)))[0].T
+    points = (draw.normal(size=96) + spread).astype(np.float32).astype(float)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= vectors.MIN_COSINE).sum(axis=1) - 1
+    every = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(every).collect()}
+    assert [found[i] for i in range(len(points))] == links.tolist()
