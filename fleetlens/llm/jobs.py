@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import (
     language_model,
+    middle,
     mixing,
     near_copies,
     packing,
@@ -109,3 +110,15 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document's text is, learnt from six sevenths of the documents."""
     return language_model.score_documents(read_table(spark, root, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """How each document was cut for filling in its middle, and the text read back."""
+    cut = middle.fill_in_middle(read_table(spark, root, "documents"))
+    parts = middle.read_parts(F.col("text"), F.col("form"))
+    chars = lambda part: F.when(F.col("form") != "plain", F.length(F.col("parts")[part])).cast("long")
+    return cut.withColumn("parts", parts).select(
+        "doc_id", F.col("units").alias("n"), "form", chars("prefix").alias("prefix_chars"),
+        chars("middle").alias("middle_chars"), F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(F.concat("parts.prefix", "parts.middle", "parts.suffix"), 256).alias("restored_sha256"),
+    )
