@@ -33,13 +33,15 @@ def field_units_rows():
 
 
 def field_orders_rows():
+    """Two orders of one item for one unit, an item that two units order, and an undated order."""
     f = "/landing/o1.xlsx"
     return [
-        ("SN-0001", "disc-80", 200, "2024-06-01", D("2.50"), f, RECEIVED),
-        ("SN-0001", "pad", 5, "2024-07-15", D("18.00"), f, RECEIVED),
-        ("SN-0002", "disc-120", 150, "2024-07-01", D("2.75"), f, RECEIVED),
-        ("SN-0003", "filter", 3, "2024-08-01", D("45.00"), f, RECEIVED),
-        ("SN-0004", "disc-220", 100, "2024-09-10", D("3.00"), f, RECEIVED),
+        ("SN-0002", "belt", 7, "2023-03-02", D("4.10"), f, RECEIVED),
+        ("SN-0005", "hose", 1, "2023-05-20", D("61.35"), f, RECEIVED),
+        ("SN-0002", "belt", 3, "2023-04-11", D("4.10"), f, RECEIVED),
+        ("SN-0004", "nozzle", 12, None, D("0.99"), f, RECEIVED),
+        (" sn-0001", "hose", 2, "2022-12-09", D("60.00"), f, RECEIVED),
+        ("SN-0003", "Belt", 1, "2022-12-09", D("9.05"), f, RECEIVED),
     ]
 
 
@@ -118,12 +120,11 @@ SEGMENTS_SCHEMA = (
 
 
 def segments_rows():
+    """A growing, a steady and a halving market."""
     return [
-        ("a", 81.9, 5.8, 38.0, "slow prep", 10.0),
-        ("b", 34.2, 4.2, 22.0, "corrosion", 8.0),
-        ("c", 22.7, 9.1, 45.0, "finish", 7.0),
-        ("d", 18.4, 6.3, 31.0, "compliance", 6.0),
-        ("e", 15.6, 3.9, 55.0, "quality", 9.0),
+        ("tools", 200.0, 10.0, 25.0, "dust", 4.0),
+        ("pumps", 50.0, 0.0, 80.0, None, 6.0),
+        ("rails", 8.0, -50.0, 12.0, "noise", 9.0),
     ]
 
 

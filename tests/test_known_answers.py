@@ -56,8 +56,7 @@ def test_field_summaries(field_units, field_orders):
         ("Aerospace", 2, D("170000.50")), ("Rail", 1, D("120000.00"))]
     assert rows(fo.revenue_summary(units)) == [(5, D("290000.50"), D("360010.50"))]
     spend = {r[0]: (r[1], r[2]) for r in rows(fo.consumables_spend(orders))}
-    assert spend == {"disc-80": (200, D("500.00")), "pad": (5, D("90.00")), "disc-120": (150, D("412.50")),
-                     "filter": (3, D("135.00")), "disc-220": (100, D("300.00"))}
+    assert spend == {"belt": (10, D("41.00")), "hose": (3, D("181.35")), "nozzle": (12, D("11.88")), "Belt": (1, D("9.05"))}
     assert fo.orphan_orders(orders, units).count() == 0
     unknown = units.filter(F.col("serial_number") == "SN-0005").first()
     assert unknown.industry == "Unknown" and unknown.customer == ""
@@ -376,13 +375,12 @@ def test_market_golden_values(spark):
     proj = {}
     for r in mk.project_growth(seg).collect():
         proj.setdefault(r.segment, []).append((r.year, r.projected_size))
-    assert [v for _, v in sorted(proj["a"])] == [86.65, 91.68, 96.99, 102.62, 108.57]
-    assert [v for _, v in sorted(proj["d"])] == [19.56, 20.79, 22.10, 23.49, 24.97]
+    assert [v for _, v in sorted(proj["tools"])] == [220.0, 242.0, 266.2, 292.82, 322.1]
+    assert [v for _, v in sorted(proj["rails"])] == [4.0, 2.0, 1.0, 0.5, 0.25]
     ranked = [(r.rank, r.segment, r.addressable_market, r.opportunity_score) for r in mk.rank_segments(seg).collect()]
-    assert ranked == [(1, "a", 41.26, 6.26), (2, "e", 10.39, 6.23), (3, "c", 15.79, 5.03),
-                      (4, "b", 9.24, 4.74), (5, "d", 7.74, 4.06)]
-    assert mk.top_opportunity(seg).first().segment == "a"
-    assert mk.top_opportunity(seg, "c").first().addressable_market == 15.79
+    assert ranked == [(1, "pumps", 40.0, 5.4), (2, "rails", 0.03, 3.86), (3, "tools", 80.53, 2.95)]
+    assert mk.top_opportunity(seg).first().segment == "pumps"
+    assert mk.top_opportunity(seg, "tools").first().addressable_market == 80.53
     assert mk.top_opportunity(seg, "zz").count() == 0
     with pytest.raises(ValueError):
         mk.project_growth(seg, horizon=0)
