@@ -21,6 +21,7 @@ from fleetlens.functions.text import (
     clean_text,
     is_blank,
     normalize_key,
+    normalize_name,
     status_flag,
     strip,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "malformed_date",
     "month_start",
     "normalize_key",
+    "normalize_name",
     "parse_date_lenient",
     "parse_date_strict",
     "round_exact",

@@ -36,6 +36,11 @@ def normalize_key(col: Column | str) -> Column:
     return F.upper(strip(col))
 
 
+def normalize_name(col: Column | str) -> Column:
+    """A typed name for comparison: stripped, upper-cased, each inner run of white space one space."""
+    return F.upper(F.regexp_replace(strip(col), f"[{WHITESPACE}]+", " "))
+
+
 def clean_text(col: Column | str, default: str | None = None) -> Column:
     """Fill a missing value with ``default``, then strip.
 

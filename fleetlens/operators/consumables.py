@@ -9,11 +9,14 @@ joins only the per-unit aggregates, never the raw orders.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import as_date, month_start
+from fleetlens.session import checkpoint_dir
 
 
 def industry_consumables_spend(consumable_orders: DataFrame, units: DataFrame, customers: DataFrame) -> DataFrame:
@@ -152,3 +155,73 @@ def consumable_stock_cover(
             (below_level | short_cover).alias("reorder_now"),
         )
     )
+
+
+def reorder_forecast(consumables: DataFrame, consumable_orders: DataFrame, units: DataFrame,
+                     as_of: str | dt.date | None = None) -> DataFrame:
+    """Expected monthly demand per consumable from the installed base, and the months its reorder level covers.
+
+    Over the 365 days up to ``as_of``, what installed units used while in service is divided by
+    their days of service, which gives the demand of one unit and day; times the number of
+    installed units and the days of a mean month. So units deployed lately count in full, though
+    they have ordered little yet. Orders from before a unit's deployment, or by units that are
+    not installed now, don't count.
+
+    Orders are summed per unit, item and day before they meet the units, so a unit with a large
+    share of all orders brings few rows.
+    """
+    last = as_date(as_of)
+    first = F.date_sub(last, 364)
+    installed = units.where((F.col("status") == "Deployed") & (F.col("deployed_date") <= last)).select(
+        "unit_id", F.greatest("deployed_date", first).alias("_since"))
+    base = installed.agg(F.count(F.lit(1)), F.sum(F.datediff(last, "_since") + 1)).first()
+    count, unit_days = base[0], base[1] or 1
+    used = (
+        consumable_orders.where(F.col("order_date").between(first, last))
+        .groupBy("unit_id", "consumable_id", "order_date").agg(F.sum("quantity").alias("_qty"))
+        .join(installed, "unit_id").where("order_date >= _since")
+        .groupBy("consumable_id").agg(F.sum("_qty").alias("_used"))
+    )
+    demand = F.coalesce("_used", F.lit(0)) / F.lit(float(unit_days)) * F.lit(float(count)) * F.lit(365.0) / F.lit(12.0)
+    return consumables.join(used, "consumable_id", "left").select(
+        "consumable_id", "item_name", "reorder_level", demand.alias("expected_monthly_demand"),
+        F.when(demand > 0, F.col("reorder_level") / demand).alias("months_covered"),
+    )
+
+
+# Items of a basket whose pairs one row lists; larger baskets are spread over several rows.
+PAIR_BLOCK = 32
+
+
+def bought_together(consumable_orders: DataFrame, min_percent: float = 1) -> DataFrame:
+    """Pairs of consumables that at least ``min_percent`` percent of all ordering units order both of.
+
+    ``lift`` above 1 means ordered together more often than by chance. Dates, quantities and
+    repeated orders don't matter.
+
+    A pair is never more frequent than its rarer item, so rarer items are dropped first. That
+    leaves at most (mean items per unit) x 100 / ``min_percent`` items, whatever the number of
+    orders, and bounds every basket. A basket's items are dealt in blocks: each row pairs one
+    block with the items after it, and the rows are spread over all tasks, so a unit that orders
+    everything is worked on by many. Pairs are counted where they arise.
+    """
+    checkpoint_dir(consumable_orders.sparkSession)
+    ordered = consumable_orders.select("unit_id", "consumable_id").dropna().distinct().checkpoint()
+    everyone = ordered.select("unit_id").distinct().count()
+    enough = max(1, math.ceil(Decimal(str(min_percent)) * everyone / 100))
+    frequent = ordered.groupBy("consumable_id").agg(F.count(F.lit(1)).alias("units")).where(F.col("units") >= enough)
+    baskets = (
+        ordered.join(frequent, "consumable_id", "left_semi").groupBy("unit_id")
+        .agg(F.array_sort(F.collect_list("consumable_id")).alias("items")).where("size(items) > 1")
+    )
+    blocks = baskets.select(
+        "unit_id", "items", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(PAIR_BLOCK))).alias("start"),
+    ).repartition("unit_id", "start")
+    firsts = blocks.select("items", "start", F.posexplode(F.slice("items", F.col("start"), PAIR_BLOCK)).alias("place", "item_a"))
+    pairs = firsts.select("item_a", F.explode(
+        F.slice("items", F.col("start") + F.col("place") + 1, F.size("items"))).alias("item_b"))
+    both = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("units_both")).where(F.col("units_both") >= enough)
+    support = lambda side: frequent.select(F.col("consumable_id").alias(f"item_{side}"), F.col("units").alias(f"units_{side}"))
+    lift = F.col("units_both") * F.lit(float(everyone)) / (F.col("units_a").cast("double") * F.col("units_b"))
+    return both.join(support("a"), "item_a").join(support("b"), "item_b").select(
+        "item_a", "item_b", "units_a", "units_b", "units_both", lift.alias("lift"))

@@ -16,6 +16,8 @@ reproduces those numbers for comparison.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,6 +201,43 @@ def investment_statement(scenarios: DataFrame, horizon: int = 5) -> DataFrame:
     return _yearly(scenarios, h).selectExpr("scenario_id", f"inline(array({items}))")
 
 
+# The inputs that the model reads, as columns of a scenario.
+MODEL_INPUTS = COST_LINES + [
+    "workers", "operators", "hourly_wage", "hours_per_day", "days_per_year", "manual_rework_rate",
+    "automated_rework_rate", "rework_cost", "jobs_per_year", "injuries_per_year", "injury_cost",
+]
+
+
+def investment_sensitivity(scenarios: DataFrame, percent: float = 10, horizon: int = 5) -> DataFrame:
+    """How far each input moves a scenario's net benefit over the horizon: one row per scenario and input.
+
+    Each input in turn is lowered and raised by ``percent`` of its own value, the others stay.
+    ``swing`` is the difference, negative when raising the input hurts. A scenario with a NULL
+    input has no values. The model is evaluated for every changed input inside the scenario's
+    row, without a shuffle.
+    """
+    h = _check_horizon(horizon)
+    first, later, savings = f"({total_cost_sql(1)})", f"({total_cost_sql(2)})", f"({savings_sql()['total_savings']})"
+
+    def changed(sql: str, name: str, factor: float) -> str:
+        return re.sub(rf"\b{name}\b", f"({name} * {factor!r}D)", sql)
+
+    # Savings and costs after each change, then the net benefits added up in the order of the years.
+    sides = {"low": 1 - percent / 100, "high": 1 + percent / 100}
+    parts, rows = [], []
+    for i, name in enumerate(MODEL_INPUTS):
+        for side, factor in sides.items():
+            parts += [f"{changed(sql, name, factor)} AS {part}_{side}_{i}"
+                      for part, sql in (("savings", savings), ("first", first), ("later", later))]
+        net = {side: " + ".join([f"(savings_{side}_{i} - first_{side}_{i})"] + [f"(savings_{side}_{i} - later_{side}_{i})"] * (h - 1))
+               for side in sides}
+        rows.append(f"named_struct('input', '{name}', 'low_net_benefit', {net['low']}, 'high_net_benefit', {net['high']})")
+    return (
+        scenarios.selectExpr("scenario_id", *parts).selectExpr("scenario_id", f"inline(array({', '.join(rows)}))")
+        .selectExpr("*", "high_net_benefit - low_net_benefit AS swing")
+    )
+
+
 def best_scenarios(scenarios: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` scenarios with the largest five-year net benefit (ties: smaller id).
 

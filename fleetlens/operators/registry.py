@@ -1,4 +1,4 @@
-"""Keeping the fleet ``units`` table in step with field reports.
+"""Keeping the fleet's ``units`` and ``customers`` in step with field reports and the sales sheet.
 
 Field workbooks report units by serial number as typed; the fleet table is keyed by
 ``unit_id``. Matching is on the serial stripped and upper-cased on both sides. The
@@ -7,10 +7,13 @@ latest report per serial (by arrival) is the source of truth for status and depl
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import normalize_key
+from fleetlens.functions import normalize_key, strip
+from fleetlens.operators.defaults import apply_defaults
 from fleetlens.operators.ordering import number_rows
 
 UNITS_COLUMNS = [
@@ -166,3 +169,21 @@ def unit_service_history(
     for f in frames[1:]:
         timeline = timeline.unionByName(f)
     return timeline.filter(F.col("unit_id").isNotNull() & F.col("event_time").isNotNull())
+
+
+def new_customers(customers: DataFrame, deals: DataFrame, loaded_at: str | dt.datetime) -> DataFrame:
+    """Customers rows for companies that ``deals`` names and ``customers`` lacks.
+
+    Names compare stripped and upper-cased; blank ones are no company. One row per company: its
+    least spelling, an industry that its deals give, an id after the largest existing one in the
+    order of the compared names. All other columns take their declared defaults, with
+    ``loaded_at`` as the clock. Deals are reduced to one row per company before the comparison.
+    """
+    name, industry = strip("customer"), strip("industry")
+    named = deals.select(F.upper(name).alias("_key"), name.alias("company_name"), F.nullif(industry, F.lit("")).alias("industry"))
+    companies = named.where("_key <> ''").groupBy("_key").agg(
+        F.min("company_name").alias("company_name"), F.min("industry").alias("industry"))
+    known = customers.select(normalize_key("company_name").alias("_key")).where("_key IS NOT NULL").distinct()
+    last = int(customers.agg(F.max("customer_id")).first()[0] or 0)
+    numbered = number_rows(companies.join(known, "_key", "left_anti"), [F.col("_key").asc()], start=last + 1, id_col="customer_id")
+    return apply_defaults(numbered.drop("_key"), "customers", now=loaded_at)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import field as fo
-from fleetlens.operators import registry
+from fleetlens.operators import history, registry
 from fleetlens.plans.common import LOAD_TIME, job_output, load, run_concurrently, run_folder
 from fleetlens.sources.tables import append_rows, read_table, replace_table, write_csv
 
@@ -233,3 +233,7 @@ def unit_service_history(spark: SparkSession, root: str) -> DataFrame:
     """Timeline per fleet unit of field reports, consumable orders and warranty dates."""
     units, orders, warranties = load(spark, root, "units", "consumable_orders", "warranties")
     return registry.unit_service_history(units, _clean_units(spark, root), orders, warranties)
+
+
+def unit_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.unit_status_periods(load(spark, root, "field_units")[0])

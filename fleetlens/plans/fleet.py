@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import consumables as co
+from fleetlens.operators import dashboard
 from fleetlens.operators import fleet as fl
 from fleetlens.operators import quality as qa
 from fleetlens.operators.defaults import apply_defaults as _apply_defaults
@@ -171,3 +172,17 @@ def warranty_renewal_pipeline(spark: SparkSession, root: str, as_of: dt.date = R
 def consumable_stock_cover(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     consumables, orders = load(spark, root, "consumables", "consumable_orders")
     return co.consumable_stock_cover(consumables, orders, as_of)
+
+
+def consumable_reorder_forecast(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    consumables, orders, units = load(spark, root, "consumables", "consumable_orders", "units")
+    return co.reorder_forecast(consumables, orders, units, as_of)
+
+
+def consumables_bought_together(spark: SparkSession, root: str, min_percent: float = 1) -> DataFrame:
+    return co.bought_together(load(spark, root, "consumable_orders")[0], min_percent)
+
+
+def monthly_kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    units, proposals, orders = load(spark, root, "units", "proposals", "consumable_orders")
+    return dashboard.monthly_kpis(units, proposals, orders)

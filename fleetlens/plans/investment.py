@@ -59,3 +59,7 @@ def investment_model_as_written(spark: SparkSession, root: str, out: str | None
 
 def best_scenarios(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return inv.best_scenarios(_scenarios(spark, root), k)
+
+
+def investment_sensitivity(spark: SparkSession, root: str, percent: float = 10) -> DataFrame:
+    return inv.investment_sensitivity(_scenarios(spark, root), percent)

@@ -16,12 +16,13 @@ FIELD_ORDERS_CSV_SCHEMA = T.StructType([
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS_CSV_SCHEMA,
-             multi_line: bool = False, null_values: tuple[str, ...] = ()) -> DataFrame:
+             multi_line: bool = False, null_values: tuple[str, ...] = (), escape: str = "\\") -> DataFrame:
     """Read every CSV file under ``path`` (header row, ``schema`` applied, no inference).
 
     Values keep their surrounding white space; empty fields, quoted or not, are NULL,
     and so are text fields equal to one of ``null_values``.
     Files are split across tasks unless ``multi_line`` is set for values that span lines.
+    ``escape`` stands before a quote inside a quoted value; a quote itself if they are doubled.
     """
     df = (
         spark.read.schema(schema)
@@ -32,6 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS
         .option("multiLine", "true" if multi_line else "false")
         .option("recursiveFileLookup", "true")
         .option("encoding", "UTF-8")
+        .option("escape", escape)
         .csv(path)
     )
     return df.select(*[

@@ -1,8 +1,8 @@
 """Look up a job of ``fleetlens.plans`` by its query name."""
 
-from fleetlens.plans import field, fleet, investment, market, sales
+from fleetlens.plans import database, field, fleet, investment, market, sales
 
-MODULES = (field, fleet, investment, market, sales)
+MODULES = (database, field, fleet, investment, market, sales)
 
 
 def job(name: str):
