@@ -51,7 +51,10 @@ def normalise(rows, places: int = 9) -> Counter:
 
 def compare(spark_rows, duck_rows, places: int = 9) -> tuple[bool, str]:
     a, b = normalise(spark_rows, places), normalise(duck_rows, places)
-    if a == b:
+    # Two values a rounding error apart may round to different last places; one place less tells.
+    coarser = lambda rows: Counter(tuple(("num", float(f"{v[1]:.{places - 1}g}")) if isinstance(v, tuple) and v[1] != "nan" else v
+                                         for v in row) for row in rows.elements())
+    if a == b or coarser(a - b) == coarser(b - a):
         return True, f"{sum(a.values())} rows equal"
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
