@@ -55,4 +55,19 @@ def test_fleet_status_counts_latest_reports_across_restarts(spark, tmp_path):
     land(later, paths[0], "second", 40, tmp_path)
     field_feeds.fleet_status_stream(spark, *paths)
     assert {tuple(r) for r in field_feeds.read_fleet_status(spark, paths[1]).collect()} == {("Deployed", 2), ("Returned", 3)}
-    assert read_table(spark, paths[1]).columns == ["status", "units"]
+    # The second run wrote its own changes only: one serial left each of two statuses for a third.
+    changes = spark.read.parquet(paths[1]).where("batch > 0").select("status", "change").collect()
+    assert {tuple(r) for r in changes} == {("Deployed", -1), ("Demo", -1), ("Returned", 2)}
+
+
+def test_a_repeated_or_older_report_changes_nothing(spark, tmp_path):
+    units = spark.createDataFrame(S.field_units_rows(), S.FIELD_UNITS_SCHEMA)
+    paths = [str(tmp_path / n) for n in ("landing", "status", "checkpoint")]
+    land(units, paths[0], "first", 5, tmp_path)
+    field_feeds.fleet_status_stream(spark, *paths)
+    before = {tuple(r) for r in field_feeds.read_fleet_status(spark, paths[1]).collect()}
+    older = units.withColumn("status", F.lit("Demo")).withColumn("received_at", F.expr("received_at - INTERVAL 1 DAY"))
+    land(older.unionByName(units), paths[0], "second", 0, tmp_path)
+    field_feeds.fleet_status_stream(spark, *paths)
+    assert {tuple(r) for r in field_feeds.read_fleet_status(spark, paths[1]).collect()} == before
+    assert spark.read.parquet(paths[1]).where("batch > 0").count() == 0
