@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import as_date, month_start
+from fleetlens.operators.ordering import running_total
 from fleetlens.session import checkpoint_dir
 
 
@@ -225,3 +226,23 @@ def bought_together(consumable_orders: DataFrame, min_percent: float = 1) -> Dat
     lift = F.col("units_both") * F.lit(float(everyone)) / (F.col("units_a").cast("double") * F.col("units_b"))
     return both.join(support("a"), "item_a").join(support("b"), "item_b").select(
         "item_a", "item_b", "units_a", "units_b", "units_both", lift.alias("lift"))
+
+
+def stock_allocation(consumables: DataFrame, consumable_orders: DataFrame) -> DataFrame:
+    """What each unshipped order gets of its item's stock, and what is short: one row per order.
+
+    Orders are served in full before the next gets anything, oldest first (no date last, then by
+    id). Orders without a positive quantity or a known item don't wait for anything. The running
+    demand of an item is summed in chunks, so an item that most orders wait for is no burden.
+    """
+    waiting = consumable_orders.where("shipped_date IS NULL AND quantity > 0").select(
+        "order_id", "consumable_id", "unit_id", "order_date", "quantity")
+    known = waiting.join(consumables.select("consumable_id", F.greatest("stock_qty", F.lit(0)).alias("_stock")), "consumable_id")
+    order = [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()]
+    demand = running_total(known, "consumable_id", order, "quantity", "_demand")
+    left = F.greatest(F.col("_stock") - (F.col("_demand") - F.col("quantity")), F.lit(0))
+    return demand.withColumn("allocated", F.least("quantity", left)).select(
+        "order_id", "consumable_id", "unit_id", "order_date", "quantity", "allocated",
+        (F.col("quantity") - F.col("allocated")).alias("shortage"),
+        F.when(F.col("allocated") == F.col("quantity"), "full").when(F.col("allocated") == 0, "none").otherwise("part").alias("outcome"),
+    )

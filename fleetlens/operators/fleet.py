@@ -309,3 +309,29 @@ def warranty_renewal_pipeline(
         )
         .orderBy("end_date", "warranty_id")
     )
+
+
+def warranty_gaps(units: DataFrame, warranties: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Periods from a unit's deployment to ``as_of`` in which no warranty covered it.
+
+    One row per deployed unit and gap, with its first and last day. Both days of a warranty are
+    covered; one with a missing date, or an end before its start, covers nothing.
+
+    Warranties are reduced to the latest end per unit and start day first, so a unit brings no
+    more rows to its window than there are days. There, a gap opens where a warranty starts after
+    everything before it has ended; a closing row after ``as_of`` finds the last gap.
+    """
+    today = as_date(as_of)
+    deployed = units.where((F.col("status") == "Deployed") & (F.col("deployed_date") <= today)).select(
+        "unit_id", "serial_number", "deployed_date")
+    covers = warranties.where("start_date <= end_date").groupBy("unit_id", F.col("start_date").alias("_from")).agg(
+        F.max("end_date").alias("_to")).where((F.col("_from") <= today))
+    closing = deployed.select("*", F.date_add(today, 1).alias("_from"), F.lit(None).cast("date").alias("_to"))
+    earlier = Window.partitionBy("unit_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    covered_to = F.greatest(F.max("_to").over(earlier), F.date_sub("deployed_date", 1))
+    return (
+        deployed.join(covers, "unit_id").unionByName(closing)
+        .select("unit_id", "serial_number", F.date_add(covered_to, 1).alias("gap_start"), F.date_sub("_from", 1).alias("gap_end"))
+        .where("gap_start <= gap_end")
+        .withColumn("gap_days", (F.datediff("gap_end", "gap_start") + 1).cast("int"))
+    )

@@ -34,6 +34,10 @@ STATEMENT_LINES = (
 )
 
 
+# Steps that find an internal rate of return; a handful do for usual horizons.
+NEWTON_STEPS = 60
+
+
 def _check_horizon(horizon: int) -> int:
     horizon = int(horizon)
     if horizon < 1:
@@ -255,3 +259,36 @@ def best_scenarios(scenarios: DataFrame, k: int = 10) -> DataFrame:
         rank.cast("int").alias("rank"), "scenario_id", "net_benefit", "total_cost",
         "total_savings", "payback_years",
     ).orderBy("rank")
+
+
+def investment_returns(scenarios: DataFrame, discount_rate: float = 0.1, horizon: int = 5) -> DataFrame:
+    """Net present value, internal rate of return and discounted payback, one row per scenario.
+
+    One-off costs are paid at the start; savings less running costs come in at the end of every
+    year. The internal rate of return makes the net present value 0. It exists if both outlay and
+    yearly flow are positive and is found by Newton's method on the yearly discount factor: the
+    discounted sum is convex in it, so steps from an upper bound never overshoot. ``payback_years``
+    is the year by whose end the discounted flows cover the outlay; 0 if there is none to cover,
+    NULL if that takes longer than the horizon. Everything happens inside the scenario's row.
+    """
+    h = _check_horizon(horizon)
+    if discount_rate <= -1:
+        raise ValueError(f"discount_rate must be above -1, got {discount_rate}")
+    flows = scenarios.selectExpr(
+        "scenario_id", "purchase_price + installation + training AS outlay",
+        f"({savings_sql()['total_savings']}) - annual_maintenance - annual_consumables AS flow")
+
+    def discounted(years: int) -> str:
+        return " + ".join(f"flow / {(1 + discount_rate) ** year!r}D" for year in range(1, years + 1))
+
+    # v + v^2 + ... + v^h and its derivative, written as nested products.
+    total, slope = "1.0D", f"{float(h)}D"
+    for power in range(h - 1, 0, -1):
+        total, slope = f"(1.0D + v * {total})", f"({float(power)}D + v * {slope})"
+    step = f"v - (v * {total} - outlay / flow) / {slope}"
+    factor = f"aggregate(sequence(1, {NEWTON_STEPS}), least(outlay / flow, power(outlay / flow, 1.0D / {h})), (v, i) -> {step})"
+    paid = " ".join(f"WHEN {discounted(year)} >= outlay THEN {year}" for year in range(1, h + 1))
+    return flows.selectExpr(
+        "scenario_id", f"{discounted(h)} - outlay AS npv",
+        f"CASE WHEN outlay > 0 AND flow > 0 THEN 1 / ({factor}) - 1 END AS irr",
+        f"CASE WHEN outlay IS NULL OR flow IS NULL THEN NULL WHEN outlay <= 0 THEN 0 {paid} END AS payback_years")

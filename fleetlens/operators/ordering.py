@@ -46,3 +46,21 @@ def number_rows(df: DataFrame, order: list[Column], start: int = 1, id_col: str
         id_col, (F.lit(int(start)) + F.col("_offset") + position).cast("bigint")
     )
     return numbered.select(id_col, *df.columns)
+
+
+def running_total(df: DataFrame, group: str, order: list[Column], value: str, name: str = "running_total") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``group`` up to this one in ``order``.
+
+    A window over a group puts all its rows into one task. Here the rows are range-partitioned by
+    group and order, which cuts large groups into chunks, and checkpointed, which fixes the cuts.
+    Totals run inside each chunk; what the chunks before it add up to comes from one row per
+    chunk. ``order`` must tell the rows of a group apart.
+    """
+    checkpoint_dir(df.sparkSession)
+    chunks = df.repartitionByRange(F.col(group), *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunks.groupBy(group, "_chunk").agg(F.sum(value).alias("_sum")).select(
+        group, "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return chunks.withColumn("_inside", F.sum(value).over(inside)).join(before, [group, "_chunk"]).select(
+        *df.columns, (F.col("_before") + F.col("_inside")).alias(name))

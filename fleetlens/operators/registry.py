@@ -8,11 +8,12 @@ latest report per serial (by arrival) is the source of truth for status and depl
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import normalize_key, strip
+from fleetlens.functions import is_blank, normalize_key, strip
 from fleetlens.operators.defaults import apply_defaults
 from fleetlens.operators.ordering import number_rows
 
@@ -187,3 +188,43 @@ def new_customers(customers: DataFrame, deals: DataFrame, loaded_at: str | dt.da
     last = int(customers.agg(F.max("customer_id")).first()[0] or 0)
     numbered = number_rows(companies.join(known, "_key", "left_anti"), [F.col("_key").asc()], start=last + 1, id_col="customer_id")
     return apply_defaults(numbered.drop("_key"), "customers", now=loaded_at)
+
+
+def _company() -> Column:
+    """What records of one company share: the name, or the record's own id if that is blank."""
+    blank = is_blank("company_name")
+    return F.struct(F.when(~blank, normalize_key("company_name")).alias("name"),
+                    F.when(blank, F.col("customer_id")).alias("alone")).alias("_company")
+
+
+def merge_customers(customers: DataFrame) -> DataFrame:
+    """One row per company, with the number of its records as ``merged_records``.
+
+    Records with the same name, stripped and upper-cased, are one company; a blank name equals no
+    other. The least id is kept. Name and industry come from the company's first record that has
+    them, by id; country with state and contact name with e-mail are taken together from the first
+    record with either. ``created_at`` is the earliest.
+    """
+    filled = lambda *names: reduce(lambda a, b: a | b, [~is_blank(name) for name in names])
+    first = lambda *names: F.min_by(F.when(filled(*names), F.struct(*names)), F.when(filled(*names), F.col("customer_id")))
+    merged = customers.groupBy(_company()).agg(
+        F.min("customer_id").alias("_kept"), first("company_name").alias("_n"), first("industry").alias("_i"),
+        first("country", "state").alias("_c"), first("contact_name", "contact_email").alias("_p"),
+        F.min("created_at").alias("_at"), F.count(F.lit(1)).alias("merged_records"),
+    )
+    return merged.select(
+        F.col("_kept").alias("customer_id"), "_n.company_name", "_i.industry", "_c.country", "_c.state", "_p.contact_name",
+        "_p.contact_email", F.col("_at").alias("created_at"), "merged_records")
+
+
+def removed_customers(customers: DataFrame) -> DataFrame:
+    """``removed_id`` and ``kept_id`` of every record that merging drops."""
+    records = customers.select(_company(), F.col("customer_id").alias("removed_id"))
+    kept = records.groupBy("_company").agg(F.min("removed_id").alias("kept_id"))
+    return records.join(kept, "_company").where("removed_id <> kept_id").select("removed_id", "kept_id")
+
+
+def repoint(rows: DataFrame, kept_ids: DataFrame) -> DataFrame:
+    """``rows`` with removed customer ids replaced by the kept ones; other references stay as they are."""
+    moved = rows.join(kept_ids.withColumnRenamed("removed_id", "customer_id"), "customer_id", "left")
+    return moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(rows.columns)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions import malformed_date
 from fleetlens.operators import field as fo
 from fleetlens.operators import loading, posting, registry
+from fleetlens.operators.dashboard import monthly_kpis
 from fleetlens.operators.defaults import FLEET_SCHEMAS
 from fleetlens.plans.common import LOAD_TIME, job_output, load, run_concurrently, run_folder
 from fleetlens.sources.csv import read_csv
 from fleetlens.sources.sql import query_tables
-from fleetlens.sources.tables import append_rows, read_table, replace_table, table_exists
+from fleetlens.sources.tables import append_rows, current_version, read_table, replace_table, table_exists
 from fleetlens.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
@@ -151,6 +153,84 @@ def customers_append_from_deals(spark: SparkSession, root: str, out: str | None
     return staged
 
 
+def customers_merge(spark: SparkSession, root: str, out: str | None = None, tables: str | None = None) -> DataFrame:
+    """Merge customer records of one company, and repoint their units and proposals.
+
+    ``tables`` is the folder of the managed tables ``customers``, ``units`` and ``proposals`` to
+    change; without it the job writes its own from the inputs. The map of removed ids is written
+    first, the customers last: kept ids exist before and after, so a run that dies in between
+    leaves no reference without its customer, and the next run completes it. A table that merging
+    doesn't change is not written again. Returns the merged customers with their record counts.
+    """
+    names = ("customers", "units", "proposals")
+    base = tables or run_folder(spark, "customers_merge", out)
+    customers, units, proposals = [read_table(spark, f"{base}/{n}") for n in names] if tables else load(spark, root, *names)
+    merged = replace_table(registry.merge_customers(customers), f"{base}/merged")
+    removed = replace_table(registry.removed_customers(customers), f"{base}/removed_customers")
+    counts = {}
+    for name, rows in (("units", units), ("proposals", proposals)):
+        moved = not tables or rows.join(removed, F.col("customer_id") == F.col("removed_id"), "left_semi").limit(1).count()
+        now = replace_table(registry.repoint(rows, removed), f"{base}/{name}") if moved else rows
+        counts[name] = now.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+    kept = merged.drop("merged_records")
+    if not tables or kept.exceptAll(customers).limit(1).count() or removed.limit(1).count():
+        replace_table(kept, f"{base}/customers")
+    found = merged.join(counts["units"], "customer_id", "left").join(counts["proposals"], "customer_id", "left")
+    return found.fillna(0, ["units", "proposals"])
+
+
+def published_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The folders that make up each table as of the last complete nightly update in ``folder``."""
+    paths: dict[str, list[str]] = {}
+    if table_exists(spark, f"{folder}/published"):
+        for name, path in read_table(spark, f"{folder}/published").orderBy("place").select("name", "path").collect():
+            paths.setdefault(name, []).append(path)
+    return paths
+
+
+def nightly_fleet_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Update units, order table and monthly key figures from the field workbooks, all together or not at all.
+
+    The latest field reports are merged into the units first, then field orders are posted
+    against the merged units, so orders of new units post too. Orders with a malformed date are
+    set aside in ``set_aside``. Returns the key figures.
+
+    Every table is written to a folder of this run. One small table, ``published``, names the
+    folders that count, and replacing it at the end is the only step that readers see; a run that
+    fails at any point leaves everything as it was. The order table is never copied: a run adds a
+    folder with its new orders. The first run in ``out`` starts from the input tables. A second
+    run over the same workbooks finds nothing to post.
+    """
+    folder = job_output(spark, "nightly_fleet_update", out)
+    run = run_folder(spark, "nightly_fleet_update", out)
+    raw_units, raw_orders, consumables, proposals = load(spark, root, "field_units", "field_orders", "consumables", "proposals")
+    paths = published_paths(spark, folder) or {
+        "units": [f"{root}/units.parquet"], "consumable_orders": [f"{root}/consumable_orders.parquet"]}
+    units, orders = spark.read.parquet(*paths["units"]), spark.read.parquet(*paths["consumable_orders"])
+
+    reports = replace_table(fo.latest_unit_reports(fo.clean_field_units(raw_units)), f"{run}/reports")
+    merged = replace_table(registry.merge_units(units, reports), f"{run}/units")
+    bad_date = malformed_date(F.col("order_date").cast("string"))
+    replace_table(raw_orders.where(bad_date), f"{run}/set_aside")
+    arrived = fo.dedup_orders(fo.clean_field_orders(raw_orders.where(~bad_date), strict=False))
+    if "posted" in paths:
+        arrived = posting.orders_not_in(arrived, spark.read.parquet(*paths["posted"]))
+    resolved = posting.resolve_orders(arrived, merged, consumables)
+    last = int(orders.agg(F.max("order_id")).first()[0] or 0)
+    posted = replace_table(posting.number_orders(resolved, last), f"{run}/posted")
+    added = replace_table(posting.order_rows(posted), f"{run}/consumable_orders")
+    figures = replace_table(monthly_kpis(merged, proposals, orders.unionByName(added)), f"{run}/monthly_kpis")
+
+    written = lambda name: current_version(spark, f"{run}/{name}")
+    paths |= {"units": [written("units")], "monthly_kpis": [written("monthly_kpis")]}
+    if posted.limit(1).count():
+        for name in ("posted", "consumable_orders"):
+            paths[name] = [*paths.get(name, []), written(name)]
+    rows = [(name, place, path) for name, folders in paths.items() for place, path in enumerate(folders)]
+    replace_table(spark.createDataFrame(rows, "name string, place int, path string"), f"{folder}/published")
+    return figures
+
+
 def sql_over_tables(spark: SparkSession, root: str, sql: str = USE_PER_MODEL) -> DataFrame:
     """The result of an analyst's SELECT statement over the input tables that it names."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)

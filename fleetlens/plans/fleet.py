@@ -186,3 +186,13 @@ def consumables_bought_together(spark: SparkSession, root: str, min_percent: flo
 def monthly_kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
     units, proposals, orders = load(spark, root, "units", "proposals", "consumable_orders")
     return dashboard.monthly_kpis(units, proposals, orders)
+
+
+def consumable_stock_allocation(spark: SparkSession, root: str) -> DataFrame:
+    consumables, orders = load(spark, root, "consumables", "consumable_orders")
+    return co.stock_allocation(consumables, orders)
+
+
+def warranty_gaps(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    units, warranties = load(spark, root, "units", "warranties")
+    return fl.warranty_gaps(units, warranties, as_of)

@@ -63,3 +63,7 @@ def best_scenarios(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def investment_sensitivity(spark: SparkSession, root: str, percent: float = 10) -> DataFrame:
     return inv.investment_sensitivity(_scenarios(spark, root), percent)
+
+
+def investment_returns(spark: SparkSession, root: str, discount_rate: float = 0.1, horizon: int = 5) -> DataFrame:
+    return inv.investment_returns(_scenarios(spark, root), discount_rate, horizon)

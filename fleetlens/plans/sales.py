@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import forecast as fc
+from fleetlens.operators import pricing
 from fleetlens.operators import sales as sa
 from fleetlens.plans.common import job_output, load
 from fleetlens.sources.tables import replace_table
@@ -45,3 +46,8 @@ def deal_win_forecast(spark: SparkSession, root: str, threshold: float = 0.5) ->
     """Win probability and expected value of every open proposal (logistic regression)."""
     proposals, customers = load(spark, root, "proposals", "customers")
     return fc.forecast_open_proposals(proposals, customers, threshold)
+
+
+def price_demand_curve(spark: SparkSession, root: str) -> DataFrame:
+    proposals, customers = load(spark, root, "proposals", "customers")
+    return pricing.price_demand_curve(proposals, customers)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 import samples as S
 from fleetlens.operators import consumables as co
-from fleetlens.operators import dashboard, history
+from fleetlens.operators import dashboard, history, pricing
+from fleetlens.operators import fleet as fl
 from fleetlens.operators import investment as inv
+from fleetlens.operators.ordering import running_total
 from fleetlens.plans import database
 from fleetlens.sources import query_tables, read_table, replace_table
 from fleetlens.sources import tables as managed
@@ -249,3 +252,138 @@ def test_sensitivity_of_the_base_case(spark):
     low = inv.investment_sensitivity(scenarios, percent=50).where("scenario_id = 0 AND input = 'workers'").first().low_net_benefit
     assert low == pytest.approx(inv.investment_kpis(halved).first().net_benefit)
     assert "Exchange" not in inv.investment_sensitivity(scenarios)._jdf.queryExecution().executedPlan().toString()
+
+
+# Merging customers and the nightly update --------------------------------------------------
+
+def test_records_of_one_company_become_one(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 1, day)
+    customers = [
+        (3, "Zeta ", " ", None, None, "P", None, at(5)), (1, " ", None, "USA", None, None, None, None),
+        (7, "ZETA", "Rail", " ", "WA", "Q", "q@z.example", at(2)), (9, "zeta", "Marine", "CAN", "ON", None, None, None),
+        (2, None, None, None, None, None, None, at(1))]
+    unit = lambda i, customer: (i, f"s{i}", None, None, None, customer, None, "note")
+    quote = lambda i, customer: (i, customer, None, "Won", 1, D("1.00"), None)
+    tables = {"customers": (customers, S.CUSTOMERS_SCHEMA), "proposals": ([quote(1, 9), quote(2, 3)], S.PROPOSALS_SCHEMA),
+              "units": ([unit(1, 7), unit(2, 1), unit(3, None), unit(4, 99), unit(5, 9)], S.UNITS_SCHEMA)}
+    base = str(tmp_path / "db")
+    for name, (rows, schema) in tables.items():
+        replace_table(frame(spark, rows, schema), f"{base}/{name}")
+    merge = lambda: sorted(map(tuple, database.customers_merge(spark, "", tables=base).collect()))
+    expected = [(1, None, None, "USA", None, None, None, None, 1, 1, 0), (2, None, None, None, None, None, None, at(1), 1, 0, 0),
+                (3, "Zeta ", "Rail", " ", "WA", "P", None, at(2), 3, 2, 2)]
+    assert merge() == expected
+    assert sorted(map(tuple, read_table(spark, f"{base}/removed_customers").collect())) == [(7, 3), (9, 3)]
+    assert {r.unit_id: r.customer_id for r in read_table(spark, f"{base}/units").collect()} == {1: 3, 2: 1, 3: None, 4: 99, 5: 3}
+    versions = [managed.current_version(spark, f"{base}/{t}") for t in tables]
+    again = merge()
+    assert [r[:8] + r[9:] for r in again] == [r[:8] + r[9:] for r in expected]
+    assert [managed.current_version(spark, f"{base}/{t}") for t in tables] == versions
+
+
+def nightly_inputs(spark, folder, orders, status="Deployed"):
+    report = ("sn-2", "m", "Zeta", None, status, "2024-06-02", None, "/landing/u.xlsx", NOW)
+    write_inputs(spark, folder, field_units=([report], S.FIELD_UNITS_SCHEMA), proposals=([], S.PROPOSALS_SCHEMA))
+    return post_inputs(spark, folder, orders)
+
+
+def test_nightly_update_is_published_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    # An order for a unit that only the field reports know, and one with a made-up impossible date.
+    orders = [field_order("SN-2", "sanding belt", 3), field_order("SN-1", "sanding belt", 1, "2024-02-30")]
+    root, out = nightly_inputs(spark, tmp_path / "in", orders), str(tmp_path / "out")
+    expected = [(DAY(2024, 5, 1), 0, 0, 0, D("0.00"), 1, D("6.00")), (DAY(2024, 6, 1), 1, 1, 0, D("0.00"), 0, D("0.00"))]
+    run = lambda folder: sorted(map(tuple, database.nightly_fleet_update(spark, folder, out=out).collect()))
+    table = lambda name: spark.read.parquet(*database.published_paths(spark, out)[name])
+    assert run(root) == expected == run(root)
+    assert sorted(map(tuple, table("consumable_orders").select("order_id", "unit_id").collect())) == [(40, 5), (41, 8)]
+    assert table("units").count() == 4
+    before = database.published_paths(spark, out)
+    later = nightly_inputs(spark, tmp_path / "later", [field_order("SN-2", "sanding belt", 5)], "Returned")
+    monkeypatch.setattr(database, "monthly_kpis", lambda *tables: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run(later)
+    assert database.published_paths(spark, out) == before
+    monkeypatch.undo()
+    run(later)
+    assert table("consumable_orders").count() == 3 and table("units").where("status = 'Returned'").count() == 1
+
+
+# Stock, warranties, returns and prices -----------------------------------------------------
+
+def test_running_totals_of_a_hot_group_are_exact(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("item"), "id", (F.col("id") % 7).alias("n"))
+    totals = running_total(rows.repartition(5), "item", [F.col("id").desc()], "n")
+    found = [r.running_total for r in totals.where("item = 1").orderBy(F.desc("id")).collect()]
+    expected, total = [], 0
+    for i in reversed([i for i in range(3000) if i % 3 > 0 or i == 1]):
+        total += i % 7
+        expected.append(total)
+    assert found == expected and totals.count() == 3000
+
+
+def test_oldest_orders_get_the_stock(spark):
+    order = lambda i, item, quantity, day, shipped=None: (i, None, item, quantity, day and DAY(2024, 1, day), shipped, None)
+    consumables = frame(spark, [(1, None, None, None, 10, None), (2, None, None, None, None, None), (3, None, None, None, -5, None)], S.CONSUMABLES_SCHEMA)
+    orders = frame(spark, [
+        order(5, 1, 4, 2), order(4, 1, 5, 2), order(1, 1, 3, None), order(2, 1, 9, 1, DAY(2024, 1, 3)), order(6, 1, -3, 1), order(7, 1, 2, 3),
+        order(8, 2, 1, 1), order(9, 3, 1, 1), order(10, 99, 1, 1), order(11, None, 1, 1)], S.ORDERS_SCHEMA)
+    found = {r.order_id: (r.allocated, r.shortage, r.outcome) for r in co.stock_allocation(consumables, orders).collect()}
+    assert found == {4: (5, 0, "full"), 5: (4, 0, "full"), 7: (1, 1, "part"), 1: (0, 3, "none"), 8: (0, 1, "none"), 9: (0, 1, "none")}
+
+
+def test_warranty_gaps(spark):
+    unit = lambda i, status="Deployed", day=DAY(2024, 1, 10): (i, f"s{i}", None, None, status, None, day, None)
+    cover = lambda unit_id, a, b: (0, unit_id, a and DAY(2024, 1, a), b and DAY(2024, 1, b), None)
+    units = frame(spark, [unit(1), unit(2), unit(3), unit(4, "Demo"), unit(5, day=None), unit(6, day=DAY(2024, 2, 1)), unit(7)], S.UNITS_SCHEMA)
+    warranties = frame(spark, [
+        cover(1, 1, 12), cover(1, 13, 20), cover(1, 14, 15), cover(1, 14, 15), cover(1, 22, 25),  # nested, adjoining, repeated
+        cover(2, 5, 31), cover(3, 15, 12), cover(3, None, 20), cover(3, 11, None), cover(3, 31, 31), cover(7, 1, 5)], S.WARRANTIES_SCHEMA)
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in fl.warranty_gaps(units, warranties, "2024-01-30").collect()) == [
+        (1, DAY(2024, 1, 21), DAY(2024, 1, 21), 1), (1, DAY(2024, 1, 26), DAY(2024, 1, 30), 5),
+        (3, DAY(2024, 1, 10), DAY(2024, 1, 30), 21), (7, DAY(2024, 1, 10), DAY(2024, 1, 30), 21)]
+
+
+def test_returns_of_an_investment(spark):
+    scenario = lambda i, **changes: (i, *[changes.get(c, v) for c, v in zip(S.SCENARIO_COLUMNS, S.BASE_SCENARIO)])
+    scenarios = frame(spark, [
+        scenario(0), scenario(1, injury_cost=None), scenario(2, purchase_price=-20_000.0), scenario(3, workers=1.0, manual_rework_rate=0.0),
+        scenario(4, purchase_price=9e9), scenario(5, purchase_price=0.0, installation=1.0, training=0.0)], S.SCENARIOS_SCHEMA)
+    found = {r.scenario_id: r for r in inv.investment_returns(scenarios).collect()}
+    assert found[0].npv == pytest.approx(839_640.058, abs=1e-3) and found[0].irr == pytest.approx(0.819142, abs=1e-6)
+    assert found[0].payback_years == 2
+    assert tuple(found[1])[1:] == (None, None, None)
+    assert found[2].irr is None and found[2].payback_years == 0
+    assert found[3].irr is None and found[3].payback_years is None and found[3].npv < 0
+    for i, horizon in ((0, 5), (4, 5), (5, 5), (0, 1), (4, 30), (0, 30)):
+        rate = inv.investment_returns(scenarios.where(f"scenario_id = {i}"), horizon=horizon).first().irr
+        at_rate = inv.investment_returns(scenarios.where(f"scenario_id = {i}"), rate, horizon).first()
+        assert at_rate.npv == pytest.approx(0, abs=1e-5 * (1 + abs(found[i].npv)))
+    undiscounted = inv.investment_returns(scenarios.where("scenario_id = 0"), 0).first().npv
+    assert undiscounted == pytest.approx(inv.investment_kpis(scenarios.where("scenario_id = 0")).first().net_benefit)
+
+
+def test_price_steps_are_the_best_falling_fit(spark):
+    draw = random.Random(3)
+    prices = {"Rail": [draw.randint(1, 60) for _ in range(400)], "Marine": [5, 5, 7]}
+    quotes, customers = [], [(1, "a", "Rail"), (2, "b", "Rail"), (3, "c", "Marine"), (4, "d", None)]
+    for industry, values in prices.items():
+        for p in values:
+            customer = 3 if industry == "Marine" else draw.choice([1, 2])
+            quotes.append((len(quotes), customer, None, draw.choice(["Won"] * (60 - p) + ["Lost"] * p), 3, D(3 * p), None))
+    odd = [(0, 1, None, "won", 1, D(1), None), (0, 1, None, "Won", 0, D(1), None), (0, 4, None, "Won", 1, D(1), None),
+           (0, 1, None, "Lost", 1, None, None), (0, None, None, "Lost", 1, D(1), None)]
+    companies = frame(spark, [(*c, None, None, None, None, None) for c in customers], S.CUSTOMERS_SCHEMA)
+    found = pricing.price_demand_curve(frame(spark, quotes + odd, S.PROPOSALS_SCHEMA), companies).orderBy("industry", "min_price").collect()
+    # The fitted rate at a price is the least, over lower starts, of the greatest mean up to a higher end.
+    points = {}
+    for _, customer, _, status, _, total, _ in quotes:
+        points.setdefault("Marine" if customer == 3 else "Rail", {}).setdefault(int(total / 3), []).append(status == "Won")
+    for industry, by_price in points.items():
+        steps = [r for r in found if r.industry == industry]
+        rates = [r.win_rate for r in steps]
+        assert rates == sorted(set(rates), reverse=True) and sum(r.best for r in steps) == 1
+        mean = lambda a, b: sum(sum(by_price[p]) for p in by_price if a <= p <= b) / sum(len(by_price[p]) for p in by_price if a <= p <= b)
+        for p in by_price:
+            fitted = min(max(mean(a, b) for b in by_price if b >= p) for a in by_price if a <= p)
+            assert next(r.win_rate for r in steps if r.min_price <= p <= r.max_price) == pytest.approx(fitted)
