@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,17 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import hash_sample, scratch_table, ship_code, small_side
+from fleetlens.llm.common import hash_sample, scratch_table, ship_code
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.near_copies import spanning_links
 
 FIT_ROWS = 10_000  # vectors that an index is fitted on, at most; every vector is indexed
 
 MIN_COSINE = 0.95
-LISTS = 256
+LIST_ROWS = 200  # vectors of a list, about, as long as a sample of FIT_ROWS can tell the lists apart
+MAX_LISTS = FIT_ROWS // 4
 SUBSPACES = 8
 CODEWORDS = 64
-GROUP_ROWS = 1024
+GROUP_ROWS = 1024  # members of a list that one task compares at a time
+QUERY_ROWS = 4096  # and vectors that search them
 POSTED_ROWS = 1000  # vectors whose postings are built at a time
 
 NEIGHBOURS = 10
@@ -34,15 +37,18 @@ QUERY_BLOCK = 10_000
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that can be compared.
 
-    Null and zero vectors and those with null or non-finite components stay out, and so do
-    vectors whose length isn't the most frequent one.
+    Null and zero vectors and those with null or non-finite components stay out.
     """
-    finite = vectors.select("vec_id", "embedding").where(
+    return vectors.select("vec_id", "embedding").where(
         "embedding IS NOT NULL AND exists(embedding, x -> x <> 0) AND "
         "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     )
-    common = finite.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return finite.where(F.size("embedding") == (common["n"] if common else 0))
+
+
+def by_length(usable: DataFrame) -> list[DataFrame]:
+    """``usable`` taken apart by the number of components; only vectors of one length compare."""
+    lengths = sorted(n for (n,) in usable.select(F.size("embedding")).distinct().collect())
+    return [usable.where(F.size("embedding") == n) for n in lengths]
 
 
 def _sample(vectors: DataFrame, rows: int) -> np.ndarray:
@@ -74,9 +80,9 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class ProductQuantiser:
     """Coarse lists, and codes for what remains of a unit vector in each subspace."""
 
-    def __init__(self, sample: np.ndarray):
+    def __init__(self, sample: np.ndarray, lists: int):
         unit = _unit(sample)
-        self.lists = k_means(unit, LISTS)
+        self.lists = k_means(unit, lists)
         self.lists /= np.maximum(np.linalg.norm(self.lists, axis=1, keepdims=True), 1e-12)
         rest = unit - self.lists[self.assign(unit)]
         self.parts = np.array_split(np.arange(unit.shape[1]), min(SUBSPACES, unit.shape[1]))
@@ -135,43 +141,75 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable over
     links) and ``kept``. Equal vectors are searched once and count as links of each other.
-    Vectors that can't be compared link with nothing. Repeated rows count as one vector.
+    Vectors that can't be compared link with nothing, and vectors of different lengths don't
+    link. Repeated rows count as one vector.
     """
-    spark = vectors.sparkSession
-    ship_code(spark)
-    usable = usable_vectors(vectors)
+    ship_code(vectors.sparkSession)
+    known = vectors.select("embedding", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")).limit(0)
+    for alike in by_length(usable_vectors(vectors)):
+        known = known.unionByName(_linked_vectors(alike, min_cosine))
+    usable_only = F.when(F.size("embedding") > 0, F.col("embedding"))
+    return (
+        vectors.select("vec_id", usable_only.alias("embedding")).join(known, "embedding", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    )
+
+
+def _linked_vectors(usable: DataFrame, min_cosine: float) -> DataFrame:
+    """Each different vector of ``usable``, all of one length, with its ``n_links`` and ``component_id``.
+
+    A list's members are compared with all vectors that search it. Both are dealt into parts of
+    bounded size, and each part of the members meets each part of the others in a task of its own.
+    How many parts a list needs is counted first, so vectors are copied to where they are needed
+    and nowhere else.
+    """
+    spark = usable.sparkSession
     distinct = scratch_table(
         usable.distinct().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"))
     )
-    sample = _sample(distinct, FIT_ROWS)
-    if not len(sample):
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = spark.sparkContext.broadcast(ProductQuantiser(sample))
+    lists = min(MAX_LISTS, distinct.count() // LIST_ROWS + 1)
+    index = spark.sparkContext.broadcast(ProductQuantiser(_sample(distinct, FIT_ROWS), lists))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
         for batch in batches:
             for at in range(0, batch.num_rows, POSTED_ROWS):
                 few = batch.slice(at, POSTED_ROWS)
-                own, probes = index.value.probes(_unit(_matrix(few["embedding"])), min_cosine)
-                rows = np.repeat(np.arange(len(own)), [len(p) for p in probes])
-                posted = few.take(pa.array(np.concatenate([rows, np.arange(len(own))])))
-                yield pa.RecordBatch.from_pydict({
-                    **{name: posted[name] for name in ("embedding", "id", "n")},
-                    "list": pa.array(np.concatenate([*probes, own]), pa.int32()),
-                    "member": pa.array(np.arange(len(posted)) >= len(rows)),
-                    "own": pa.array(np.concatenate([own[rows], own]), pa.int32()),
-                    "probes": pa.array([None] * len(rows) + probes, pa.list_(pa.int32())),
-                })
+                yield few, *index.value.probes(_unit(_matrix(few["embedding"])), min_cosine)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own, probes in placed(batches):
+            members, queries = (np.bincount(x, minlength=len(index.value.lists)) for x in (own, np.concatenate(probes)))
+            yield pa.RecordBatch.from_pydict({"list": np.arange(len(members), dtype=np.int32), "members": members, "queries": queries})
+
+    sizes = distinct.mapInArrow(count, "list int, members long, queries long").groupBy("list").agg(
+        F.sum("members").alias("members"), F.sum("queries").alias("queries")).orderBy("list").toPandas()
+    # Parts of each list's searching vectors and of its members; a list without members needs no search.
+    parts = np.stack([-(-sizes["queries"] // QUERY_ROWS), -(-sizes["members"] // GROUP_ROWS)])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for few, own, probes in placed(batches):
+            searching = np.repeat(np.arange(len(own)), [len(p) for p in probes])
+            row, of_list = np.concatenate([searching, np.arange(len(own))]), np.concatenate([*probes, own])
+            member = np.arange(len(row)) >= len(searching)
+            # Each row goes to one part of its own kind, and there meets every part of the other kind.
+            mixed = few["id"].to_numpy().astype(np.uint64)[row] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            part = mixed.astype(np.int64) % parts[member.astype(int), of_list].clip(1)
+            meets = parts[1 - member.astype(int), of_list]
+            copy = np.repeat(np.arange(len(row)), meets)
+            other = np.arange(len(copy)) - np.repeat(np.cumsum(meets) - meets, meets)
+            row, of_list, member, part = row[copy], of_list[copy], member[copy], part[copy]
+            own_probes = pa.array([*probes, None], pa.list_(pa.int32())).take(pa.array(np.where(member, row, len(probes))))
+            posted = few.take(pa.array(row))
+            yield pa.RecordBatch.from_pydict({
+                **{name: posted[name] for name in ("embedding", "id", "n")},
+                "list": pa.array(of_list, pa.int32()), "member": pa.array(member), "own": pa.array(own[row], pa.int32()),
+                "probes": own_probes, "pair": pa.array(np.where(member, part << 32 | other, other << 32 | part)),
+            })
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    posted = scratch_table(distinct.mapInArrow(
-        post, f"embedding {kind}, id long, n long, list int, member boolean, own int, probes array<int>"
-    ))
-    # A large list is dealt into parts; each part of its members meets each part of its queries.
-    sizes = scratch_table(posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (2 * GROUP_ROWS)).cast("int").alias("parts")))
-    dealt = posted.join(small_side(sizes), "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    others = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-    groups = others.withColumn("pair", F.when(F.col("member"), F.struct("part", "other")).otherwise(F.struct(F.col("other").alias("part"), F.col("part").alias("other"))))
+    groups = distinct.mapInArrow(
+        post, f"embedding {kind}, id long, n long, list int, member boolean, own int, probes array<int>, pair long")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         of_list = key[0].as_py()
@@ -197,16 +235,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     found = scratch_table(groups.groupBy("list", "pair").applyInArrow(compare, "id long, links long, root long"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = scratch_table(
+    return scratch_table(
         distinct.join(links, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
         .select("embedding", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    usable_only = F.when(F.size("embedding") > 0, F.col("embedding"))
-    return (
-        vectors.select("vec_id", usable_only.alias("embedding")).join(known, "embedding", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-    )
 
 
 class PermutationIndex:
@@ -245,14 +277,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller
     id. A vector is never its own neighbour. Queries and vectors that can't be compared
-    take no part, and repeated rows count once. Queries are sent to the vectors in blocks
+    take no part, vectors of different lengths are no neighbours, and repeated rows count once. Queries are sent to the vectors in blocks
     of about ``QUERY_BLOCK``, so their size is bounded; each partition indexes its vectors
     and returns its own best. Equal vectors are indexed once, so that they don't push others
     out of the candidates.
     """
-    spark = vectors.sparkSession
-    ship_code(spark)
-    usable = usable_vectors(vectors)
+    ship_code(vectors.sparkSession)
+    nothing = vectors.select(
+        F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
+    return reduce(DataFrame.unionByName, [_nearest_alike(alike, queries, k) for alike in by_length(usable_vectors(vectors))], nothing)
+
+
+def _nearest_alike(usable: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``nearest_vectors`` among ``usable``, all of one length."""
+    spark = usable.sparkSession
     pivots = _sample(usable.select("embedding").distinct(), PIVOTS)
     asked = scratch_table(usable.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").distinct())
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))

@@ -44,6 +44,22 @@ def test_links_and_components(spark, points):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_vectors_of_a_rarer_length_are_compared_too(spark, points):
+    few = [(50_000, [1.0, 2.0], None), (50_001, [2.0, 4.0], None), (50_002, [2.0, -1.0], None), (50_003, [1.0, 2.0, 0.0], None)]
+    every = table(spark, points[:300]).where("vec_id < 10000").unionByName(spark.createDataFrame(few, SCHEMA))
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(every).where("vec_id >= 50000").collect()}
+    assert [(found[50_000 + i].n_links, found[50_000 + i].component_id) for i in range(4)] == [
+        (1, 50_000), (1, 50_000), (0, 50_002), (0, 50_003)]
+    near = vectors.nearest_vectors(every, every.where("vec_id = 50002")).orderBy("rank").collect()
+    assert [r.vec_id for r in near] == [50_000, 50_001]
+
+
+def test_lists_in_many_parts_lose_no_link(spark, points, monkeypatch):
+    monkeypatch.setattr(vectors, "GROUP_ROWS", 7)
+    monkeypatch.setattr(vectors, "QUERY_ROWS", 11)
+    test_links_and_components(spark, points)
+
+
 def test_nearest_neighbours(spark, points):
     every = table(spark, points)
     found = {}
