@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 import fleetlens
 from fleetlens.session import checkpoint_dir, ship_package
 
+# The columns of a document that the operators work on.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,6 +60,17 @@ def replace_text(docs: DataFrame, text: Column) -> DataFrame:
     return changed
 
 
+def shielded(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` makes of ``docs``, with all columns of ``docs``.
+
+    ``stage`` sees only the columns of a document and passes the others on unseen, so nothing
+    that it computes can replace an input column of the same name.
+    """
+    others = [c for c in docs.columns if c not in DOCUMENT]
+    packed = docs.select(*[c for c in docs.columns if c in DOCUMENT], F.struct(F.lit(0), *others).alias("_others"))
+    return stage(packed).select(*[F.col("_others")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor."""
     ship_package(spark, fleetlens)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import WORD, replace_text, scratch_table, small_side
+from fleetlens.llm.common import WORD, replace_text, scratch_table, shielded, small_side
 from fleetlens.operators.ordering import number_rows
 
 KEY_RANGES = 1024
@@ -143,7 +143,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
     The document at which a source's budget ends is cut after its last word taken.
     Documents without words stay out.
     """
-    mixed = mix_sources(docs.select([F.col(c) for c in docs.columns]), weights, max_epochs)
+    return shielded(docs, lambda plain: _mixed(plain, weights, max_epochs))
+
+
+def _mixed(docs: DataFrame, weights: tuple[int, ...], max_epochs: int) -> DataFrame:
+    mixed = mix_sources(docs, weights, max_epochs)
     copies = mixed.where("taken > 0").withColumn(
         "_left", F.explode(F.expr("transform(sequence(0, CAST((taken - 1) DIV size AS INT)), i -> taken - i * size)"))
     )

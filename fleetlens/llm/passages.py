@@ -8,6 +8,7 @@ the first are removed.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,40 @@ from fleetlens.llm.common import scratch_table, ship_code, small_side
 
 RUN_PARTS = 3
 RUN_WORDS = 20
+# A part with more words than this is cut further, after about every fourth of its later words.
+LONG_PART = 8
+CUT_EVERY, MOST_WORDS = 4, 64
 
-# Commas end a part too: a copied passage often starts and ends inside a sentence.
-_PART = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]*")
+# Commas end a part too: a copied passage often starts and ends inside a sentence. After the
+# ASCII marks come the ellipsis and the marks of Chinese and Japanese, Arabic and Urdu, and Hindi.
+_ENDS = ".!?,;:\n…。！？，；：、؟،؛۔।॥"
+_PART = re.compile(f"[^{_ENDS}]*[{_ENDS}]*")
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, Japanese and Chinese. Each character is a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_NO_SPACES = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def sentence_parts(text: str) -> Iterator[tuple[list[str], int, int]]:
+    """Words (lower case), start and end (code points) of each part of ``text`` that has words.
+
+    Long parts also end after words picked by their hash, so that copies of a passage are cut
+    alike wherever they begin. Only words that repeat endlessly are cut by their number, ``MOST_WORDS``.
+    """
+    split = _WORD.findall if _NO_SPACES.search(text) else str.split
+    for match in _PART.finditer(text):
+        start, end = match.span()
+        words = split(match[0].lower())
+        if len(words) > LONG_PART + 1:
+            found, first = list(_WORD.finditer(text, start, end)), 0
+            words = [word[0].lower() for word in found]
+            for i in range(LONG_PART, len(words) - 1):
+                if zlib.crc32(words[i].encode()) % CUT_EVERY == 0 or i - first >= MOST_WORDS:
+                    yield words[first : i + 1], start, found[i].end()
+                    first, start = i + 1, found[i].end()
+            words = words[first:]
+        if words:
+            yield words, start, end
 
 
 def sentence_runs(text: str | None, parts: int = RUN_PARTS, words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,13 +65,11 @@ def sentence_runs(text: str | None, parts: int = RUN_PARTS, words: int = RUN_WOR
     import xxhash
 
     hashes, sizes, starts, ends = [], [], [], []
-    for match in _PART.finditer(text or ""):
-        found = match[0].lower().split()
-        if found:
-            hashes.append(xxhash.xxh64_intdigest(" ".join(found)))
-            sizes.append(len(found))
-            starts.append(match.start())
-            ends.append(match.end())
+    for found, start, end in sentence_parts(text or ""):
+        hashes.append(xxhash.xxh64_intdigest(" ".join(found)))
+        sizes.append(len(found))
+        starts.append(start)
+        ends.append(end)
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     first = np.arange(len(sizes))
     last = np.maximum(np.searchsorted(total, total[first] + words), first + parts)

@@ -180,9 +180,9 @@ def train_field(samples: list[str], rounds: int = 4) -> SpanField:
 def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS) -> DataFrame:
     """``doc_id`` and ``entities`` of every row of ``docs``.
 
-    ``entities`` is an array of (kind, start, end, added), with code-point offsets: first
-    the patterns' spans by kind and start, then those that the random field adds, which
-    never overlap them. Null and empty texts have none.
+    ``entities`` is an array of (kind, start, end, added) in the order of kind and start, with
+    code-point offsets: the patterns' spans, and those that the random field adds, which never
+    overlap them. Null and empty texts have none.
     """
     ship_code(docs.sparkSession)
 
@@ -206,7 +206,7 @@ def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS
                 start, end = words[i][0], words[j - 1][1]
                 if lead >= MARGIN and not any(start < e and s < end for _, s, e in known):
                     found.append((KINDS[kind - 1], start, end, True))
-        return found
+        return sorted(found, key=lambda entity: (KINDS.index(entity[0]), entity[1]))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         field = SpanField(weights.value)

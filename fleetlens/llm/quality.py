@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import hash_sample, scratch_table, ship_code, small_side
+from fleetlens.llm.common import hash_sample, scratch_table, shielded, ship_code, small_side
 
 FEATURES = 1 << 16
 MAX_LABELLED = 20_000  # labelled documents that the text classifier is fitted on, at most
@@ -158,3 +158,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, str]
         .withColumn("quality", 1 / (1 + F.exp(-odds)))
         .withColumn("keep", F.col("quality") >= keep_from)
     )
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with their own columns unchanged."""
+    return shielded(docs, lambda plain: judge_documents(plain, labels).where("keep"))

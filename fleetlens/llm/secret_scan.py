@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import replace_text, scratch_table
+from fleetlens.llm.common import replace_text, scratch_table, shielded
 
 # Kind, pattern, the shortest value that counts. The last two patterns demand that length
 # themselves, as their matches are whole runs; the many short runs of a text then cost nothing.
@@ -175,7 +175,11 @@ def scan_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; clean texts stay as they are."""
-    found = scan_secrets(docs.drop("secrets") if "secrets" in docs.columns else docs, threshold)
+    return shielded(docs, lambda plain: _redacted(plain, threshold))
+
+
+def _redacted(docs: DataFrame, threshold: float) -> DataFrame:
+    found = scan_secrets(docs, threshold)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     step = lambda acc, s: F.struct(
         F.greatest(acc["at"], s["end"]).alias("at"),
