@@ -17,8 +17,7 @@ from fleetlens.session import checkpoint_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    judged = quality.judge_documents(docs, jobs.good_labels(spark, sf_dir))
-    return judged.where("keep").select(*docs.columns)
+    return quality.keep_good_documents(docs, jobs.good_labels(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
