@@ -18,7 +18,8 @@ LAZY_JOBS = [
     "fleet_constraint_report", "cost_schedule", "savings_schedule", "investment_schedule",
     "investment_statement", "best_scenarios", "deals_by_status", "deals_by_industry",
     "win_share_by_industry", "deals_by_rep", "deals_by_month", "segment_projections",
-    "top_opportunity", "competitor_landscape", "market_size_by_year",
+    "top_opportunity", "competitor_landscape", "market_size_by_year", "unit_status_history",
+    "monthly_kpi_dashboard", "warranty_gaps", "sql_over_tables", "investment_sensitivity", "investment_returns",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
