@@ -1,10 +1,13 @@
 """Score texts with a hashed maximum-entropy language model.
 
-Words fall into slots: the most frequent have one each, the others share slots by their
-ending. A softmax over classes of slots and one over the slots of a class predict a
-token's slot from hashed features of the words before it; inside a slot, words are as
-likely as they are frequent. The counts of frequent words are sent to every task, those of
-all other words are joined.
+The frequent words have an output each, the others share outputs by their ending. Outputs
+form classes of classes of words, all three levels equally wide, so a token costs three
+short softmaxes instead of one over all outputs. Each level predicts from hashed features of
+the words before. Words that share an output are as likely as they are frequent.
+
+The model grows with the corpus: it has about as many outputs as the square root of the
+number of tokens, and its weight tables widen and lengthen with them. The counts of frequent
+words are sent to every task, those of all other words are joined.
 """
 
 from __future__ import annotations
@@ -22,14 +25,14 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import scratch_table, ship_code
 
 HEAD_WORDS = 200_000  # frequent words whose counts every task holds
-OWN_SLOTS = 192
-CLASSES = 16
-CLASS_SLOTS = 16
-SLOTS = CLASSES * CLASS_SLOTS
-CLASS_ROWS = 1 << 12
-SLOT_ROWS = 1 << 15
+LEVELS = 3  # classes, classes within them, words
+LEAST_WIDTH = 8
+TOP_ROWS = 1 << 12  # feature rows of the first level
+ROWS_A_CHOICE = 2048  # and of the others, for each choice that a level has
 ROUNDS = 2
+LEARNING_RATE = np.float32(0.2)
 BATCH_TOKENS = 1 << 15
+SCORED_TOKENS = 1 << 12  # at a time, to stay in a core's cache
 COUNTED_WORDS = 500_000  # distinct words that a task counts before it passes them on
 MERGED_MODELS = 8
 
@@ -43,10 +46,6 @@ def tokens(text: str | None) -> list[bytes]:
     return found
 
 
-def ending_slot(word: bytes) -> int:
-    return OWN_SLOTS + zlib.crc32(word[-3:]) % (SLOTS - OWN_SLOTS)
-
-
 def held_out(doc_id: Column) -> Column:
     """Documents that the model doesn't learn from; those without an id are learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
@@ -86,83 +85,111 @@ def frequent_words(words: DataFrame, most: int) -> list:
 
 
 class Vocabulary:
-    """Frequent words in order of frequency, and the total count and words of each slot."""
+    """Frequent words in order of frequency, and the output (slot) of every word.
+
+    Of the ``width`` to the power of ``LEVELS`` slots, an eighth is shared by words that have
+    none of their own. ``ending_totals`` holds, for each shared slot, the sum of count + 1 of all
+    words with its endings.
+    """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, slot_totals: np.ndarray):
+    def __init__(self, words: list[bytes], counts: np.ndarray, width: int, ending_totals: dict[int, int]):
+        self.width = width
         self.index = {word: i for i, word in enumerate(words)}
-        self.slots = np.array([i if i < OWN_SLOTS else ending_slot(w) for i, w in enumerate(words)] + list(range(SLOTS)), np.int32)
-        self.log_count = np.log10(counts + 1.0)
-        self.log_slot = np.log10(slot_totals + 1.0)
+        total, self.shared = slot_numbers(width)
+        self.own = total - self.shared
+        slots = [i if i < self.own else self.ending_slot(w) for i, w in enumerate(words)]
+        self.slots = np.array(slots + list(range(self.own, total)), np.int64)
+        self.log_count = np.append(np.log10(counts + 1.0), np.zeros(self.shared))
+        totals = np.zeros(total)
+        for ending, n in ending_totals.items():
+            totals[self.own + ending] = n
+        for i, word in enumerate(words[: self.own]):
+            totals[i] = counts[i] + 1
+            totals[self.ending_slot(word)] -= counts[i] + 1
+        self.log_slot = np.log10(totals + 1.0)
+
+    def ending_slot(self, word: bytes) -> int:
+        return self.own + zlib.crc32(word[-3:]) % self.shared
 
     def encode(self, found: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
         """Ids of tokens, and the tokens that aren't frequent.
 
         The id of such a token stands for its slot and follows those of frequent words.
         """
-        ids = np.array(list(map(self.index.get, found, [-1] * len(found))), dtype=np.int32)
+        ids = np.array(list(map(self.index.get, found, [-1] * len(found))), dtype=np.int64)
         rare = np.flatnonzero(ids < 0)
         others = [found[i] for i in rare.tolist()]
-        ids[rare] = [len(self.index) + ending_slot(word) for word in others]
+        ids[rare] = [len(self.index) - self.own + self.ending_slot(word) for word in others]
         return ids, others
 
 
+def slot_numbers(width: int) -> tuple[int, int]:
+    """All slots of a model of that width, and how many of them are shared."""
+    return width**LEVELS, width**LEVELS // 8
+
+
+def model_width(tokens_seen: int) -> int:
+    """Choices at each level, so that slots grow with the square root of the tokens."""
+    return max(LEAST_WIDTH, round(tokens_seen ** (1 / (2 * LEVELS))))
+
+
 class SlotModel:
-    """Weights of the two softmax layers, a row of outputs for every hashed feature."""
+    """Weights of the softmax levels: a row of ``width`` outputs for every hashed feature."""
 
-    def __init__(self):
-        self.classes = np.zeros((CLASS_ROWS, CLASSES), np.float32)
-        self.slots = np.zeros((SLOT_ROWS, CLASS_SLOTS), np.float32)
+    def __init__(self, width: int, packed: bytes | None = None):
+        self.width = width
+        rows = 1 << round(np.log2(ROWS_A_CHOICE * width))
+        self.sizes = [TOP_ROWS] + [rows] * (LEVELS - 1)
+        flat = np.zeros(sum(self.sizes) * width, np.float32) if packed is None else np.frombuffer(packed, np.float32).copy()
+        self.weights = np.split(flat.reshape(-1, width), np.cumsum(self.sizes)[:-1])
 
     @staticmethod
-    def features(ids: np.ndarray, slots: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """Hashed features of each token's history: n-grams and words skipped to.
+    def features(slots: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Hashed features of each token's history: none, the word before, and words skipped to.
 
         ``position`` counts from the start of the text; what lies before it is 0.
         """
-        before = lambda values, n: np.where(position >= n, np.concatenate([np.zeros(n, np.int64), values[:-n].astype(np.int64) + 1]) if len(values) > n else 0, 0)
-        word, one, two, three = before(ids, 1), before(slots, 1), before(slots, 2), before(slots, 3)
-        history = [one * 0, one, word, one * SLOTS + two, two, three]
-        return np.stack([(h * 8 + i) * 0x9E3779B1 for i, h in enumerate(history)])
+        history = np.zeros((4, len(slots)), np.int64)
+        for n in range(1, len(history)):
+            history[n, n:] = slots[:-n] + 1
+            history[n, position < n] = 0
+        return (history * 8 + np.arange(1, len(history) + 1)[:, None]) * 0x9E3779B1
+
+    def levels(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level the weight rows used, which depend on the classes so far, and the true choice."""
+        for level, size in enumerate(self.sizes):
+            path = slots // self.width ** (LEVELS - level)
+            yield (features + (path + level) * 0x85EBCA6B >> 15) & (size - 1), slots // self.width ** (LEVELS - 1 - level) % self.width
 
     @staticmethod
-    def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        z = weights[rows[0]]
+    def _raised(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unscaled probabilities of the outputs, and their sums."""
+        z = weights.take(rows[0], axis=0)
         for row in rows[1:]:
-            z = z + weights[row]
-        z = np.exp(z - z.max(axis=1, keepdims=True))
-        return z / z.sum(axis=1, keepdims=True)
-
-    def layers(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each softmax: its weights, the weight rows used and the true outputs."""
-        yield self.classes, (features >> 16) % CLASS_ROWS, slots // CLASS_SLOTS
-        in_class = (features + (slots // CLASS_SLOTS).astype(np.int64) * 0x85EBCA6B) >> 16
-        yield self.slots, in_class % SLOT_ROWS, slots % CLASS_SLOTS
+            z += weights.take(row, axis=0)
+        z -= z.max(axis=1, keepdims=True)
+        np.exp(np.maximum(z, -60, out=z), out=z)
+        return z, z.sum(axis=1, keepdims=True)
 
     def log_probability(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """log10 of the probability of each token's slot."""
-        at = np.arange(len(slots))
-        return sum(np.log10(self._softmax(w, rows)[at, true]) for w, rows, true in self.layers(features, slots))
-
-    def learn(self, features: np.ndarray, slots: np.ndarray, squares: list[np.ndarray]) -> None:
-        """One adaptive gradient step on a batch of tokens."""
-        for (weights, rows, true), square in zip(self.layers(features, slots), squares):
-            error = -self._softmax(weights, rows)
+        found = np.zeros(len(slots))
+        for weights, (rows, true) in zip(self.weights, self.levels(features, slots)):
+            raised, total = self._raised(weights, rows)
+            found += np.log10(raised[np.arange(len(true)), true] / total[:, 0])
+        return found
+
+    def learn(self, features: np.ndarray, slots: np.ndarray, squares: list[np.ndarray], used: list[np.ndarray]) -> None:
+        """One adaptive gradient step on a batch of tokens; ``used`` counts the uses of each row."""
+        for weights, square, uses, (rows, true) in zip(self.weights, squares, used, self.levels(features, slots)):
+            raised, total = self._raised(weights, rows)
+            error = np.divide(-raised, total, dtype=np.float64)
             error[np.arange(len(true)), true] += 1
-            step = np.stack([
-                np.bincount(rows.ravel(), np.tile(column, len(rows)), len(weights)) for column in error.T
-            ], axis=1) / len(true)
+            flat = rows.ravel()
+            step = np.stack([np.bincount(flat, np.tile(column, len(rows)), len(weights)) for column in error.T], axis=1).astype(np.float32)
+            uses += np.bincount(flat, minlength=len(weights))
             square += step**2
-            weights += (0.3 * step / np.sqrt(square + 1e-10)).astype(np.float32)
-
-    def pack(self) -> bytes:
-        return self.classes.tobytes() + self.slots.tobytes()
-
-    @classmethod
-    def unpack(cls, packed: bytes | np.ndarray) -> SlotModel:
-        model, flat = cls(), np.frombuffer(packed, np.float32)
-        model.classes = flat[: CLASS_ROWS * CLASSES].reshape(CLASS_ROWS, CLASSES).copy()
-        model.slots = flat[CLASS_ROWS * CLASSES :].reshape(SLOT_ROWS, CLASS_SLOTS).copy()
-        return model
+            weights += LEARNING_RATE * step / np.sqrt(square)
 
 
 def _batches(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple]:
@@ -178,46 +205,53 @@ def _batches(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple]:
             flat = np.concatenate(ids)
             slots = vocabulary.slots[flat]
             position = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield flat, slots, SlotModel.features(flat, slots, position), sizes, rare
+            yield flat, slots, SlotModel.features(slots, position), sizes, rare
             ids, rare, total = [], [], 0
 
 
-def train_model(docs: DataFrame, vocabulary, rounds: int = ROUNDS) -> SlotModel:
-    """Train on all of ``docs``, each text once, in synchronous ``rounds``.
+def train_model(docs: DataFrame, vocabulary, tokens_seen: int, rounds: int = ROUNDS) -> bytes:
+    """Packed weights trained on all of ``docs``, each text once, in synchronous ``rounds``.
 
-    In a round every task takes gradient steps over its texts from the shared weights; the
-    results are averaged, weighted by tokens, a few at a time until one is left.
+    In a round every task takes gradient steps over its texts from the shared weights. Each
+    weight row then becomes the mean over the tasks, weighted by how often they used it; the
+    sums are added up a few tasks at a time until one is left. Beyond one for each core, no
+    more tasks learn than have a token for each weight, so what they pass on stays in
+    proportion to the corpus.
     """
-    model = SlotModel()
+    width = vocabulary.value.width
+    packed = np.concatenate(SlotModel(width).weights)
     context = docs.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, tokens_seen // rounds // packed.size)
     for number in range(rounds):
-        start = context.broadcast(model.pack())
+        start = context.broadcast(packed.tobytes())
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, n = SlotModel.unpack(start.value), 0
-            squares = [np.zeros(own.classes.shape), np.zeros(own.slots.shape)]
+            own = SlotModel(width, start.value)
+            squares = [np.full(w.shape, 1e-6, np.float32) for w in own.weights]
+            used = [np.zeros(len(w), np.float32) for w in own.weights]
             for batch in batches:
                 for _, slots, features, *_ in _batches(batch["text"], vocabulary.value):
                     for at in range(0, len(slots), BATCH_TOKENS):
-                        own.learn(features[:, at : at + BATCH_TOKENS], slots[at : at + BATCH_TOKENS], squares)
-                    n += len(slots)
-            if n:
-                yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "n": [n], "weights": [own.pack()]})
+                        own.learn(features[:, at : at + BATCH_TOKENS], slots[at : at + BATCH_TOKENS], squares, used)
+            uses = np.concatenate(used)[:, None]
+            if uses.any():
+                sums = np.hstack([np.concatenate(own.weights) * uses, uses])
+                yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
 
-        def average(rows: pd.DataFrame) -> pd.DataFrame:
-            total = rows["n"].sum()
-            mean = sum(np.frombuffer(w, np.float32) * (n / total) for w, n in zip(rows["weights"], rows["n"]))
-            return pd.DataFrame({"part": [rows["part"].min() // MERGED_MODELS], "n": [total], "weights": [mean.astype(np.float32).tobytes()]})
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(sums, np.float32) for sums in rows["sums"])
+            return pd.DataFrame({"part": [rows["part"].min() // MERGED_MODELS], "sums": [total.tobytes()]})
 
-        schema = "part long, n long, weights binary"
+        schema = "part long, sums binary"
         share = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text")
-        models = scratch_table(share.mapInPandas(learn, schema))
+        models = scratch_table(share.coalesce(tasks).mapInPandas(learn, schema))
         while models.count() > 1:
-            models = scratch_table(models.groupBy(F.floor(F.col("part") / MERGED_MODELS)).applyInPandas(average, schema))
+            models = scratch_table(models.groupBy(F.floor(F.col("part") / MERGED_MODELS)).applyInPandas(add, schema))
         learnt = models.first()
         if learnt:
-            model = SlotModel.unpack(bytes(learnt["weights"]))
-    return model
+            sums = np.frombuffer(bytes(learnt["sums"]), np.float32).reshape(-1, width + 1)
+            packed = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), packed)
+    return packed.astype(np.float32).tobytes()
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -233,32 +267,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out(docs["doc_id"]).alias("held_out"))
     learnt = docs.where(~F.col("held_out"))
     words = scratch_table(count_words(learnt))
-    head = frequent_words(words, HEAD_WORDS)
-    frequent = [bytes(row["word"]) for row in head]
-    own = frequent[:OWN_SLOTS]
-    ending = F.lit(OWN_SLOTS) + F.crc32(F.expr("substring(word, -3, 3)")) % (SLOTS - OWN_SLOTS)
-    totals = np.zeros(SLOTS)
-    for row in words.where(~F.col("word").isin(own)).groupBy(ending.cast("int").alias("slot")).agg(F.sum(F.col("c") + 1).alias("n")).collect():
-        totals[row["slot"]] = row["n"]
-    totals[: len(own)] = [row["c"] + 1 for row in head[:OWN_SLOTS]]
     size = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent, np.array([row["c"] for row in head], float), totals))
-    model = spark.sparkContext.broadcast(train_model(learnt, vocabulary).pack())
+    width = model_width(size["n"])
+    head = frequent_words(words, HEAD_WORDS)
+    ending = F.crc32(F.expr("substring(word, -3, 3)")) % slot_numbers(width)[1]
+    endings = words.groupBy(ending.alias("ending")).agg(F.sum(F.col("c") + 1).alias("n")).collect()
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(
+        [bytes(row["word"]) for row in head], np.array([row["c"] for row in head], float), width,
+        {row["ending"]: row["n"] for row in endings},
+    ))
+    model = spark.sparkContext.broadcast(train_model(learnt, vocabulary, size["n"]))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, own_model = vocabulary.value, SlotModel.unpack(model.value)
+        known, own_model = vocabulary.value, SlotModel(width, model.value)
         row = TaskContext.get().partitionId() << 40
-        log_count = np.concatenate([known.log_count, np.zeros(SLOTS)])
         for batch in batches:
             at = 0
             for ids, slots, features, sizes, rare in _batches(batch["text"], known):
-                parts = [own_model.log_probability(features[:, i : i + BATCH_TOKENS], slots[i : i + BATCH_TOKENS]) for i in range(0, len(ids), BATCH_TOKENS)]
+                parts = [own_model.log_probability(features[:, i : i + SCORED_TOKENS], slots[i : i + SCORED_TOKENS]) for i in range(0, len(ids), SCORED_TOKENS)]
                 starts = np.cumsum(sizes) - sizes
                 few = batch.iloc[at : at + len(sizes)]
                 yield pd.DataFrame({
                     "row": row + at + np.arange(len(sizes)), "doc_id": few["doc_id"].to_numpy(), "held_out": few["held_out"].to_numpy(),
                     "n_tokens": sizes, "frequent": sizes - [len(r) for r in rare],
-                    "counts": np.add.reduceat(log_count[ids], starts),
+                    "counts": np.add.reduceat(known.log_count[ids], starts),
                     "slots": np.add.reduceat(np.concatenate(parts) - known.log_slot[slots], starts),
                     "rare": rare,
                 })
