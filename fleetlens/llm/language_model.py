@@ -162,31 +162,31 @@ class SlotModel:
             yield (features + (path + level) * 0x85EBCA6B >> 15) & (size - 1), slots // self.width ** (LEVELS - 1 - level) % self.width
 
     @staticmethod
-    def _raised(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unscaled probabilities of the outputs, and their sums."""
+    def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Sums of the weights in use, at most 0, so that they can be raised safely."""
         z = weights.take(rows[0], axis=0)
         for row in rows[1:]:
             z += weights.take(row, axis=0)
         z -= z.max(axis=1, keepdims=True)
-        np.exp(np.maximum(z, -60, out=z), out=z)
-        return z, z.sum(axis=1, keepdims=True)
+        return z
 
     def log_probability(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """log10 of the probability of each token's slot."""
-        found = np.zeros(len(slots))
+        found, at = np.zeros(len(slots)), np.arange(len(slots))
         for weights, (rows, true) in zip(self.weights, self.levels(features, slots)):
-            raised, total = self._raised(weights, rows)
-            found += np.log10(raised[np.arange(len(true)), true] / total[:, 0])
-        return found
+            z = self._logits(weights, rows)
+            found += z[at, true]
+            found -= np.log(np.exp(z, out=z).sum(axis=1))
+        return found / np.log(10)
 
     def learn(self, features: np.ndarray, slots: np.ndarray, squares: list[np.ndarray], used: list[np.ndarray]) -> None:
         """One adaptive gradient step on a batch of tokens; ``used`` counts the uses of each row."""
         for weights, square, uses, (rows, true) in zip(self.weights, squares, used, self.levels(features, slots)):
-            raised, total = self._raised(weights, rows)
-            error = np.divide(-raised, total, dtype=np.float64)
-            error[np.arange(len(true)), true] += 1
+            error = np.exp(self._logits(weights, rows)).T.astype(np.float64, order="C")
+            error /= -error.sum(axis=0)
+            error[true, np.arange(len(true))] += 1
             flat = rows.ravel()
-            step = np.stack([np.bincount(flat, np.tile(column, len(rows)), len(weights)) for column in error.T], axis=1).astype(np.float32)
+            step = np.stack([np.bincount(flat, np.tile(column, len(rows)), len(weights)) for column in error], axis=1).astype(np.float32)
             uses += np.bincount(flat, minlength=len(weights))
             square += step**2
             weights += LEARNING_RATE * step / np.sqrt(square)
