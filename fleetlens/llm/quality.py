@@ -108,14 +108,19 @@ def _logit(p: Column) -> Column:
     return F.ln(p / (1 - p))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """Prior documents that a group's share weighs against, by the method of moments."""
-    share = F.col("good") / F.col("n")
+def _strength(groups: DataFrame, above: Column) -> float:
+    """Prior documents that a group's share weighs against, by the method of moments.
+
+    ``above`` is the share of the level above each group. Groups that hold all of that
+    level can't differ from it, so the caller leaves them out.
+    """
     row = groups.agg(
-        F.sum(F.col("n") * F.pow(share - mean, 2)).alias("spread"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups")
+        F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - above, 2)).alias("spread"), F.sum("n").alias("n"),
+        F.sum(above * (1 - above)).alias("chance"), F.sum(F.col("n") * above * (1 - above)).alias("within"),
     ).first()
-    within = mean * (1 - mean)
-    between = ((row["spread"] or 0) - row["groups"] * within) / max(row["n"] or 1, 1)
+    if not row["n"]:
+        return 1e4
+    within, between = row["within"] / row["n"], (row["spread"] - row["chance"]) / row["n"]
     return float(np.clip(within / max(between, 1e-9) - 1, 1, 1e4))
 
 
@@ -126,7 +131,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, str]
     ``evidence`` is the text classifier's log-odds, ``site_share`` the share of good
     documents expected of the document's section without the document itself, ``quality``
     the probability after both. Null sites and sections form groups of their own. Input
-    columns that have one of the new names are replaced.
+    columns that have one of the new names are replaced. A null text counts as empty and is
+    judged by its shape and site; repeated rows are judged alike, and an empty table gives an
+    empty result.
     """
     docs = docs.drop("evidence", "site_share", "quality", "keep")
     evidence = _evidence(docs, train_classifier(docs, labels, max_labelled))
@@ -139,14 +146,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, levels: tuple[str, str]
     sites = sections.groupBy("site").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     total = sections.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     mean = float(np.clip((total["good"] or 0) / total["n"], 1e-6, 1 - 1e-6)) if total["n"] else 0.5
-    site_strength, section_strength = _strength(sites, mean), _strength(sections, mean)
-
     names = {"site": "_site", "good": "_site_good", "n": "_site_n"}
     both = scratch_table(
         sections.join(sites.withColumnsRenamed(names), F.col("site").eqNullSafe(F.col("_site")))
         .select(F.col("site").alias("_site"), F.col("section").alias("_section"), F.col("good").alias("_good"),
                 F.col("n").alias("_n"), "_site_good", "_site_n")
     )
+    parts = both.where("_n < _site_n").select(F.col("_good").alias("good"), F.col("_n").alias("n"), "_site_good", "_site_n")
+    site_strength = _strength(sites, F.lit(mean))
+    section_strength = _strength(parts, F.col("_site_good") / F.col("_site_n"))
     site_share = (F.col("_site_good") - good + site_strength * mean) / (F.col("_site_n") - 1 + site_strength)
     share = (F.col("_good") - good + section_strength * site_share) / (F.col("_n") - 1 + section_strength)
     share = F.least(F.greatest(share, F.lit(1e-6)), F.lit(1 - 1e-6))
