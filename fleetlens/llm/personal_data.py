@@ -2,8 +2,10 @@
 
 Patterns find well-formed addresses and numbers. The random field scores whole spans of
 words, their shape and the word before them, and a dynamic programme picks the best
-boundaries and types together. It learns from the spans that the patterns find and adds
-spans that look alike but don't match a pattern.
+boundaries and types together. It learns from the spans that the patterns find and from
+copies of them in other spellings, as people write them to hide or to tidy them. So it adds
+spans that no pattern matches: numbers without a plus sign or with other separators, and
+addresses with a bracketed "at" or dot.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import hash_sample, ship_code
+from fleetlens.llm.common import ship_code
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_WINDOWS = 3000  # at most; from as many texts, chosen by a hash
@@ -29,7 +32,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TELLING = re.compile(r"[0-9@]")
+_AT = r"[(\[][Aa][Tt][)\]]"
+_TELLING = re.compile(rf"[0-9@]|{_AT}")
 _WORD = re.compile(r"\S+")
 _EDGE = ".,;:!?\"'<>[]{}"
 _WEIGHTS = 1 << 14
@@ -73,7 +77,10 @@ def pattern_entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def windows(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Neighbouring words with digits or an @, without edge signs, and the word before them."""
+    """Neighbouring words with digits or an at, without edge signs, and the word before them.
+
+    Words of over 100 characters end a window, and so does its 64th word.
+    """
     if not _TELLING.search(text):
         return
     before, words = "", []
@@ -99,7 +106,7 @@ def span_features(span: str, words: int, before: str) -> list[str]:
     return [
         "bias", f"words:{words}", f"digits:{min(len(digits), 20)}", f"shape:{shape[:20]}",
         f"signs:{''.join(sorted(set(re.sub('[a9]', '', shape))))}", f"letters:{'a' in shape}",
-        f"at:{span.count('@')}", f"dots:{min(span.count('.'), 5)}", f"plus:{span[:1] == '+'}",
+        f"at:{span.count('@')}", f"bracketed:{re.search(_AT, span) is not None}", f"dots:{min(span.count('.'), 5)}", f"plus:{span[:1] == '+'}",
         f"luhn:{len(digits) > 11 and _luhn(digits)}", f"before:{before.lower().strip(_EDGE)[:12]}",
     ]
 
@@ -164,17 +171,65 @@ def _truth(words: list[tuple[int, int]], entities: list[tuple[str, int, int]]) -
     return truth | {(i, i + 1, 0) for i in range(len(words)) if i not in taken}
 
 
+def _fours(card: str, sign: str) -> str:
+    digits = re.sub("[^0-9]", "", card)
+    return sign.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+
+
+# Other ways to write an entity that a pattern has found.
+SPELLINGS = {
+    "email": [
+        lambda v: v.replace("@", "(at)"), lambda v: v.replace("@", "[at]"),
+        lambda v: v.replace("@", "[at]").replace(".", "[dot]"), lambda v: v.replace("@", "(at)").replace(".", "(dot)"),
+    ],
+    "ip": [lambda v: v.replace(".", "[.]"), lambda v: "[.]".join(v.rsplit(".", 1)), lambda v: v.replace(".", "(.)")],
+    "card": [lambda v: _fours(v, "."), lambda v: _fours(v, "/"), lambda v: _fours(v, "_"), lambda v: _fours(v, "  ")],
+    "phone": [
+        lambda v: v[1:], lambda v: "00" + v[1:], lambda v: re.sub("[^0-9]+", ".", v[1:]),
+        lambda v: re.sub("[^0-9]+", "/", v[1:]), lambda v: re.sub("[^0-9]+", "-", v[1:]),
+    ],
+}
+
+
+def respelled(text: str, entities: list[tuple[str, int, int]], way: int) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text`` with its entities in another spelling, and where they are now."""
+    pieces, found, at, size = [], [], 0, 0
+    for kind, start, end in sorted(entities, key=lambda entity: entity[1]):
+        if start >= at:
+            ways = SPELLINGS[kind]
+            value = ways[way % len(ways)](text[start:end])
+            pieces += [text[at:start], value]
+            size += start - at + len(value)
+            found.append((kind, size - len(value), size))
+            at = end
+    return "".join(pieces) + text[at:], found
+
+
 def train_field(samples: list[str], rounds: int = 4) -> SpanField:
-    """Fit a field on texts of one window each, labelled by the patterns."""
-    field = SpanField()
+    """Fit a field on texts of one window each, labelled by the patterns.
+
+    Texts with entities are learnt twice: as they are, and with the entities respelled. Texts
+    may hold entities that no pattern knows; a first field finds windows with likely ones, and
+    the final field is fitted without them, so that it doesn't learn to overlook them.
+    """
     cases = []
-    for text in samples:
-        for before, words in windows(text):
-            cases.append((len(words), field.segments(text, before, words), _truth(words, pattern_entities(text))))
-    for number in range(rounds):
-        for case in cases:
-            field.learn(*case, rate=0.2 / (1 + number))
-    return field
+    for number, sample in enumerate(samples):
+        known = pattern_entities(sample)
+        for text, entities in [(sample, known)] + [respelled(sample, known, number)] * bool(known):
+            for before, words in windows(text):
+                cases.append((len(words), SpanField().segments(text, before, words), _truth(words, entities)))
+
+    def fit(some: list) -> SpanField:
+        field = SpanField()
+        for number in range(rounds):
+            for case in some:
+                field.learn(*case, rate=0.2 / (1 + number))
+        return field
+
+    Random(0).shuffle(cases)  # or the last ones would weigh most
+    first = fit(cases)
+    sure = [case for case in cases if {found[:3] for found in first.best(*case[:2])} <= case[2]]
+    return fit(sure)
 
 
 def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS) -> DataFrame:
@@ -182,7 +237,9 @@ def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS
 
     ``entities`` is an array of (kind, start, end, added) in the order of kind and start, with
     code-point offsets: the patterns' spans, and those that the random field adds, which never
-    overlap them. Null and empty texts have none.
+    overlap them. Null and empty texts have none. Patterns search texts of any length whole.
+    The random field learns from at most ``training_windows`` different samples, so that no
+    repeated text fills them.
     """
     ship_code(docs.sparkSession)
 
@@ -191,8 +248,13 @@ def find_personal_data(docs: DataFrame, training_windows: int = TRAINING_WINDOWS
             found = [f"{before} {text[words[0][0] : words[-1][1]]}" for text in batch["text"] for before, words in windows(text)]
             yield pd.DataFrame({"sample": pd.Series(found, dtype=object)})
 
-    telling = hash_sample(docs.select("text").where(F.col("text").rlike("[0-9@]")), training_windows, "text")
-    sampled = telling.mapInPandas(cut, "sample string").limit(training_windows)
+    telling = docs.select("text").where(F.col("text").rlike(_TELLING.pattern))
+    texts, steps = telling.agg(F.approx_count_distinct("text")).first()[0], 1_000_000
+    picked = telling.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < steps * training_windows // max(texts, 1))
+    sampled = (
+        picked.distinct().mapInPandas(cut, "sample string").distinct()
+        .orderBy(F.xxhash64("sample"), "sample").limit(training_windows)
+    )
     weights = docs.sparkSession.sparkContext.broadcast(train_field([row[0] for row in sampled.collect()]).weights)
 
     def entities(text: str | None, field: SpanField) -> list[tuple[str, int, int, bool]]:
