@@ -47,14 +47,18 @@ RAW_UNITS_SCHEMA = T.StructType([
 
 # Spark by default skips files a week older than the newest one; late workbooks must load too.
 ANY_AGE = "100000d"
+# Workbooks are small and every micro-batch has a fixed cost, so batches are bounded by what they read.
+BATCH_BYTES = 1 << 30
 
 
 def _landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_file_age: str,
-                    files_per_batch: int) -> DataFrame:
+                    files_per_batch: int | None) -> DataFrame:
+    """The landed files in arrival order, ``files_per_batch`` or else ``BATCH_BYTES`` of them per micro-batch."""
+    limit = ("maxFilesPerTrigger", int(files_per_batch)) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.format("parquet")
         .schema(schema)
-        .option("maxFilesPerTrigger", int(files_per_batch))
+        .option(*limit)
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
         .load(landing)
@@ -75,7 +79,7 @@ def load_orders_stream(
     available_now: bool = True,
     wait: bool = True,
     max_file_age: str = ANY_AGE,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Clean each arriving order file and append it to the cleaned orders table ``table``.
 
@@ -84,8 +88,9 @@ def load_orders_stream(
     restarts. A file with a malformed non-blank order date fails its batch,
     which stops the stream before any row of that file is committed. ``loaded_at`` is the
     batch's load time. ``available_now`` processes what has landed and stops; otherwise
-    the stream keeps running. Files are committed in groups of ``files_per_batch``, and a
-    malformed file holds back the other files of its group; 1 keeps them apart.
+    the stream keeps running. Files are committed in groups of about a gigabyte, or of
+    ``files_per_batch``, and a malformed file holds back the other files of its group; 1 keeps
+    them apart.
     """
     raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age, files_per_batch)
     clean = clean_field_orders(raw, loaded_at=F.current_timestamp().cast("timestamp_ntz"), strict=True)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import samples as S
@@ -71,3 +72,14 @@ def test_a_repeated_or_older_report_changes_nothing(spark, tmp_path):
     field_feeds.fleet_status_stream(spark, *paths)
     assert {tuple(r) for r in field_feeds.read_fleet_status(spark, paths[1]).collect()} == before
     assert spark.read.parquet(paths[1]).where("batch > 0").count() == 0
+
+
+@pytest.mark.parametrize("start, kind", [
+    (field_feeds.load_orders_stream, "orders")])
+def test_many_small_files_share_a_batch(spark, tmp_path, start, kind):
+    rows, schema = {"orders": (S.field_orders_rows(), S.FIELD_ORDERS_SCHEMA), "units": (S.field_units_rows(), S.FIELD_UNITS_SCHEMA)}[kind]
+    paths = [str(tmp_path / n) for n in ("landing", "table", "checkpoint")]
+    many = spark.createDataFrame(rows * 30, schema)
+    many.repartition(120).write.parquet(paths[0])
+    query = start(spark, *paths)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [many.count()]
