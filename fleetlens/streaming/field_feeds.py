@@ -9,18 +9,13 @@ loss or double counting.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-import fleetlens
 from fleetlens.operators.field import clean_field_orders, clean_field_units
-from fleetlens.session import ship_package
 from fleetlens.sources.tables import append_rows, read_table, replace_table
 
 RAW_ORDERS_SCHEMA = T.StructType([
@@ -159,24 +154,6 @@ def read_daily_spend(spark: SparkSession, table: str) -> DataFrame:
 # Fleet status ----------------------------------------------------------------------------
 
 _CHANGES_SCHEMA = "status string, change long"
-_LATEST_SCHEMA = "received_at string, source_file string, status string"
-
-
-def status_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How one serial's new reports change the count of units per status: -1 for its old one, +1 for its new one.
-
-    The state keeps the serial's latest report: that with the greatest arrival time, then file,
-    then status. Times are ISO text, which sorts like the times themselves.
-    """
-    rank = lambda report: (report[0], report[1], report[2] is not None, report[2] or "")
-    known = tuple(state.get) if state.exists else None
-    latest = known
-    for reports in batches:
-        for report in reports[["received_at", "source_file", "status"]].itertuples(index=False, name=None):
-            latest = max(latest, report, key=rank) if latest else report
-    state.update(latest)
-    changes = [] if known and known[2] == latest[2] else [(latest[2], 1)] + ([(known[2], -1)] if known else [])
-    yield pd.DataFrame(changes, columns=["status", "change"])
 
 
 def fleet_status_stream(
@@ -187,34 +164,37 @@ def fleet_status_stream(
     available_now: bool = True,
     wait: bool = True,
     max_file_age: str = ANY_AGE,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Live count of units per status, each serial counted once at its latest report.
 
-    Reports are cleaned as in the batch load. Each serial's latest report is kept as state, and
-    a micro-batch writes only what its own reports change, one row per status, to its own
-    partition of ``table``; it never goes through the serials seen before. A batch replayed
-    after a restart overwrites its partition with the same changes. ``read_fleet_status`` adds
-    them up.
+    Reports are cleaned as in the batch load. The stream's state is one row per serial, its latest
+    report: that with the greatest arrival time, then file, then status. Each micro-batch counts
+    these rows and writes what changed since the batches before it, one row per status, to its own
+    partition of ``table``. A batch replayed after a restart overwrites its partition with the same
+    changes. ``read_fleet_status`` adds them up.
     """
-    ship_package(spark, fleetlens)
     raw = _landing_stream(spark, landing, RAW_UNITS_SCHEMA, max_file_age, files_per_batch)
-    reports = clean_field_units(raw).where("serial_number IS NOT NULL").select(
-        "serial_number", F.col("received_at").cast("string").alias("received_at"), "source_file", "status")
-    changes = reports.groupBy("serial_number").applyInPandasWithState(
-        status_changes, _CHANGES_SCHEMA, _LATEST_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    latest = clean_field_units(raw).where("serial_number IS NOT NULL").groupBy("serial_number").agg(
+        F.max(F.struct("received_at", "source_file", "status")).alias("latest"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("status").agg(F.sum("change").alias("change")).where("change <> 0")
-        totals.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").option(
-            "partitionOverwriteMode", "dynamic").parquet(table)
-
-    query = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        changes = batch.groupBy("latest.status").agg(F.count(F.lit(1)).alias("change"))
+        if batch_id:
+            before = _status_changes(batch.sparkSession, table).where(F.col("batch") < batch_id)
+            changes = changes.unionByName(before.select("status", (-F.col("change")).alias("change")))
+        changes = changes.groupBy("status").agg(F.sum("change").alias("change")).where("change <> 0")
+        changes.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+
+    query = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
     return _run(query.start(), wait and available_now)
 
 
+def _status_changes(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(f"{_CHANGES_SCHEMA}, batch long").parquet(table)
+
+
 def read_fleet_status(spark: SparkSession, table: str) -> DataFrame:
     """The latest unit count per status."""
-    changes = spark.read.schema(f"{_CHANGES_SCHEMA}, batch long").parquet(table)
-    return changes.groupBy("status").agg(F.sum("change").alias("units")).where("units > 0")
+    return _status_changes(spark, table).groupBy("status").agg(F.sum("change").alias("units")).where("units > 0")

@@ -75,7 +75,7 @@ def test_a_repeated_or_older_report_changes_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("start, kind", [
-    (field_feeds.load_orders_stream, "orders"), (field_feeds.daily_spend_stream, "orders")])
+    (field_feeds.load_orders_stream, "orders"), (field_feeds.daily_spend_stream, "orders"), (field_feeds.fleet_status_stream, "units")])
 def test_many_small_files_share_a_batch(spark, tmp_path, start, kind):
     rows, schema = {"orders": (S.field_orders_rows(), S.FIELD_ORDERS_SCHEMA), "units": (S.field_units_rows(), S.FIELD_UNITS_SCHEMA)}[kind]
     paths = [str(tmp_path / n) for n in ("landing", "table", "checkpoint")]
