@@ -215,7 +215,8 @@ def nightly_fleet_update(spark: SparkSession, root: str, out: str | None = None)
     arrived = fo.dedup_orders(fo.clean_field_orders(raw_orders.where(~bad_date), strict=False))
     if "posted" in paths:
         arrived = posting.orders_not_in(arrived, spark.read.parquet(*paths["posted"]))
-    resolved = posting.resolve_orders(arrived, merged, consumables)
+    # Stored, since numbering reads the orders twice: once to find its ranges.
+    resolved = replace_table(posting.resolve_orders(arrived, merged, consumables), f"{run}/resolved")
     last = int(orders.agg(F.max("order_id")).first()[0] or 0)
     posted = replace_table(posting.number_orders(resolved, last), f"{run}/posted")
     added = replace_table(posting.order_rows(posted), f"{run}/consumable_orders")

@@ -308,6 +308,14 @@ def test_nightly_update_is_published_whole_or_not_at_all(spark, tmp_path, monkey
     assert table("consumable_orders").count() == 3 and table("units").where("status = 'Returned'").count() == 1
 
 
+def test_nightly_update_looks_up_each_order_once(spark, tmp_path, monkeypatch):
+    sources, number = [], database.posting.number_orders
+    monkeypatch.setattr(database.posting, "number_orders", lambda rows, last: sources.extend(rows.inputFiles()) or number(rows, last))
+    root = nightly_inputs(spark, tmp_path / "in", [field_order("SN-2", "sanding belt", 3)])
+    database.nightly_fleet_update(spark, root, out=str(tmp_path / "out"))
+    assert sources and all("/resolved/" in path for path in sources)
+
+
 # Stock, warranties, returns and prices -----------------------------------------------------
 
 def test_running_totals_of_a_hot_group_are_exact(spark):

@@ -1,6 +1,8 @@
 """Column expressions: stripping, date parsing, rounding, calendar age, ratios."""
 
 import datetime as dt
+import re
+import sys
 from decimal import Decimal
 
 import pytest
@@ -127,3 +129,9 @@ def test_explicit_date_format(spark):
     assert got == [dt.datetime(2023, 8, 23), None, None, None]
     bad = [r[0] for r in df.select(malformed_date("s", fmt="dd/MM/yyyy")).collect()]
     assert bad == [False, True, True, False]
+
+
+def test_white_space_ranges_hold_exactly_the_white_space():
+    from fleetlens.functions.text import WHITESPACE, WHITESPACE_RANGES
+
+    assert "".join(c for c in map(chr, range(sys.maxunicode + 1)) if re.match(f"[{WHITESPACE_RANGES}]", c)) == WHITESPACE
