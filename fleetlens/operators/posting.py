@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import normalize_key, normalize_name
+from fleetlens.functions import line_total, normalize_key, normalize_name
 from fleetlens.operators.ordering import number_rows
 
 # What makes two field orders the same order.
@@ -34,6 +34,7 @@ def resolve_orders(orders: DataFrame, units: DataFrame, consumables: DataFrame)
     several rows of the fleet tables match, the least id counts; NULL matches nothing.
     ``refusal`` says why an order can't be posted (``unknown_unit``, ``unknown_item``,
     ``amount``), or is NULL. Both lookups have one row per name, so orders are never multiplied.
+    The total is computed again after the lookups, so that they needn't shuffle it.
     """
     serials = units.groupBy(normalize_key("serial_number").alias("_serial")).agg(F.min("unit_id").alias("unit_id"))
     items = consumables.groupBy(normalize_name("item_name").alias("_name")).agg(F.min("consumable_id").alias("consumable_id"))
@@ -41,20 +42,21 @@ def resolve_orders(orders: DataFrame, units: DataFrame, consumables: DataFrame)
         F.when(F.col("unit_id").isNull(), "unknown_unit").when(F.col("consumable_id").isNull(), "unknown_item")
         .when(F.abs(F.round("total_cost", 2)) >= COST_LIMIT, "amount")
     )
-    return (
-        orders.join(serials, normalize_key("serial_number") == F.col("_serial"), "left")
+    found = (
+        orders.drop("total_cost").join(serials, normalize_key("serial_number") == F.col("_serial"), "left")
         .join(items, normalize_name("item_name") == F.col("_name"), "left")
-        .drop("_serial", "_name").withColumn("refusal", refusal)
+        .withColumn("total_cost", line_total("quantity", "unit_price"))
     )
+    return found.select(*orders.columns, "unit_id", "consumable_id", refusal.alias("refusal"))
 
 
 def number_orders(resolved: DataFrame, last_id: int) -> DataFrame:
     """Rows for the order table with ids after ``last_id`` in order of arrival, and their order key."""
     order = [F.col(c).asc_nulls_first() for c in ARRIVAL]
-    numbered = number_rows(resolved.where("refusal IS NULL").select(*ARRIVAL, "unit_id", "consumable_id", "total_cost"),
+    total_cost = F.col("total_cost").cast("decimal(12,2)").alias("total_cost")
+    numbered = number_rows(resolved.where("refusal IS NULL").select(*ARRIVAL, "unit_id", "consumable_id", total_cost),
                            order, start=last_id + 1, id_col="order_id")
-    return numbered.select("order_id", "unit_id", "consumable_id", F.col("total_cost").cast("decimal(12,2)").alias("total_cost"),
-                           *ORDER_KEY)
+    return numbered.select("order_id", "unit_id", "consumable_id", "total_cost", *ORDER_KEY)
 
 
 def order_rows(posted: DataFrame) -> DataFrame:

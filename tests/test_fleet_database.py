@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 import random
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetlens.operators import consumables as co
 from fleetlens.operators import dashboard, history, pricing
 from fleetlens.operators import fleet as fl
 from fleetlens.operators import investment as inv
-from fleetlens.operators.ordering import running_total
+from fleetlens.operators.ordering import number_rows, running_total
 from fleetlens.plans import database
 from fleetlens.sources import query_tables, read_table, replace_table
 from fleetlens.sources import tables as managed
@@ -316,6 +317,16 @@ def test_nightly_update_looks_up_each_order_once(spark, tmp_path, monkeypatch):
     assert sources and all("/resolved/" in path for path in sources)
 
 
+def test_numbering_stores_little(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for top in (folder, folder.parent) for f in top.rglob("*") if f.is_file())
+    before = stored()
+    rows = spark.range(50_000).select("id", F.lit("/landing/field/north/orders.xlsx").alias("source_file"))
+    numbered = number_rows(rows, [F.col("id").desc()])
+    assert stored() - before < 2_000_000
+    assert numbered.where("row_no + id <> 50000").count() == 0 and numbered.count() == 50_000
+
+
 # Stock, warranties, returns and prices -----------------------------------------------------
 
 def test_running_totals_of_a_hot_group_are_exact(spark):
