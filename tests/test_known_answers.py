@@ -1,6 +1,7 @@
 """Known answers on small hand-built tables, including the edge cases of each rule."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -421,6 +422,16 @@ def test_investment_zero_and_null_inputs(spark):
     assert [r.scenario_id for r in best] == [1, 3] and [r.rank for r in best] == [1, 2]
 
 
+def test_file_audit_keeps_no_serials_in_memory(spark):
+    units = spark.createDataFrame([("SN-1",)], "serial_number string")
+    orders = spark.createDataFrame([("SN-1", "2024-01-01", "a", None), ("SN-2", " ", "a", None)],
+                                   "serial_number string, order_date string, source_file string, received_at timestamp_ntz")
+    audit = fo.audit_by_file(orders, units)
+    assert [tuple(r) for r in audit.collect()] == [("a", None, 2, 1, 1)]
+    groupings = re.findall(r"Aggregate \[([^\]]*)\]", audit._jdf.queryExecution().optimizedPlan().toString())
+    assert groupings and not any("source_file" in g and "serial" in g for g in groupings)
+
+
 def test_numbering_spreads_a_hot_group(spark):
     from fleetlens.operators.ordering import number_rows
 
