@@ -13,11 +13,12 @@ words are sent to every task, those of all other words are joined.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ ROWS_A_CHOICE = 2048  # and of the others, for each choice that a level has
 ROUNDS = 2
 LEARNING_RATE = np.float32(0.2)
 BATCH_TOKENS = 1 << 15
-SCORED_TOKENS = 1 << 12  # at a time, to stay in a core's cache
-COUNTED_WORDS = 500_000  # distinct words that a task counts before it passes them on
+CACHED_TOKENS = 1 << 11  # whose softmax is taken at a time, to stay in a core's cache
+ENCODED_BYTES = 1 << 24  # of texts that are split into words at a time
 MERGED_MODELS = 8
 
 END = b"\n"  # can't be a word
@@ -46,6 +47,16 @@ def tokens(text: str | None) -> list[bytes]:
     return found
 
 
+def all_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``tokens`` of all ``texts``, one text after the other, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten().cast(pa.binary())
+    filled = pc.binary_length(words).to_numpy() > 0  # white space at the start or end leaves an empty word
+    counts = np.bincount(pc.list_parent_indices(split).to_numpy()[filled], minlength=len(texts))
+    order = np.insert(np.flatnonzero(filled), np.cumsum(counts), len(words))
+    return pa.concat_arrays([words, pa.array([END], pa.binary())]).take(pa.array(order)), counts + 1
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents that the model doesn't learn from; those without an id are learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
@@ -54,17 +65,13 @@ def held_out(doc_id: Column) -> Column:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (bytes) and its count ``c`` over all of ``docs``, ends of texts included."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(tokens(text))
-                if len(counts) > COUNTED_WORDS:
-                    yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
+            for some in _pieces(batch["text"]):
+                found = all_tokens(some)[0].value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "c"])
 
-    return docs.select("text").mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return docs.select("text").mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
 def frequent_words(words: DataFrame, most: int) -> list:
@@ -94,7 +101,7 @@ class Vocabulary:
 
     def __init__(self, words: list[bytes], counts: np.ndarray, width: int, ending_totals: dict[int, int]):
         self.width = width
-        self.index = {word: i for i, word in enumerate(words)}
+        self.words = pa.array(words, pa.binary())
         total, self.shared = slot_numbers(width)
         self.own = total - self.shared
         slots = [i if i < self.own else self.ending_slot(w) for i, w in enumerate(words)]
@@ -111,16 +118,14 @@ class Vocabulary:
     def ending_slot(self, word: bytes) -> int:
         return self.own + zlib.crc32(word[-3:]) % self.shared
 
-    def encode(self, found: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-        """Ids of tokens, and the tokens that aren't frequent.
-
-        The id of such a token stands for its slot and follows those of frequent words.
-        """
-        ids = np.array(list(map(self.index.get, found, [-1] * len(found))), dtype=np.int64)
-        rare = np.flatnonzero(ids < 0)
-        others = [found[i] for i in rare.tolist()]
-        ids[rare] = [len(self.index) - self.own + self.ending_slot(word) for word in others]
-        return ids, others
+    def encode(self, found: pa.Array) -> np.ndarray:
+        """Ids of tokens. That of a token which isn't frequent stands for its slot and follows those of frequent words."""
+        ids = pc.fill_null(pc.index_in(found, value_set=self.words), -1).to_numpy().astype(np.int64)
+        rare = ids < 0
+        endings = pc.binary_slice(found.filter(pa.array(rare)), -3, None).dictionary_encode()
+        slots = np.array([self.ending_slot(ending) for ending in endings.dictionary.to_pylist()], np.int64)
+        ids[rare] = len(self.words) - self.own + slots[endings.indices.to_numpy()]
+        return ids
 
 
 def slot_numbers(width: int) -> tuple[int, int]:
@@ -163,50 +168,69 @@ class SlotModel:
 
     @staticmethod
     def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Sums of the weights in use, at most 0, so that they can be raised safely."""
+        """Sums of the weights in use, a row for each choice, at most 0, so that they can be raised safely."""
         z = weights.take(rows[0], axis=0)
         for row in rows[1:]:
             z += weights.take(row, axis=0)
-        z -= z.max(axis=1, keepdims=True)
+        z = np.ascontiguousarray(z.T)
+        z -= z.max(axis=0)
         return z
 
     def log_probability(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """log10 of the probability of each token's slot."""
-        found, at = np.zeros(len(slots)), np.arange(len(slots))
-        for weights, (rows, true) in zip(self.weights, self.levels(features, slots)):
-            z = self._logits(weights, rows)
-            found += z[at, true]
-            found -= np.log(np.exp(z, out=z).sum(axis=1))
+        found = np.zeros(len(slots))
+        for part in _parts(len(slots), CACHED_TOKENS):
+            at = np.arange(len(slots[part]))
+            for weights, (rows, true) in zip(self.weights, self.levels(features[:, part], slots[part])):
+                z = self._logits(weights, rows)
+                found[part] += z[true, at]
+                found[part] -= np.log(np.exp(z, out=z).sum(axis=0))
         return found / np.log(10)
 
     def learn(self, features: np.ndarray, slots: np.ndarray, squares: list[np.ndarray], used: list[np.ndarray]) -> None:
         """One adaptive gradient step on a batch of tokens; ``used`` counts the uses of each row."""
         for weights, square, uses, (rows, true) in zip(self.weights, squares, used, self.levels(features, slots)):
-            error = np.exp(self._logits(weights, rows)).T.astype(np.float64, order="C")
-            error /= -error.sum(axis=0)
+            error = np.empty((self.width, len(slots)), np.float32)
+            for part in _parts(len(slots), CACHED_TOKENS):
+                odds = np.exp(self._logits(weights, rows[:, part]))
+                np.divide(odds, -odds.sum(axis=0), out=error[:, part])
             error[true, np.arange(len(true))] += 1
-            flat = rows.ravel()
-            step = np.stack([np.bincount(flat, np.tile(column, len(rows)), len(weights)) for column in error], axis=1).astype(np.float32)
-            uses += np.bincount(flat, minlength=len(weights))
-            square += step**2
-            weights += LEARNING_RATE * step / np.sqrt(square)
-
-
-def _batches(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple]:
-    """Texts in batches of about ``BATCH_TOKENS``: ids, slots, features, sizes, rare tokens."""
-    ids, rare, total = [], [], 0
-    for i, text in enumerate(texts):
-        found, others = vocabulary.encode(tokens(text))
-        ids.append(found)
-        rare.append(others)
-        total += len(found)
-        if total >= BATCH_TOKENS or i == len(texts) - 1:
-            sizes = np.array([len(x) for x in ids])
-            flat = np.concatenate(ids)
-            slots = vocabulary.slots[flat]
-            position = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield flat, slots, SlotModel.features(slots, position), sizes, rare
-            ids, rare, total = [], [], 0
+            sums = np.empty((self.width, len(weights)), np.float32)
+            for choice, column in enumerate(error):
+                column = column.astype(float)
+                sums[choice] = sum(np.bincount(row, column, len(weights)) for row in rows)
+            uses += np.bincount(rows.ravel(), minlength=len(weights))
+            for part in _parts(len(weights), CACHED_TOKENS):
+                step = np.ascontiguousarray(sums[:, part].T)
+                square[part] += step * step
+                step *= LEARNING_RATE
+                step /= np.sqrt(square[part])
+                weights[part] += step
+
+
+def _parts(size: int, most: int) -> Iterator[slice]:
+    return (slice(at, at + most) for at in range(0, size, most))
+
+
+def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``ENCODED_BYTES``."""
+    return (texts[part] for part in _parts(len(texts), max(1, len(texts) * ENCODED_BYTES // max(1, texts.nbytes))))
+
+
+def _batches(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple]:
+    """Texts in batches of about ``BATCH_TOKENS``: tokens, ids, slots, features and sizes of the texts."""
+    for some in _pieces(texts):
+        found, counts = all_tokens(some)
+        ids = vocabulary.encode(found)
+        ends = np.cumsum(counts)
+        first = start = 0
+        while first < len(ends):
+            last = min(np.searchsorted(ends, start + BATCH_TOKENS), len(ends) - 1)
+            sizes, part = counts[first : last + 1], slice(start, ends[last])
+            slots = vocabulary.slots[ids[part]]
+            position = np.arange(len(slots)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            yield found[part], ids[part], slots, SlotModel.features(slots, position), sizes
+            first, start = last + 1, ends[last]
 
 
 def train_model(docs: DataFrame, vocabulary, tokens_seen: int, rounds: int = ROUNDS) -> bytes:
@@ -225,18 +249,18 @@ def train_model(docs: DataFrame, vocabulary, tokens_seen: int, rounds: int = ROU
     for number in range(rounds):
         start = context.broadcast(packed.tobytes())
 
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = SlotModel(width, start.value)
             squares = [np.full(w.shape, 1e-6, np.float32) for w in own.weights]
             used = [np.zeros(len(w), np.float32) for w in own.weights]
             for batch in batches:
-                for _, slots, features, *_ in _batches(batch["text"], vocabulary.value):
-                    for at in range(0, len(slots), BATCH_TOKENS):
-                        own.learn(features[:, at : at + BATCH_TOKENS], slots[at : at + BATCH_TOKENS], squares, used)
+                for _, _, slots, features, _ in _batches(batch["text"], vocabulary.value):
+                    for part in _parts(len(slots), BATCH_TOKENS):
+                        own.learn(features[:, part], slots[part], squares, used)
             uses = np.concatenate(used)[:, None]
             if uses.any():
                 sums = np.hstack([np.concatenate(own.weights) * uses, uses])
-                yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
 
         def add(rows: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(sums, np.float32) for sums in rows["sums"])
@@ -244,7 +268,7 @@ def train_model(docs: DataFrame, vocabulary, tokens_seen: int, rounds: int = ROU
 
         schema = "part long, sums binary"
         share = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text")
-        models = scratch_table(share.coalesce(tasks).mapInPandas(learn, schema))
+        models = scratch_table(share.coalesce(tasks).mapInArrow(learn, schema))
         while models.count() > 1:
             models = scratch_table(models.groupBy(F.floor(F.col("part") / MERGED_MODELS)).applyInPandas(add, schema))
         learnt = models.first()
@@ -278,27 +302,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ))
     model = spark.sparkContext.broadcast(train_model(learnt, vocabulary, size["n"]))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own_model = vocabulary.value, SlotModel(width, model.value)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
-            for ids, slots, features, sizes, rare in _batches(batch["text"], known):
-                parts = [own_model.log_probability(features[:, i : i + SCORED_TOKENS], slots[i : i + SCORED_TOKENS]) for i in range(0, len(ids), SCORED_TOKENS)]
+            for found, ids, slots, features, sizes in _batches(batch["text"], known):
                 starts = np.cumsum(sizes) - sizes
-                few = batch.iloc[at : at + len(sizes)]
-                yield pd.DataFrame({
-                    "row": row + at + np.arange(len(sizes)), "doc_id": few["doc_id"].to_numpy(), "held_out": few["held_out"].to_numpy(),
-                    "n_tokens": sizes, "frequent": sizes - [len(r) for r in rare],
+                rare = ids >= len(known.words)
+                rare_words = np.add.reduceat(rare, starts, dtype=np.int64)
+                few = batch.slice(at, len(sizes))
+                yield pa.RecordBatch.from_pydict({
+                    "row": row + at + np.arange(len(sizes)), "doc_id": few["doc_id"], "held_out": few["held_out"],
+                    "n_tokens": sizes, "frequent": sizes - rare_words,
                     "counts": np.add.reduceat(known.log_count[ids], starts),
-                    "slots": np.add.reduceat(np.concatenate(parts) - known.log_slot[slots], starts),
-                    "rare": rare,
+                    "slots": np.add.reduceat(own_model.log_probability(features, slots) - known.log_slot[slots], starts),
+                    "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare_words)).astype(np.int32), found.filter(pa.array(rare))),
                 })
                 at += len(sizes)
             row += at
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = scratch_table(docs.mapInPandas(
+    scored = scratch_table(docs.mapInArrow(
         score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, frequent long, counts double, slots double, "
         "rare array<binary>",
     ))
