@@ -14,6 +14,9 @@ FIELD_ORDERS_CSV_SCHEMA = T.StructType([
     T.StructField("unit_price", T.DecimalType(10, 2)),
 ])
 
+# Spark's parser makes its buffer anew for every file; the usual million characters cost more than a small file's rows.
+BUFFER_CHARS = 1 << 16
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS_CSV_SCHEMA,
              multi_line: bool = False, null_values: tuple[str, ...] = (), escape: str = "\\") -> DataFrame:
@@ -34,6 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = FIELD_ORDERS
         .option("recursiveFileLookup", "true")
         .option("encoding", "UTF-8")
         .option("escape", escape)
+        .option("inputBufferSize", str(BUFFER_CHARS))
         .csv(path)
     )
     return df.select(*[
