@@ -44,6 +44,8 @@ RAW_UNITS_SCHEMA = T.StructType([
 ANY_AGE = "100000d"
 # Workbooks are small and every micro-batch has a fixed cost, so batches are bounded by what they read.
 BATCH_BYTES = 1 << 30
+# What a task should read of a batch, as when Spark splits large files.
+TASK_BYTES = 1 << 27
 
 
 def _landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_file_age: str,
@@ -85,14 +87,16 @@ def load_orders_stream(
     batch's load time. ``available_now`` processes what has landed and stops; otherwise
     the stream keeps running. Files are committed in groups of about a gigabyte, or of
     ``files_per_batch``, and a malformed file holds back the other files of its group; 1 keeps
-    them apart.
+    them apart. Spark would give every few workbooks a task and a file of the table; a batch of
+    about a gigabyte is written by one task for each core or each ``TASK_BYTES``, if that is more.
     """
     raw = _landing_stream(spark, landing, RAW_ORDERS_SCHEMA, max_file_age, files_per_batch)
     clean = clean_field_orders(raw, loaded_at=F.current_timestamp().cast("timestamp_ntz"), strict=True)
     stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch, table, key=f"{stream}-{batch_id:09d}")
+        tasks = max(spark.sparkContext.defaultParallelism, BATCH_BYTES // TASK_BYTES)
+        append_rows(batch if files_per_batch else batch.coalesce(tasks), table, key=f"{stream}-{batch_id:09d}")
 
     query = clean.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import samples as S
+from fleetlens.operators.field import clean_field_orders
 from fleetlens.plans import field
 from fleetlens.sources.tables import append_rows, read_table
 from fleetlens.streaming import field_feeds
@@ -83,3 +84,22 @@ def test_many_small_files_share_a_batch(spark, tmp_path, start, kind):
     many.repartition(120).write.parquet(paths[0])
     query = start(spark, *paths)
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [many.count()]
+
+
+def test_small_workbooks_share_the_files_of_the_table(spark, tmp_path):
+    paths = [str(tmp_path / n) for n in ("landing", "table", "checkpoint")]
+    many = spark.createDataFrame(S.field_orders_rows() * 30, S.FIELD_ORDERS_SCHEMA)
+    many.repartition(60).write.parquet(paths[0])
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4m")
+    try:
+        field_feeds.load_orders_stream(spark, *paths)
+    finally:
+        spark.conf.set(key, before)
+    table = read_table(spark, paths[1])
+    assert len(table.inputFiles()) <= 15
+    columns = ["serial_number", "item_name", "quantity", "order_date", "source_file", "received_at", "total_cost"]
+    cleaned = clean_field_orders(many).select(columns)
+    assert table.count() == many.count()
+    assert table.select(columns).exceptAll(cleaned).count() == 0
