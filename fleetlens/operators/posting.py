field_orders_post: clean each serial and item name once for the lookups

Symptom: Posting ten times the field orders took fourteen times the CPU; looking up units was over half of the whole job.
Evidence: The join sorted the orders by an expression, so each comparison stripped and upper-cased two serials again. That stage took 84 of 151 task seconds. With too many consumables to broadcast, item names would be sorted the same way.
Fix: The cleaned serial and item name are columns that the joins compare. Numbering no longer shuffles and stores the total, which follows from quantity and price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2862 -> 1540 s, shuffle 7.75 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.00 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 781 -> 781 MB; at 6 GB of input CPU 13377 -> 8590 s, shuffle 49.21 -> 47.99 GB, spill 16.65 -> 16.65 GB, read 29.36 -> 27.72 GB, longest task 436 -> 190 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 2142 -> 1954 s, shuffle 7.13 -> 6.97 GB, spill 0.27 -> 0.27 GB, read 3.84 -> 3.61 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 1016 -> 1016 MB.

@@ -35,6 +35,9 @@ def resolve_orders(orders: DataFrame, units: DataFrame, consumables: DataFrame)
     ``refusal`` says why an order can't be posted (``unknown_unit``, ``unknown_item``,
     ``amount``), or is NULL. Both lookups have one row per name, so orders are never multiplied.
     The total is computed again after the lookups, so that they needn't shuffle it.
+
+    Cleaned names are columns, since a join on an expression works it out again in every comparison
+    of its sort. ``orders`` come cleaned, so this leaves their serials as they are.
     """
     serials = units.groupBy(normalize_key("serial_number").alias("_serial")).agg(F.min("unit_id").alias("unit_id"))
     items = consumables.groupBy(normalize_name("item_name").alias("_name")).agg(F.min("consumable_id").alias("consumable_id"))
@@ -43,20 +46,25 @@ def resolve_orders(orders: DataFrame, units: DataFrame, consumables: DataFrame)
         .when(F.abs(F.round("total_cost", 2)) >= COST_LIMIT, "amount")
     )
     found = (
-        orders.drop("total_cost").join(serials, normalize_key("serial_number") == F.col("_serial"), "left")
-        .join(items, normalize_name("item_name") == F.col("_name"), "left")
+        orders.drop("total_cost").withColumn("serial_number", normalize_key("serial_number"))
+        .join(serials, F.col("serial_number") == F.col("_serial"), "left")
+        .withColumn("_item", normalize_name("item_name"))
+        .join(items, F.col("_item") == F.col("_name"), "left")
         .withColumn("total_cost", line_total("quantity", "unit_price"))
     )
     return found.select(*orders.columns, "unit_id", "consumable_id", refusal.alias("refusal"))
 
 
 def number_orders(resolved: DataFrame, last_id: int) -> DataFrame:
-    """Rows for the order table with ids after ``last_id`` in order of arrival, and their order key."""
+    """Rows for the order table with ids after ``last_id`` in order of arrival, and their order key.
+
+    The total is computed again here too, so that numbering needn't shuffle and store it.
+    """
     order = [F.col(c).asc_nulls_first() for c in ARRIVAL]
-    total_cost = F.col("total_cost").cast("decimal(12,2)").alias("total_cost")
-    numbered = number_rows(resolved.where("refusal IS NULL").select(*ARRIVAL, "unit_id", "consumable_id", total_cost),
+    numbered = number_rows(resolved.where("refusal IS NULL").select(*ARRIVAL, "unit_id", "consumable_id"),
                            order, start=last_id + 1, id_col="order_id")
-    return numbered.select("order_id", "unit_id", "consumable_id", "total_cost", *ORDER_KEY)
+    total_cost = line_total("quantity", "unit_price").cast("decimal(12,2)").alias("total_cost")
+    return numbered.select("order_id", "unit_id", "consumable_id", total_cost, *ORDER_KEY)
 
 
 def order_rows(posted: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def _changed_table(spark: SparkSession, root: str, name: str, job: str, out: str
 
 
 def post_orders(orders: DataFrame, units: DataFrame, consumables: DataFrame, table: str) -> DataFrame:
-    """Post field orders (one row each) to the managed order table ``table``; returns the new rows.
+    """Post cleaned field orders (one row each) to the managed order table ``table``; returns the new rows.
 
     Each order is posted once. What was posted is recorded in ``<table>_posted``, by serial, item,
     quantity, date and price, so orders that come again add nothing. The record is written first;

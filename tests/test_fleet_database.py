@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import samples as S
 from fleetlens.operators import consumables as co
-from fleetlens.operators import dashboard, history, pricing
+from fleetlens.operators import dashboard, history, posting, pricing
 from fleetlens.operators import fleet as fl
 from fleetlens.operators import investment as inv
 from fleetlens.operators.ordering import number_rows, running_total
@@ -129,6 +129,29 @@ def test_orders_are_posted_once(spark, tmp_path, caplog):
     assert sorted(r.order_id for r in read_table(spark, table).collect()) == [40, 41, 42, 43]
 
 
+def test_names_are_cleaned_once_for_each_order(spark):
+    order = lambda serial, item: (serial, item, 1, None, D("2.00"), D("2.00"), "/landing/o.xlsx", NOW, 1)
+    given = [order(*names) for names in (("SN-1", "BELT"), ("SN-1", " bElt\u3000"), ("SN-9", "belt"), (None, "belt"), ("", None), ("SN-1", "Belt"))]
+    orders = spark.createDataFrame(given, "serial_number string, item_name string, quantity long, order_date timestamp_ntz, "
+                                   "unit_price decimal(10,2), total_cost decimal(31,2), source_file string, first_received_at timestamp_ntz, copies long")
+    units = spark.createDataFrame([(7, "Sn-1 "), (8, "SN-1"), (9, None), (10, " ")], "unit_id long, serial_number string")
+    items = spark.createDataFrame([(3, " belt"), (4, None)], "consumable_id long, item_name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = posting.resolve_orders(orders, units, items)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = [(*r[:2], r.unit_id, r.consumable_id, r.refusal) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(rows, key=repr) == sorted([
+        ("SN-1", "BELT", 7, 3, None), ("SN-1", " bElt\u3000", 7, 3, None), ("SN-9", "belt", None, 3, "unknown_unit"),
+        (None, "belt", None, 3, "unknown_unit"), ("", None, 10, None, "unknown_item"), ("SN-1", "Belt", 7, 3, None)], key=repr)
+    # Sorting by an expression would clean the names again in every comparison.
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert len(sorts) == 4 and not any("upper(" in line for line in sorts)
+
+
 def test_posting_recovers_from_a_run_that_died_between_its_writes(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "orders")
     root = post_inputs(spark, tmp_path / "in", [field_order("SN-1", "sanding belt"), field_order("SN-1", "sanding belt", 2)])
