nightly_fleet_update: leave out posted orders before collapsing repeats

Symptom: A night on which nearly all workbooks had been posted before still sorted and grouped every order, then shuffled them all again to find the few new ones.
Evidence: With 4.1 million field orders and 4.3 million posted ones, grouping and the second shuffle of 217 MB served 47,000 orders that were left.
Fix: Orders are compared with the posted record first, on the same columns that tell repeats apart; only what is left is grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2542 -> 1747 s, shuffle 8.50 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.39 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 781 -> 781 MB; at 6 GB of input CPU 14528 -> 11206 s, shuffle 53.76 -> 52.55 GB, spill 16.65 -> 16.65 GB, read 24.55 -> 22.91 GB, longest task 434 -> 315 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 2906 -> 1777 s, shuffle 7.89 -> 7.73 GB, spill 0.27 -> 0.27 GB, read 3.23 -> 3.00 GB, longest task 83 -> 44 s, peak JVM execution memory of a task 1016 -> 1016 MB.

@@ -212,11 +212,11 @@ def nightly_fleet_update(spark: SparkSession, root: str, out: str | None = None)
     merged = replace_table(registry.merge_units(units, reports), f"{run}/units")
     bad_date = malformed_date(F.col("order_date").cast("string"))
     replace_table(raw_orders.where(bad_date), f"{run}/set_aside")
-    arrived = fo.dedup_orders(fo.clean_field_orders(raw_orders.where(~bad_date), strict=False))
-    if "posted" in paths:
+    arrived = fo.clean_field_orders(raw_orders.where(~bad_date), strict=False)
+    if "posted" in paths:  # before repeats are collapsed, as most workbooks were there the night before
         arrived = posting.orders_not_in(arrived, spark.read.parquet(*paths["posted"]))
     # Stored, since numbering reads the orders twice: once to find its ranges.
-    resolved = replace_table(posting.resolve_orders(arrived, merged, consumables), f"{run}/resolved")
+    resolved = replace_table(posting.resolve_orders(fo.dedup_orders(arrived), merged, consumables), f"{run}/resolved")
     last = int(orders.agg(F.max("order_id")).first()[0] or 0)
     posted = replace_table(posting.number_orders(resolved, last), f"{run}/posted")
     added = replace_table(posting.order_rows(posted), f"{run}/consumable_orders")

@@ -340,6 +340,22 @@ def test_nightly_update_looks_up_each_order_once(spark, tmp_path, monkeypatch):
     assert sources and all("/resolved/" in path for path in sources)
 
 
+def test_nightly_update_collapses_only_orders_not_yet_posted(spark, tmp_path, monkeypatch):
+    seen, dedup = [], database.fo.dedup_orders
+    monkeypatch.setattr(database.fo, "dedup_orders", lambda rows: seen.append(rows.count()) or dedup(rows))
+    first = [field_order("SN-2", "sanding belt", None, None), field_order(" sn-2", "sanding belt", None, None, day=2),
+             field_order("SN-1", "sanding belt", 3), field_order(None, "sanding belt")]
+    later = [*first, field_order("SN-1", "sanding belt", 4, day=5), field_order("SN-1", "sanding belt", 4, day=4)]
+    out = str(tmp_path / "out")
+    for name, orders in (("first", first), ("later", later)):
+        database.nightly_fleet_update(spark, nightly_inputs(spark, tmp_path / name, orders), out=out)
+    # Of the later ones, the order without a serial was never posted, and two are copies of a new one.
+    assert seen == [4, 3]
+    posted = spark.read.parquet(*database.published_paths(spark, out)["posted"])
+    assert sorted((r.order_id, r.quantity) for r in posted.collect() if r.quantity) == [(41, 3), (43, 4)]
+    assert posted.count() == 3
+
+
 def test_numbering_stores_little(spark):
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     stored = lambda: sum(f.stat().st_size for top in (folder, folder.parent) for f in top.rglob("*") if f.is_file())
